@@ -6,6 +6,7 @@ import pytest
 
 from taxflow.plans import enrichment as EN
 from taxflow.plans import reports as RP
+from taxflow.plans import validation as VA
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -53,3 +54,20 @@ FOLDERS = ["sf0.001", "odd"]
 def test_query_matches_sql(spark, query, sql, folder):
     path = os.path.join(data_root(), folder)
     assert_same(query(spark, path), path, sql)
+
+
+CHECK_CASES = [
+    (VA.check_merged_size, VA.CHECK_MERGED_SIZE_SQL),
+    (VA.check_merged_sorted, VA.CHECK_MERGED_SORTED_SQL),
+    (VA.merged_sort_inversions, VA.MERGED_SORT_INVERSIONS_SQL),
+    (VA.check_households_range, VA.CHECK_HOUSEHOLDS_RANGE_SQL),
+    (VA.households_out_of_range_rows, VA.HOUSEHOLDS_OUT_OF_RANGE_ROWS_SQL),
+    (VA.validate_merged_file, VA.VALIDATE_MERGED_FILE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("query,sql", CHECK_CASES, ids=[c[0].__name__ for c in CHECK_CASES])
+def test_check_matches_sql(spark, query, sql, folder):
+    path = os.path.join(data_root(), folder)
+    assert_same(query(spark, path), path, sql)
