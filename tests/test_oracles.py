@@ -5,6 +5,7 @@ import os
 import pytest
 
 from taxflow.plans import enrichment as EN
+from taxflow.plans import landing as LA
 from taxflow.plans import reports as RP
 from taxflow.plans import validation as VA
 from tests.conftest import data_root
@@ -71,3 +72,23 @@ CHECK_CASES = [
 def test_check_matches_sql(spark, query, sql, folder):
     path = os.path.join(data_root(), folder)
     assert_same(query(spark, path), path, sql)
+
+
+LANDING_CASES = [
+    (LA.late_arriving_files, LA.LATE_ARRIVING_FILES_SQL),
+    (LA.duplicate_lines_across_deliveries, LA.DUPLICATE_LINES_ACROSS_DELIVERIES_SQL),
+    (LA.payer_retention_by_year, LA.PAYER_RETENTION_BY_YEAR_SQL),
+    (LA.payer_year_span, LA.PAYER_YEAR_SPAN_SQL),
+    (LA.blank_field_rates_by_year, LA.BLANK_FIELD_RATES_BY_YEAR_SQL),
+    (LA.zip_pool_entries, LA.ZIP_POOL_ENTRIES_SQL),
+    (LA.name_pool_entries, LA.NAME_POOL_ENTRIES_SQL),
+    (LA.zip_pool_coverage, LA.ZIP_POOL_COVERAGE_SQL),
+    (LA.enriched_latest_delivery, LA.ENRICHED_LATEST_DELIVERY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("query,sql", LANDING_CASES, ids=[c[0].__name__ for c in LANDING_CASES])
+def test_landing_matches_sql(spark, query, sql, folder):
+    path = os.path.join(data_root(), folder)
+    assert_same(query(spark, path), path, sql)
