@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 # A character counts as blank when its code point is U+0020 or below (space, tab, CR, ...).
 _NON_BLANK = r"[^\x00-\x20]"
-# Trailing commas at the very end of the text; `\z` does not stop before a final line break.
-_TRAILING_COMMAS = r",+\z"
 # Leading or trailing runs of characters U+0020 or below.
 _EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # One CSV field after its leading comma: a double-quoted text (doubled quotes inside) or anything
@@ -24,8 +22,11 @@ def _col(c: str | Column) -> Column:
 
 
 def split_fields(value: str | Column) -> Column:
-    """Split a line at every comma after removing all trailing commas; quotes protect nothing."""
-    return F.split(F.regexp_replace(_col(value), _TRAILING_COMMAS, ""), ",")
+    """Split a line at every comma after removing all trailing commas; quotes protect nothing.
+
+    Only commas at the very end are removed: a line ending in a carriage return keeps them.
+    """
+    return F.split(F.rtrim(_col(value), F.lit(",")), ",")
 
 
 def split_all_fields(value: str | Column) -> Column:

@@ -2,8 +2,11 @@
 
 A line passes when it is non-empty, has exactly six comma fields once trailing commas are
 removed (quotes protect nothing), and none of its fields is blank (made only of characters
-U+0020 or below). The rules are plain column predicates, so Catalyst fuses them into the scan's
-code-generated stage and pushes them below any join.
+U+0020 or below).
+
+Each line is split once: `split_lines` adds the field array through a one-element `explode`,
+a generator that Catalyst cannot inline into the predicates and projections above it. Without
+it the split would be recomputed for every field test and every projected field.
 """
 
 from __future__ import annotations
@@ -15,10 +18,29 @@ from taxflow.functions import field, is_blank, split_fields
 from taxflow.sources.lines import RAW_FIELDS
 
 N_FIELDS = len(RAW_FIELDS)
+FIELDS = "_fields"
+
+
+def split_lines(lines: DataFrame, value: str = "value", name: str = FIELDS) -> DataFrame:
+    """Add the line's field array as column `name`, computed once per row."""
+    return lines.select("*", F.explode(F.array(split_fields(value))).alias(name))
+
+
+def _f() -> Column:
+    return F.col(FIELDS)
 
 
-def _fields(value: str) -> Column:
-    return split_fields(value)
+def no_blank_field(n: int = N_FIELDS) -> Column:
+    """On split lines: none of the first `n` fields is blank (one predicate per field)."""
+    cond = F.lit(True)
+    for i in range(n):
+        cond = cond & ~is_blank(field(_f(), i))
+    return cond
+
+
+def passes_cleaning_split(value: str = "value") -> Column:
+    """On split lines: the whole cleaning rule as one predicate."""
+    return (F.length(value) > 0) & (F.size(_f()) == N_FIELDS) & no_blank_field()
 
 
 def drop_empty_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -28,49 +50,34 @@ def drop_empty_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def filter_field_count(lines: DataFrame, n: int = N_FIELDS, value: str = "value") -> DataFrame:
     """Keep lines with exactly `n` fields after trailing commas are removed."""
-    return lines.where(F.size(_fields(value)) == n)
-
-
-def no_blank_field(value: str = "value", n: int = N_FIELDS) -> Column:
-    """True when none of the first `n` fields is blank (unrolled, one predicate per field)."""
-    fields = _fields(value)
-    cond = F.lit(True)
-    for i in range(n):
-        cond = cond & ~is_blank(field(fields, i))
-    return cond
+    return split_lines(lines, value).where(F.size(_f()) == n).drop(FIELDS)
 
 
 def drop_blank_fields(lines: DataFrame, n: int = N_FIELDS, value: str = "value") -> DataFrame:
     """Drop lines with any blank field among the first `n`."""
-    return lines.where(no_blank_field(value, n))
-
-
-def passes_cleaning(value: str = "value") -> Column:
-    """The whole cleaning rule as one predicate."""
-    fields = _fields(value)
-    return (F.length(value) > 0) & (F.size(fields) == N_FIELDS) & no_blank_field(value)
+    return split_lines(lines, value).where(no_blank_field(n)).drop(FIELDS)
 
 
-def raw_field_columns(value: str = "value") -> list[Column]:
-    """id, name, tax, year, zip, households as untouched text from a line."""
-    fields = _fields(value)
-    return [field(fields, i).alias(name) for i, name in enumerate(RAW_FIELDS)]
+def raw_field_columns() -> list[Column]:
+    """On split lines: id, name, tax, year, zip, households as untouched text."""
+    return [field(_f(), i).alias(name) for i, name in enumerate(RAW_FIELDS)]
 
 
 def clean_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no", "loaded_at"),
                 value: str = "value") -> DataFrame:
     """Lines that pass cleaning, split into their six text fields, with origin columns `keep`."""
-    return lines.where(passes_cleaning(value)).select(*keep, *raw_field_columns(value))
+    split = split_lines(lines.where(F.length(value) > 0), value)
+    return split.where(passes_cleaning_split(value)).select(*keep, *raw_field_columns())
 
 
 def rejection_reason(value: str = "value") -> Column:
-    """The first cleaning rule a line breaks: 'empty', 'field_count', 'blank_field'; else null."""
-    fields = _fields(value)
+    """On split lines: the first rule a line breaks ('empty', 'field_count', 'blank_field'),
+    else null."""
     return (F.when(F.length(value) == 0, F.lit("empty"))
-             .when(F.size(fields) != N_FIELDS, F.lit("field_count"))
-             .when(~no_blank_field(value), F.lit("blank_field")))
+             .when(F.size(_f()) != N_FIELDS, F.lit("field_count"))
+             .when(~no_blank_field(), F.lit("blank_field")))
 
 
-def has_blank_among_six(value: str = "value") -> Column:
-    """For a six-field line: at least one of its fields is blank."""
-    return ~no_blank_field(value)
+def has_blank_among_six() -> Column:
+    """On split lines of six fields: at least one field is blank."""
+    return ~no_blank_field()

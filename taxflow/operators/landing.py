@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxflow.functions import parse_digits, path_year, split_fields
-from taxflow.operators.clean import N_FIELDS, has_blank_among_six
+from taxflow.functions import parse_digits, path_year
+from taxflow.operators.clean import FIELDS, N_FIELDS, has_blank_among_six, split_lines
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
@@ -76,9 +76,9 @@ def year_span(clean: DataFrame) -> DataFrame:
 
 def blank_rates(lines: DataFrame) -> DataFrame:
     """Per path year: all lines, six-field lines, and six-field lines with a blank field."""
-    six = F.size(split_fields("value")) == N_FIELDS
-    tagged = lines.select(path_year("file_name").alias("year"), six.alias("_six"),
-                          (six & has_blank_among_six("value")).alias("_blank"))
+    six = F.size(F.col(FIELDS)) == N_FIELDS
+    tagged = split_lines(lines).select(path_year("file_name").alias("year"), six.alias("_six"),
+                                       (six & has_blank_among_six()).alias("_blank"))
     return tagged.groupBy("year").agg(
         F.count("*").alias("n_lines"), F.count_if("_six").alias("n_six"),
         F.count_if("_blank").alias("n_blank")) \

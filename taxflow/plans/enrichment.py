@@ -110,8 +110,8 @@ def rejected_line_reasons(spark: SparkSession, folder: str) -> DataFrame:
     checked = directory(spark, folder)
     hits = checked.entries.select("zip", F.lit(True).alias("_hit"))
     hits = F.broadcast(hits) if checked.broadcastable else hits
-    zip_text = C.raw_field_columns("value")[4]
-    tagged = lines.select(C.rejection_reason("value").alias("reason"), zip_text)
+    split = C.split_lines(lines)
+    tagged = split.select(C.rejection_reason("value").alias("reason"), C.raw_field_columns()[4])
     joined = tagged.join(hits, "zip", "left")
     reason = F.coalesce("reason", F.when(F.col("_hit").isNull(), F.lit("zip_miss")), F.lit("kept"))
     return joined.groupBy(reason.alias("reason")).agg(F.count("*").alias("n_lines"))
@@ -151,8 +151,8 @@ def cleaning_yield_by_file(spark: SparkSession, folder: str) -> DataFrame:
     checked = directory(spark, folder)
     hits = checked.entries.select("zip", F.lit(True).alias("_hit"))
     hits = F.broadcast(hits) if checked.broadcastable else hits
-    tagged = lines.select("file_name", "loaded_at", C.passes_cleaning("value").alias("_clean"),
-                          C.raw_field_columns("value")[4])
+    tagged = C.split_lines(lines).select("file_name", "loaded_at", C.passes_cleaning_split("value").alias("_clean"),
+                                         C.raw_field_columns()[4])
     joined = tagged.join(hits, "zip", "left")
     return joined.groupBy("file_name", "loaded_at").agg(
         F.count("*").alias("n_lines"),

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxflow.functions import bucket_of, field, parse_int, split_fields
+from taxflow.functions import bucket_of, field, parse_int
 from taxflow.operators import sorting as S
-from taxflow.operators.clean import drop_empty_lines
+from taxflow.operators.clean import FIELDS, drop_empty_lines, split_lines
 from taxflow.plans.enrichment import _ENRICHED_SQL, enriched_rows
 from taxflow.session import require_disjoint
 from taxflow.sources import ENRICHED_FIELDS, scan_small_files, write_global_order, write_sorted
@@ -63,9 +63,8 @@ def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state
     Fails if `out_path` exists. Returns the number of lines set aside.
     """
     require_disjoint(out_path, in_path, *([rejects_path] if rejects_path else []))
-    lines = drop_empty_lines(scan_small_files(spark, in_path))
-    fields = split_fields("value")
-    rows = lines.select("value", *[field(fields, i).alias(n) for i, n in enumerate(ENRICHED_FIELDS)])
+    lines = split_lines(drop_empty_lines(scan_small_files(spark, in_path)))
+    rows = lines.select("value", *[field(F.col(FIELDS), i).alias(n) for i, n in enumerate(ENRICHED_FIELDS)])
     typed = rows.withColumn("tax_int", parse_int("tax"))
     # One pass over the input finds the distinct keys and counts the set-aside lines; the keys
     # (a small table) are hashed once each and kept for the sort pass.

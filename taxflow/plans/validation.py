@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxflow.functions import parse_int
 from taxflow.operators import quality as Q
 from taxflow.plans.reports import SCAN_ENRICHED_TYPED_SQL, merged_rows
-from taxflow.sources import households_text, read_table, typed_enriched_columns
+from taxflow.sources import households_text, read_table, typed_enriched_columns, with_csv_fields
 
 
 def _merged_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +71,8 @@ FROM typed"""
 
 def households_out_of_range_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Merged rows failing the range check, with the households text found."""
-    text = households_text("value")
-    rows = _merged_lines(spark, folder).select(
+    text = households_text()
+    rows = with_csv_fields(_merged_lines(spark, folder)).select(
         "file_name", "line_no", text.alias("households_text"),
         parse_int(F.when(text != "", text)).alias("households"))
     return rows.where(Q.range_violation("households", 0, 25_000)).select(
@@ -112,7 +112,7 @@ def validate_path(spark: SparkSession, path: str, min_gib: int = 10) -> DataFram
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_no"), "value")
-    rows = lines.select("file_name", "block_start", "line_no", *typed_enriched_columns("value"))
+    rows = with_csv_fields(lines).select("file_name", "block_start", "line_no", *typed_enriched_columns())
     states = rows.select("file_name", "block_start", "line_no",
                          F.coalesce("state", F.lit("")).alias("state"))
     return (Q.check_size(spark, path, min_gib)

@@ -10,15 +10,24 @@ from taxflow.functions import csv_field, csv_fields, parse_int
 TYPED_COLUMNS = ["state", "city", "tax", "year", "zip", "households"]
 
 
-def typed_enriched_columns(value: str = "value") -> list:
-    """Expressions for state, city, tax, year, zip, households from one CSV record.
+CSV = "_csv"
+
+
+def with_csv_fields(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Add the record's raw CSV fields as column `_csv`, parsed once per row (a one-element
+    `explode` keeps Catalyst from re-parsing the record for every field)."""
+    return lines.select("*", F.explode(F.array(csv_fields(value))).alias(CSV))
+
+
+def typed_enriched_columns() -> list:
+    """On rows with `_csv`: state, city, tax, year, zip, households from one CSV record.
 
     Fields are separated by commas; a double-quoted field may hold commas and doubled quotes.
     Text fields keep their text exactly; an empty field is null; missing fields are null and
     fields after the sixth are ignored. Integers are parsed strictly (sign and ASCII digits
     within 32 bits), so other text becomes null.
     """
-    fields = csv_fields(value)
+    fields = F.col(CSV)
 
     def text(i: int):
         v = csv_field(fields, i)
@@ -36,15 +45,15 @@ def typed_enriched_columns(value: str = "value") -> list:
 
 def parse_enriched(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed enriched rows from a table of lines, keeping the origin columns in `keep`."""
-    return lines.select(*keep, *typed_enriched_columns("value"))
+    return with_csv_fields(lines).select(*keep, *typed_enriched_columns())
 
 
 def scan_enriched(spark: SparkSession, path: str) -> DataFrame:
     """Typed enriched rows read from headerless comma-separated text files."""
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    return lines.select("file_name", *typed_enriched_columns("value"))
+    return with_csv_fields(lines).select("file_name", *typed_enriched_columns())
 
 
-def households_text(value: str = "value"):
-    """The sixth CSV field as text with enclosing quotes removed; null when missing."""
-    return csv_field(csv_fields(value), 5)
+def households_text():
+    """On rows with `_csv`: the sixth CSV field, enclosing quotes removed; null when missing."""
+    return csv_field(F.col(CSV), 5)
