@@ -65,12 +65,21 @@ def checked_directory(zip_lines: DataFrame, buckets: int | None = None) -> Direc
     With `buckets`, each entry also carries the sort job's bucket of its state, so the string
     hash runs once per directory entry rather than once per fact row.
     """
-    bad = directory_problems(zip_lines).limit(20).collect()
-    if bad:
-        shown = ", ".join(f"{r['zip']!r} {r['problem']} x{r['n_lines']}" for r in bad)
+    entries = zip_dim(zip_lines)
+    # One pass over the directory both measures it and finds repeated ZIPs and short lines.
+    per_zip = entries.groupBy("zip").agg(
+        F.count("*").alias("n_all"), F.count_if(F.col("n_fields") < 3).alias("n_short"))
+    bad = F.col("n_all") > 1
+    short = F.col("n_short") > 0
+    summary = per_zip.agg(
+        F.coalesce(F.sum("n_all"), F.lit(0)).alias("n_rows"),
+        F.slice(F.collect_list(F.when(bad | short, F.struct("zip", "n_all", "n_short"))), 1, 20).alias("bad"),
+    ).first()
+    if summary["bad"]:
+        shown = ", ".join(f"{r['zip']!r} on {r['n_all']} lines, {r['n_short']} short" for r in summary["bad"])
         raise DirectoryError(f"ZIP directory cannot be used: {shown}")
-    entries = zip_dim(zip_lines).select("zip", "city", "state")
-    n_rows = entries.count()
+    entries = entries.select("zip", "city", "state")
+    n_rows = int(summary["n_rows"])
     if buckets is not None:
         entries = entries.withColumn("bucket", bucket_of("state", buckets))
     return Directory(entries, n_rows)
