@@ -42,8 +42,10 @@ def secondary_sort(df: DataFrame, key: str = "state", by: str = "tax", buckets:
     1-based place in its bucket, read from the row's index inside its sorted partition.
     """
     measure = F.desc(by) if descending else F.asc(by)
+    # The bucket leads the local sort (one value per partition, so it costs nothing) so that a
+    # writer partitioning files by bucket finds its required order and adds no sort of its own.
     laid_out = (df.repartitionById(buckets, F.col("bucket"))
-                  .sortWithinPartitions(utf16_order(key), measure))
+                  .sortWithinPartitions("bucket", utf16_order(key), measure))
     index = F.monotonically_increasing_id().bitwiseAND(F.lit(_INDEX_MASK))
     return laid_out.withColumn("pos", (index + 1).cast("bigint"))
 
