@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from taxflow.functions import path_year
 from taxflow.operators import clean as C
@@ -167,3 +168,32 @@ def write_year_shards_job(spark: SparkSession, folder: str, out_path: str) -> No
     """Replace `out_path` with one folder per year holding one text file per shard."""
     require_disjoint(out_path, folder)
     write_shard_files(year_shards(landed_lines(spark, folder)), out_path)
+
+
+def merge_deliveries(spark: SparkSession, table_path: str, deliveries: DataFrame, zip_lines: DataFrame) -> None:
+    """Merge landed deliveries into an enriched table keyed by file and line.
+
+    The table is partitioned by file_name; a merge rewrites only the partitions of files that
+    arrive again (dynamic partition overwrite). For each file the latest delivery wins: a batch
+    older than what the table holds for that file is ignored, and rerunning a delivery rewrites
+    the same rows, so it changes nothing. Lines of the winning delivery count once each.
+    """
+    checked = E.checked_directory(zip_lines)
+    incoming = L.latest_delivery_lines(deliveries)
+    try:
+        current = spark.read.parquet(table_path).groupBy("file_name").agg(F.max("loaded_at").alias("_held"))
+        incoming = (incoming.join(current, "file_name", "left")
+                    .where(F.col("_held").isNull() | (F.col("loaded_at") >= F.col("_held"))).drop("_held"))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    rows = E.clean_and_enrich(incoming, checked, keep=ORIGIN)
+    (rows.select("line_no", "loaded_at", "state", "city", "tax", "year", "zip", "households", "file_name")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name").parquet(table_path))
+
+
+def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The enriched table kept by `merge_deliveries`, in the query's column order."""
+    return spark.read.parquet(table_path).select(
+        "file_name", "line_no", "loaded_at", "state", "city", "tax", "year", "zip", "households")
