@@ -160,6 +160,14 @@ def derive_year(base: DataFrame, shard_cols: list[str], row_col: str, year: int,
     return carried.select(*cols).unionByName(fresh.select(*cols))
 
 
+def union_records(*dfs: DataFrame) -> DataFrame:
+    """All rows of several record sets (new and carried payers, or several years), as UNION ALL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def expand_copies(rows: DataFrame, identity: list[str], extra: list[str]) -> DataFrame:
     """One row per physical copy: identical rows are grouped, counted and numbered `_copy`."""
     grouped = rows.groupBy(*identity, *extra).agg(F.count("*").alias("_copies"))

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taxflow.functions import csv_field
+from taxflow.sources.enriched import CSV, with_csv_fields
+
 GIB = 1 << 30
 # Lines per block when checking order within a file.
 ORDER_BLOCK_LINES = 1 << 20
@@ -75,19 +78,36 @@ def order_inversions(df: DataFrame, part: str = "file_name", order: str = "line_
     return adjacent_pairs(df, part, order, value, block_col).where(F.col(value) < F.col("prev_value"))
 
 
-def sorted_check(df: DataFrame, part: str = "file_name", order: str = "line_no",
+def check_sorted_rows(df: DataFrame, part: str = "file_name", order: str = "line_no",
                  value: str = "state", name: str = "sorted", block_col: str | None = None) -> DataFrame:
     """Passes when no adjacent pair within a part decreases; empty input passes."""
     counted = order_inversions(df, part, order, value, block_col).agg(F.count("*").alias("observed"))
     return _check_row(counted, name, F.col("observed") == 0, F.col("observed"))
 
 
+def check_sorted(spark: SparkSession, path: str, key_field: int = 0) -> DataFrame:
+    """Order check over comma-separated text files at `path`, on CSV field `key_field`.
+
+    Line order is recovered per file split: the split's start offset orders splits within a
+    file and an id taken at the scan orders lines within a split.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("line_no"), "value")
+    keyed = with_csv_fields(lines).select(
+        "file_name", "block_start", "line_no",
+        F.coalesce(F.when(csv_field(F.col(CSV), key_field) != "", csv_field(F.col(CSV), key_field)),
+                   F.lit("")).alias("state"))
+    return check_sorted_rows(keyed, block_col="block_start")
+
+
 def range_violation(col: str, lo: int, hi: int):
     """True unless the value is non-null and strictly between the bounds."""
     return ~F.coalesce((F.col(col) > lo) & (F.col(col) < hi), F.lit(False))
 
 
-def range_check(df: DataFrame, col: str = "households", lo: int = 0, hi: int = 25_000,
+def check_range(df: DataFrame, col: str = "households", lo: int = 0, hi: int = 25_000,
                 name: str = "range") -> DataFrame:
     """Counts rows outside (lo, hi) exclusive, nulls included. Passes with rows and no violation;
     no verdict (null) without rows."""

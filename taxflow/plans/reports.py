@@ -338,3 +338,14 @@ def state_buckets(spark: SparkSession, folder: str, buckets: int = 100) -> DataF
     per_state = merged_rows(spark, folder).where(F.col("state").isNotNull()) \
         .groupBy("state").agg(F.count("*").alias("n_rows"))
     return per_state.select("state", bucket_of("state", buckets).alias("bucket"), "n_rows")
+
+
+# The sort bucket in SQL: the JVM string hash folded over the characters (code points stand in
+# for UTF-16 units, which differ only beyond U+FFFF).
+JAVA_BUCKET_SQL = """CASE WHEN {c} = '' THEN 0 ELSE
+  (list_reduce(list_transform(string_split({c}, ''), lambda ch: unicode(ch)),
+               lambda h, u: (h * 31 + u) % 4294967296, 0::BIGINT) % 2147483648) % 100 END"""
+
+STATE_BUCKETS_SQL = _typed(f"""
+SELECT state, CAST({JAVA_BUCKET_SQL.format(c='state')} AS INTEGER) AS bucket, count(*) AS n_rows
+FROM typed WHERE state IS NOT NULL GROUP BY state""")

@@ -9,6 +9,7 @@ from taxflow.functions import bucket_of, field, parse_int
 from taxflow.operators import sorting as S
 from taxflow.operators.clean import FIELDS, drop_empty_lines, split_lines
 from taxflow.plans.enrichment import _ENRICHED_SQL, enriched_rows
+from taxflow.plans.reports import JAVA_BUCKET_SQL
 from taxflow.session import require_disjoint
 from taxflow.sources import ENRICHED_FIELDS, scan_small_files, write_global_order, write_sorted
 from taxflow.sources.lines import SORTED_FIELDS
@@ -87,3 +88,8 @@ SORTABLE_ROWS_SQL = f"""
 WITH enriched AS ({_ENRICHED_SQL})
 SELECT state, CAST(tax AS INTEGER) AS tax, city, year, households, zip FROM enriched
 WHERE regexp_full_match(tax, '[+-]?[0-9]+') AND TRY_CAST(tax AS INTEGER) IS NOT NULL"""
+
+SORT_BUCKET_SIZES_SQL = f"""
+SELECT CAST({JAVA_BUCKET_SQL.format(c='state')} AS INTEGER) AS bucket, count(*) AS n_rows,
+       count(DISTINCT state) AS n_states
+FROM ({SORTABLE_ROWS_SQL}) GROUP BY 1"""

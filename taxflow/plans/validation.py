@@ -33,7 +33,7 @@ FROM (SELECT CAST(coalesce(sum(octet_length(encode(value)) + 1), 0) AS BIGINT) A
 
 def check_merged_sorted(spark: SparkSession, folder: str) -> DataFrame:
     """Passes when no merged file has a line whose state is smaller than the line before."""
-    return Q.sorted_check(_states_in_file_order(spark, folder))
+    return Q.check_sorted_rows(_states_in_file_order(spark, folder))
 
 
 _INVERSIONS_SQL = f"""
@@ -58,7 +58,7 @@ MERGED_SORT_INVERSIONS_SQL = _INVERSIONS_SQL
 
 def check_households_range(spark: SparkSession, folder: str) -> DataFrame:
     """Passes when every merged row's households lies strictly between 0 and 25,000."""
-    return Q.range_check(merged_rows(spark, folder), "households", 0, 25_000)
+    return Q.check_range(merged_rows(spark, folder), "households", 0, 25_000)
 
 
 _RANGE_VIOLATIONS = "NOT coalesce(households > 0 AND households < 25000, false)"
@@ -116,5 +116,5 @@ def validate_path(spark: SparkSession, path: str, min_gib: int = 10) -> DataFram
     states = rows.select("file_name", "block_start", "line_no",
                          F.coalesce("state", F.lit("")).alias("state"))
     return (Q.check_size(spark, path, min_gib)
-            .unionByName(Q.sorted_check(states, block_col="block_start"))
-            .unionByName(Q.range_check(rows, "households", 0, 25_000)))
+            .unionByName(Q.check_sorted_rows(states, block_col="block_start"))
+            .unionByName(Q.check_range(rows, "households", 0, 25_000)))

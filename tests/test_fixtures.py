@@ -169,7 +169,7 @@ def test_size_check_boundary(spark):
 def test_sorted_check(spark):
     def observed(rows):
         df = spark.createDataFrame(rows, "file_name string, line_no long, state string")
-        r = Q.sorted_check(df).first()
+        r = Q.check_sorted_rows(df).first()
         return r.passed, r.observed
     assert observed([("f", 0, "A"), ("f", 1, "A"), ("f", 2, "B")]) == (True, 0)
     assert observed([]) == (True, 0)
@@ -190,7 +190,7 @@ def test_sorted_check_across_block_edges(spark):
 def test_range_check(spark):
     def verdict(values):
         df = spark.createDataFrame([(v,) for v in values], "h string").select(parse_int("h").alias("households"))
-        r = Q.range_check(df).first()
+        r = Q.check_range(df).first()
         return r.passed, r.observed
     assert verdict(["1", "24999"]) == (True, 0)
     for bad in ["0", "25000", "-1", None, "abc"]:

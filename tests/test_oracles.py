@@ -7,6 +7,7 @@ import pytest
 from taxflow.plans import enrichment as EN
 from taxflow.plans import landing as LA
 from taxflow.plans import reports as RP
+from taxflow.plans import sorting as SO
 from taxflow.plans import validation as VA
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -35,6 +36,8 @@ CASES = [
     (RP.city_top_zips, RP.CITY_TOP_ZIPS_SQL),
     (RP.city_zip_totals, RP.CITY_ZIP_TOTALS_SQL),
     (RP.ordered_state_groups, RP.ORDERED_STATE_GROUPS_SQL),
+    (RP.state_buckets, RP.STATE_BUCKETS_SQL),
+    (SO.sort_bucket_sizes, SO.SORT_BUCKET_SIZES_SQL),
     (EN.clean_lines, EN.CLEAN_LINES_SQL),
     (EN.clean_and_enrich, EN.CLEAN_AND_ENRICH_SQL),
     (EN.zip_directory_guard, EN.ZIP_DIRECTORY_GUARD_SQL),
