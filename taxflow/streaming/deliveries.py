@@ -49,16 +49,28 @@ def enrich_stream(lines: DataFrame, directory: E.Directory) -> DataFrame:
     return rows.select(*ENRICHED_STREAM_COLUMNS)
 
 
-def append_to_table(rows: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def append_to_table(rows: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
+                    partitions: int | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table, exactly once."""
     writer = rows.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.outputMode("append").start()
+    spark = rows.sparkSession
+    return _start_with_partitions(spark, writer.outputMode("append"), partitions or state_partitions(spark))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for running totals: one per core of the cluster.
+
+    A stateful query keeps its partition count for life (it is stored in the checkpoint), so it
+    is chosen from the cluster's parallelism rather than from a per-job shuffle setting.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
 def keyed_totals(rows: DataFrame, keys: list[str | Column], aggs: list[Column], changes_path: str,
-                 checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                 checkpoint: str, available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
     """Maintain running aggregates per key; each micro-batch writes its changed keys."""
+    spark = rows.sparkSession
     totals = rows.groupBy(*keys).agg(*aggs)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
@@ -67,7 +79,18 @@ def keyed_totals(rows: DataFrame, keys: list[str | Column], aggs: list[Column],
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start_with_partitions(spark, writer, partitions or state_partitions(spark))
+
+
+def _start_with_partitions(spark: SparkSession, writer, partitions: int) -> StreamingQuery:
+    """Start a stateful query with `partitions` state partitions; the session keeps its setting."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def latest_totals(spark: SparkSession, changes_path: str, keys: list[str], schema: StructType) -> DataFrame:

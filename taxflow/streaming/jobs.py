@@ -89,8 +89,10 @@ def first_seen_payers_stream(spark: SparkSession, folder: str) -> DataFrame:
     work, stream = _replay(spark, folder, "first-seen-stream")
     payers = D.clean_payer_lines(stream)
     first = payers.dropDuplicates(["id"]).select("id", F.col("loaded_at").alias("first_seen_at"))
-    D.run(D.append_to_table(first, f"{work}/first_seen", f"{work}/checkpoint-first"))
-    D.run(D.keyed_totals(payers, ["id"], D.payer_aggs(), f"{work}/changes", f"{work}/checkpoint-totals"))
+    emit = D.append_to_table(first, f"{work}/first_seen", f"{work}/checkpoint-first")
+    totals = D.keyed_totals(payers, ["id"], D.payer_aggs(), f"{work}/changes", f"{work}/checkpoint-totals")
+    D.run(emit)
+    D.run(totals)
     return D.latest_totals(spark, f"{work}/changes", ["id"], PAYER_SCHEMA)
 
 
