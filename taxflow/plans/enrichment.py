@@ -8,7 +8,7 @@ broadcast hash join, project).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxflow.functions import parse_int
@@ -226,3 +226,24 @@ CITY_NAME_COLLISIONS_SQL = f"""
 WITH dim AS ({ZIP_DIM_SQL})
 SELECT city, count(DISTINCT state) AS n_states, count(*) AS n_zips FROM dim
 GROUP BY city HAVING count(DISTINCT state) >= 2"""
+
+
+def state_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's counted tax per year and its share of that year's counted tax.
+
+    Shows whether the concentration of payments in a few states moves over time. Rows whose
+    year or tax is not a 32-bit integer do not count; the share is null when a year has no tax.
+    """
+    rows = enriched_rows(spark, folder).select("state", parse_int("year").alias("year"),
+                                               parse_int("tax").alias("tax"))
+    sums = (rows.where(F.col("year").isNotNull() & F.col("tax").isNotNull())
+            .groupBy("state", "year").agg(F.sum("tax").cast("bigint").alias("sum_tax")))
+    year_total = F.sum("sum_tax").over(Window.partitionBy("year"))
+    return sums.select("state", "year", "sum_tax", (F.col("sum_tax") / year_total).alias("share"))
+
+
+STATE_SHARE_BY_YEAR_SQL = _enriched_sql(f"""
+, t AS (SELECT state, {_INT_SQL.format(c='year')} AS year, {_INT_SQL.format(c='tax')} AS tax FROM enriched)
+, s AS (SELECT state, year, CAST(sum(tax) AS BIGINT) AS sum_tax FROM t
+        WHERE year IS NOT NULL AND tax IS NOT NULL GROUP BY state, year)
+SELECT state, year, sum_tax, sum_tax / sum(sum_tax) OVER (PARTITION BY year) AS share FROM s""")

@@ -197,3 +197,25 @@ def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The enriched table kept by `merge_deliveries`, in the query's column order."""
     return spark.read.parquet(table_path).select(
         "file_name", "line_no", "loaded_at", "state", "city", "tax", "year", "zip", "households")
+
+
+def payer_zip_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Payer ids whose ZIP text differs between their clean lines.
+
+    Carried payers keep id, name and ZIP from year to year, so an id seen with several ZIPs
+    points at a broken upstream join or a reused id. One row per such id: the number of
+    distinct ZIP texts, and the first and last year (digits-only years) it was seen.
+    """
+    clean = _clean(spark, folder)
+    years = clean.select("id", "zip", F.when(F.col("year").rlike(r"^[0-9]+\z"), F.col("year").try_cast("int"))
+                         .alias("year"))
+    return (years.groupBy("id").agg(F.count_distinct("zip").alias("n_zips"),
+                                    F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+            .where("n_zips > 1"))
+
+
+PAYER_ZIP_CHANGES_SQL = f"""
+SELECT id, count(DISTINCT zip) AS n_zips,
+       min(CASE WHEN regexp_full_match(year, '[0-9]+') THEN TRY_CAST(year AS INTEGER) END) AS first_year,
+       max(CASE WHEN regexp_full_match(year, '[0-9]+') THEN TRY_CAST(year AS INTEGER) END) AS last_year
+FROM ({CLEAN_LINES_BASE_SQL}) GROUP BY id HAVING count(DISTINCT zip) > 1"""

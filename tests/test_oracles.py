@@ -48,6 +48,8 @@ CASES = [
     (EN.state_tax_by_year, EN.STATE_TAX_BY_YEAR_SQL),
     (EN.tax_parse_failures, EN.TAX_PARSE_FAILURES_SQL),
     (EN.city_name_collisions, EN.CITY_NAME_COLLISIONS_SQL),
+    (EN.state_share_by_year, EN.STATE_SHARE_BY_YEAR_SQL),
+    (LA.payer_zip_changes, LA.PAYER_ZIP_CHANGES_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
