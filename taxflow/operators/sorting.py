@@ -60,6 +60,23 @@ def secondary_sort_asc(df: DataFrame, key: str = "state", by: str = "tax", bucke
     return secondary_sort(df, key, by, buckets, descending=False)
 
 
+def bucket_positions(df: DataFrame, key: str = "state", by: str = "tax", descending: bool = True) -> DataFrame:
+    """Add `pos`, each row's place in its bucket (key in UTF-16 order, then `by`), exactly and
+    without giving a bucket to one task: a hot key's bucket is range-split over many tasks."""
+    measure = F.desc(by) if descending else F.asc(by)
+    return with_group_position(df, ["bucket"], [utf16_order(key), measure], pos="pos", label="bucket-positions")
+
+
+def split_bucket_layout(df: DataFrame, key: str = "state", by: str = "tax", descending: bool = True) -> DataFrame:
+    """Range-partition rows on (bucket, key, `by`) so hot buckets spread over many tasks.
+
+    Written with `partitionBy("bucket")`, each bucket folder then holds several part files whose
+    names follow the range order, so reading them in name order gives the bucket's order.
+    """
+    measure = F.desc(by) if descending else F.asc(by)
+    return df.orderBy("bucket", utf16_order(key), measure)
+
+
 def ordered_groups(df: DataFrame, key: str, order: list) -> DataFrame:
     """Every row of each key group with its 1-based position under `order`."""
     return with_group_position(df, [key], order, pos="pos", label="ordered-groups")

@@ -27,13 +27,19 @@ def sortable_rows(spark: SparkSession, folder: str, buckets: int = 100) -> DataF
 
 
 def secondary_sort_job(spark: SparkSession, folder: str, buckets: int = 100) -> DataFrame:
-    """Rows of the sort job with their bucket and 1-based place in it (state, then tax descending)."""
-    return S.secondary_sort_desc(sortable_rows(spark, folder, buckets), buckets=buckets).select(*SORT_COLUMNS)
+    """Rows of the sort job with their bucket and 1-based place in it (state, then tax descending).
+
+    Positions are exact and the work is range-split, so the bucket of a state holding a third
+    of the rows does not fall to one task; `sort_job` writes the same order to files.
+    """
+    rows = sortable_rows(spark, folder, buckets)
+    return S.bucket_positions(rows, "state", "tax", descending=True).select(*SORT_COLUMNS)
 
 
 def secondary_sort_ascending(spark: SparkSession, folder: str, buckets: int = 100) -> DataFrame:
     """As the sort job, with tax ascending inside each state."""
-    return S.secondary_sort_asc(sortable_rows(spark, folder, buckets), buckets=buckets).select(*SORT_COLUMNS)
+    rows = sortable_rows(spark, folder, buckets)
+    return S.bucket_positions(rows, "state", "tax", descending=False).select(*SORT_COLUMNS)
 
 
 def sort_bucket_sizes(spark: SparkSession, folder: str, buckets: int = 100) -> DataFrame:
@@ -55,13 +61,15 @@ def merge_sorted_job(spark: SparkSession, folder: str, out_path: str) -> None:
 
 
 def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state",
-             buckets: int = 100, rejects_path: str | None = None) -> int:
+             buckets: int = 100, rejects_path: str | None = None, split_hot_buckets: bool = False) -> int:
     """The path form of the sort job over enriched comma lines.
 
     Small files are packed into splits; empty lines are dropped; lines whose tax is not a
     32-bit integer are set aside (written to `rejects_path` when given) and counted. The rest
-    are written as tab lines, one folder per non-empty bucket with one ordered file each.
-    Fails if `out_path` exists. Returns the number of lines set aside.
+    are written as tab lines, one folder per non-empty bucket with one ordered file each: one
+    exchange and one local sort. With `split_hot_buckets`, buckets are range-split instead and
+    a bucket folder may hold several ordered part files (read them in name order), so no task
+    sorts a whole hot bucket. Fails if `out_path` exists. Returns the number of lines set aside.
     """
     require_disjoint(out_path, in_path, *([rejects_path] if rejects_path else []))
     lines = split_lines(drop_empty_lines(scan_small_files(spark, in_path)))
@@ -77,7 +85,9 @@ def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state
     good = (typed.where(F.col("tax_int").isNotNull())
                  .select(*[F.col(c) for c in ENRICHED_FIELDS if c != "tax"], F.col("tax_int").alias("tax")))
     keyed = good.join(keys.select(key, "bucket"), key)
-    write_sorted(S.secondary_sort_desc(keyed, key, "tax", buckets), out_path)
+    layout = (S.split_bucket_layout(keyed, key, "tax") if split_hot_buckets
+              else S.secondary_sort_desc(keyed, key, "tax", buckets))
+    write_sorted(layout, out_path)
     keys.unpersist()
     return int(n_rejects)
 

@@ -77,6 +77,25 @@ def test_sort_job_writes_one_ordered_file_per_bucket(spark, tmp_dir):
         SO.sort_job(spark, enriched, out)
 
 
+def test_sort_job_split_hot_buckets_keeps_name_order(spark, tmp_dir):
+    folder = os.path.join(data_root(), "sf0.001")
+    enriched = f"{tmp_dir}/enriched"
+    rows = EN.clean_and_enrich(spark, folder)
+    rows.select(F.concat_ws(",", "state", "city", "tax", "year", "zip", "households")).write.text(enriched)
+    out = f"{tmp_dir}/sorted"
+    rejects = SO.sort_job(spark, enriched, out, split_hot_buckets=True)
+    n = 0
+    states = {}
+    for b in sorted(glob.glob(f"{out}/bucket=*")):
+        lines = read_parts(b)
+        keys = [(line.split("\t")[0].encode("utf-16-be"), -int(line.split("\t")[1])) for line in lines]
+        assert keys == sorted(keys)
+        for line in lines:
+            assert states.setdefault(line.split("\t")[0], b) == b
+        n += len(lines)
+    assert n + rejects == rows.count()
+
+
 def test_merge_sorted_job_part_files_in_name_order(spark, tmp_dir):
     folder = os.path.join(data_root(), "sf0.01")
     out = f"{tmp_dir}/merged"

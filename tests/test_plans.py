@@ -29,7 +29,9 @@ def test_enrichment_broadcasts_the_directory(spark, folder):
 
 
 def test_sort_has_one_exchange_and_one_local_sort(spark, folder):
-    plan = SO.secondary_sort_job(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+    from taxflow.operators.sorting import secondary_sort_desc
+    rows = SO.sortable_rows(spark, folder)
+    plan = secondary_sort_desc(rows)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Exchange") == 1
     assert "REPARTITION_BY_NUM" in plan or "shufflepartitionidpassthrough" in plan.lower()
 
