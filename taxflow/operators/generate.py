@@ -114,11 +114,12 @@ def generate_records(spark, n: int, year: int, names: Pool, zips: Pool, percent:
     return with_line(rows.drop("_g", "_n")).select("row_no", *RAW_FIELDS, "value", "blank_field")
 
 
-def carry_forward(rows: DataFrame, key_cols: list[str], year: int, seed: int) -> DataFrame:
+def carry_forward(rows: DataFrame, key_cols: list[str], year: int | Column, seed: int) -> DataFrame:
     """Keep id, name and ZIP; set the year; draw fresh tax and households (old blanks heal)."""
-    k = [F.lit(year), *_cols(key_cols)]
+    year_col = year if isinstance(year, Column) else F.lit(year)
+    k = [year_col, *_cols(key_cols)]
     return rows.withColumns({
-        "year": F.lit(str(year)),
+        "year": year_col.cast("string"),
         "tax": draw_between(*TAX_RANGE, seed, "carry:tax", *k).cast("string"),
         "households": draw_between(*HOUSEHOLDS_RANGE, seed, "carry:households", *k).cast("string"),
     })
@@ -132,34 +133,40 @@ def exact_drop_ranks(rows: DataFrame, group_cols: list[str], key_cols: list[str]
     return out.drop("_u")
 
 
-def derive_year(base: DataFrame, shard_cols: list[str], row_col: str, year: int, names: Pool,
-                zips: Pool, percent: int = 20, seed: int = 0) -> DataFrame:
-    """One derived year of every shard of `base` (six text fields plus shard and row keys).
+def derive_years(base: DataFrame, shard_cols: list[str], row_col: str, years: list[int], names: Pool,
+                 zips: Pool, percent: int = 20, seed: int = 0) -> DataFrame:
+    """Derived years of every shard of `base` (six text fields plus shard and row keys), each
+    made from the base, all in one pass; `_year` holds the derived year.
 
-    Per shard of m rows, k = floor(m * percent / 100) rows chosen uniformly are dropped and the
-    rest carried forward; each dropped slot is taken by a new payer (origin 'new'), numbered
-    0..k-1 in drop order and blanked per batch like a base year. The output keeps shard and row
-    keys, so each shard yields exactly m rows.
+    Per year and shard of m rows, k = floor(m * percent / 100) rows chosen uniformly are dropped
+    and the rest carried forward; each dropped slot is taken by a new payer (origin 'new'),
+    numbered 0..k-1 in drop order and blanked per batch like a base year. Shard and row keys
+    are kept, so each shard yields exactly m rows per year.
     """
     sizes = base.groupBy(*shard_cols).agg(F.count("*").alias("_m"))
-    with_k = base.join(sizes, shard_cols).withColumn("_k", F.floor(F.col("_m") * percent / 100))
-    ranked = exact_drop_ranks(with_k, shard_cols, [*shard_cols, row_col], seed, f"drop:{year}")
+    with_k = (base.join(sizes, shard_cols).withColumn("_k", F.floor(F.col("_m") * percent / 100))
+              .withColumn("_year", F.explode(F.array(*[F.lit(y) for y in years]))))
+    groups = ["_year", *shard_cols]
+    ranked = exact_drop_ranks(with_k, groups, [*groups, row_col], seed, "drop")
     dropped = F.col("_drop_rank") <= F.col("_k")
 
-    carried = carry_forward(ranked.where(~dropped), [*shard_cols, row_col], year, seed) \
+    carried = carry_forward(ranked.where(~dropped), [*shard_cols, row_col], F.col("_year"), seed) \
         .withColumn("origin", F.lit("carried")).withColumn("blank_field", F.lit(None).cast("int"))
 
-    slots = ranked.where(dropped).select(*shard_cols, row_col, "_k",
-                                         (F.col("_drop_rank") - 1).alias("_j"))
-    fresh = fresh_payers(slots.withColumn("_y", F.lit(year)), ["_y", *shard_cols, "_j"], year,
-                         names, zips, seed, purpose="new").drop("_y")
-    fresh = blank_one_field(fresh, shard_cols, "_j", "_k", [*shard_cols, "_j"], percent, seed,
-                            purpose=f"new:{year}:blank")
+    slots = ranked.where(dropped).select(*groups, row_col, "_k", (F.col("_drop_rank") - 1).alias("_j"))
+    fresh = fresh_payers(slots, [*groups, "_j"], F.col("_year"), names, zips, seed, purpose="new")
+    fresh = blank_one_field(fresh, groups, "_j", "_k", [*groups, "_j"], percent, seed, purpose="new:blank")
     fresh = fresh.withColumn("origin", F.lit("new"))
-    cols = ["origin", *shard_cols, row_col, *RAW_FIELDS, "blank_field"]
+    cols = ["_year", "origin", *shard_cols, row_col, *RAW_FIELDS, "blank_field"]
     return carried.select(*cols).unionByName(fresh.select(*cols))
 
 
+def derive_year(base: DataFrame, shard_cols: list[str], row_col: str, year: int, names: Pool,
+                zips: Pool, percent: int = 20, seed: int = 0) -> DataFrame:
+    """One derived year of every shard of `base` (see `derive_years`)."""
+    return derive_years(base, shard_cols, row_col, [year], names, zips, percent, seed).drop("_year")
+
+
 def union_records(*dfs: DataFrame) -> DataFrame:
     """All rows of several record sets (new and carried payers, or several years), as UNION ALL."""
     out = dfs[0]

@@ -114,16 +114,13 @@ def panel(spark: SparkSession, folder: str, n: int | None = None, num_years: int
     """A multi-year panel: the base year, then each further year derived from the base."""
     names, zips = pools(spark, folder)
     base = G.materialize(_generated_base(spark, folder, n, base_year, percent, seed, names, zips), "panel-base")
-    years = [base.withColumn("year_int", F.lit(base_year))]
-    for y in range(base_year + 1, base_year + num_years):
-        derived = G.derive_year(base, ["shard"], "row_no", y, names, zips, percent, seed)
-        years.append(derived.drop("origin", "blank_field").withColumn("year_int", F.lit(y)))
-    out = years[0].select("year_int", "shard", "row_no", *RAW_FIELDS)
-    for d in years[1:]:
-        out = out.unionByName(d.select("year_int", "shard", "row_no", *RAW_FIELDS))
-    out = G.with_line(out)
-    return out.select(F.col("year_int").alias("year"), "shard", "row_no", "id", "name", "tax", "zip",
-                      "households", "value")
+    rows = base.select(F.lit(base_year).alias("_year"), "shard", "row_no", *RAW_FIELDS)
+    later = list(range(base_year + 1, base_year + num_years))
+    if later:
+        derived = G.derive_years(base, ["shard"], "row_no", later, names, zips, percent, seed)
+        rows = G.union_records(rows, derived.select("_year", "shard", "row_no", *RAW_FIELDS))
+    return G.with_line(rows).select(F.col("_year").alias("year"), "shard", "row_no", "id", "name", "tax",
+                                    "zip", "households", "value")
 
 
 def generate_payer_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,11 +139,8 @@ def extend_panel_from_seed(spark: SparkSession, folder: str, num_years: int = 3,
                            percent: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """Derived years from the landed 2001 files as seed; each seed file is one shard."""
     names, zips = pools(spark, folder)
-    base = G.materialize(seed_lines(spark, folder).withColumnRenamed("file_name", "shard"), "seed-base")
-    out = None
-    for y in range(base_year, base_year + num_years):
-        d = G.derive_year(base, ["shard"], "line_no", y, names, zips, percent, seed)
-        d = d.select(F.lit(y).alias("_year"), "shard", *RAW_FIELDS)
-        out = d if out is None else out.unionByName(d)
-    return G.with_line(out).select(F.col("_year").alias("year"), "shard", "id", "name", "tax", "zip",
-                                   "households", "value")
+    base = seed_lines(spark, folder).withColumnRenamed("file_name", "shard")
+    years = list(range(base_year, base_year + num_years))
+    derived = G.derive_years(base, ["shard"], "line_no", years, names, zips, percent, seed)
+    return G.with_line(derived).select(F.col("_year").alias("year"), "shard", "id", "name", "tax", "zip",
+                                       "households", "value")

@@ -81,3 +81,23 @@ def test_drop_exact_sample_keeps_exact_counts(spark):
     again = G.drop_exact_sample(df.repartition(5), ["file_name", "loaded_at"],
                                 ["file_name", "loaded_at", "line_no"], 20, seed=5)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_derived_years_in_one_pass_keep_shard_sizes(spark, pools):
+    names, zips = pools
+    rows = G.generate_records(spark, 1_003, 2001, names, zips, 20, seed=2)
+    base = rows.select((F.col("row_no") % 10).cast("int").alias("shard"),
+                       (F.col("row_no") / 10).cast("bigint").alias("row_no"), *RAW_FIELDS)
+    base = G.materialize(base, "test-years")
+    derived = G.derive_years(base, ["shard"], "row_no", [2002, 2003, 2004], names, zips, 20, seed=2)
+    sizes = {(r["_year"], r.shard): r["count"] for r in derived.groupBy("_year", "shard").count().collect()}
+    base_sizes = {r.shard: r["count"] for r in base.groupBy("shard").count().collect()}
+    assert set(base_sizes.values()) == {100, 101}
+    for (year, shard), n in sizes.items():
+        assert n == base_sizes[shard]
+    assert len(sizes) == 30
+    keys = derived.select("_year", "shard", "row_no")
+    assert keys.distinct().count() == keys.count()
+    single = G.derive_year(base, ["shard"], "row_no", 2003, names, zips, 20, seed=2)
+    assert sorted(map(tuple, single.collect())) == sorted(
+        map(tuple, derived.where("_year = 2003").drop("_year").collect()))
