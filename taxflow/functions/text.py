@@ -55,15 +55,21 @@ def join_fields(cols: list[str | Column], sep: str = ",") -> Column:
 
 
 def csv_fields(value: str | Column) -> Column:
-    """Quote-aware split of one CSV record into raw field texts (quotes still on)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), _col(value)), F.lit(_CSV_FIELD), 1)
+    """Quote-aware split of one CSV record into raw field texts (quotes still on).
+
+    A record without a double quote is split with a plain comma split; only quoted records go
+    through the field pattern.
+    """
+    v = _col(value)
+    return F.when(v.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), v), F.lit(_CSV_FIELD), 1)) \
+        .otherwise(F.split(v, ",", -1))
 
 
 def unquote(c: str | Column) -> Column:
     """Remove enclosing double quotes and turn doubled quotes inside into one."""
     c = _col(c)
     quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
-    body = F.regexp_extract(c, r'(?s)^"(.*)"\z', 1)
+    body = c.substr(F.lit(2), F.length(c) - 2)
     return F.when(quoted, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(c)
 
 

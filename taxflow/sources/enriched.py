@@ -43,15 +43,22 @@ def typed_enriched_columns() -> list:
     ]
 
 
+def typed_rows(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """`keep` plus the six typed columns. The record is parsed once per row; each typed column is
+    a cheap expression over the parsed fields, so a filter pushed below the projection only
+    evaluates the fields it tests."""
+    return with_csv_fields(lines).select(*keep, *typed_enriched_columns())
+
+
 def parse_enriched(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed enriched rows from a table of lines, keeping the origin columns in `keep`."""
-    return with_csv_fields(lines).select(*keep, *typed_enriched_columns())
+    return typed_rows(lines, keep)
 
 
 def scan_enriched(spark: SparkSession, path: str) -> DataFrame:
     """Typed enriched rows read from headerless comma-separated text files."""
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
-    return with_csv_fields(lines).select("file_name", *typed_enriched_columns())
+    return typed_rows(lines, ("file_name",))
 
 
 def households_text():
