@@ -80,16 +80,17 @@ CLEAN_AND_ENRICH_SQL = _enriched_sql(
     "SELECT state, city, tax, year, zip, households FROM enriched")
 
 
-def clean_and_enrich_job(spark: SparkSession, lines_path: str, zip_path: str, out_path: str) -> None:
-    """The path form: read text lines and the directory, then replace `out_path` with enriched lines.
+def clean_and_enrich_job(spark: SparkSession, lines_path: str, zip_path: str, out_path: str,
+                         replace: bool = False) -> None:
+    """The path form: read text lines and the directory, then write enriched lines to `out_path`.
 
     The directory check runs before the output is touched, and an output path that overlaps an
-    input is refused.
+    input is refused. An existing output folder is replaced only with `replace=True`.
     """
     require_disjoint(out_path, lines_path, zip_path)
     checked = E.checked_directory(spark.read.text(zip_path))
     lines = spark.read.text(lines_path)
-    write_enriched(E.clean_and_enrich(lines, checked), out_path)
+    write_enriched(E.clean_and_enrich(lines, checked), out_path, replace)
 
 
 def zip_directory_guard(spark: SparkSession, folder: str) -> DataFrame:

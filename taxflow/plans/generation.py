@@ -129,10 +129,12 @@ def generate_payer_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_payer_panel_job(spark: SparkSession, folder: str, out_path: str, n: int | None = None,
-                             num_years: int = 3, base_year: int = SEED_YEAR, seed: int = DEFAULT_SEED) -> None:
-    """Replace `out_path` with the panel's lines in one folder per year and shard."""
+                             num_years: int = 3, base_year: int = SEED_YEAR, seed: int = DEFAULT_SEED,
+                             replace: bool = False) -> None:
+    """Write the panel's lines in one folder per year and shard (`replace` allows an existing
+    output folder to be replaced)."""
     require_disjoint(out_path, folder)
-    write_year_shards(panel(spark, folder, n, num_years, base_year, seed=seed), out_path)
+    write_year_shards(panel(spark, folder, n, num_years, base_year, seed=seed), out_path, replace)
 
 
 def extend_panel_from_seed(spark: SparkSession, folder: str, num_years: int = 3, base_year: int = 2002,

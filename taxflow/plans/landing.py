@@ -164,10 +164,11 @@ def write_year_shards(spark: SparkSession, folder: str) -> DataFrame:
     return year_shards(landed_lines(spark, folder))
 
 
-def write_year_shards_job(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Replace `out_path` with one folder per year holding one text file per shard."""
+def write_year_shards_job(spark: SparkSession, folder: str, out_path: str, replace: bool = False) -> None:
+    """Write one folder per year holding one text file per shard; an existing output folder is
+    replaced only with `replace=True`."""
     require_disjoint(out_path, folder)
-    write_shard_files(year_shards(landed_lines(spark, folder)), out_path)
+    write_shard_files(year_shards(landed_lines(spark, folder)), out_path, replace)
 
 
 def merge_deliveries(spark: SparkSession, table_path: str, deliveries: DataFrame, zip_lines: DataFrame) -> None:

@@ -54,10 +54,10 @@ def merge_sorted_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return S.merge_sorted(rows).select("pos", *ENRICHED_FIELDS)
 
 
-def merge_sorted_job(spark: SparkSession, folder: str, out_path: str) -> None:
+def merge_sorted_job(spark: SparkSession, folder: str, out_path: str, replace: bool = False) -> None:
     """Write the merged enriched lines so that part files read in name order are globally sorted."""
     rows = enriched_rows(spark, folder).withColumn("tax", parse_int("tax")).where(F.col("tax").isNotNull())
-    write_global_order(rows, [F.asc("state"), F.desc("tax")], out_path)
+    write_global_order(rows, [F.asc("state"), F.desc("tax")], out_path, replace)
 
 
 def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state",

@@ -40,7 +40,9 @@ def test_clean_and_enrich_job_writes_and_replaces(spark, tmp_dir):
     EN.clean_and_enrich_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/dim", out)
     # Quotes protect nothing: the quoted city splits at its comma and shifts the state.
     assert sorted(read_parts(out)) == [' West","Houston,6,2002,77036,8', "New York,Alder,5,2001,00501,7"]
-    EN.clean_and_enrich_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/dim", out)
+    with pytest.raises(Exception):
+        EN.clean_and_enrich_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/dim", out)
+    EN.clean_and_enrich_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/dim", out, replace=True)
     assert len(read_parts(out)) == 2
 
 
