@@ -1,10 +1,11 @@
 """Secondary sort: bucket rows by a text key, order each bucket by key then an integer measure.
 
-Spark plans this as one exchange and one local sort: `repartitionById` routes each row to the
+The file layout is one exchange and one local sort: `repartitionById` routes each row to the
 partition named by its bucket, and `sortWithinPartitions` orders the bucket. Keys compare by
 UTF-16 code units (the order of JVM strings) through their UTF-16BE bytes. All rows of a key
-share one bucket by contract, so a hot key's bucket is sorted by one task with Spark's external
-(spilling) sort; `merge_sorted` and `ordered_groups` have no such contract and split hot keys.
+share one bucket, so in that layout a hot key's bucket is sorted by one task (Spark's external
+sort spills, nothing is dropped). `split_bucket_layout` and `bucket_positions` range-split
+buckets instead, and `merge_sorted` and `ordered_groups` split hot keys the same way.
 """
 
 from __future__ import annotations
