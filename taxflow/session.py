@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # Number of rows below which a lookup side may be broadcast. Lookup tables are measured
 # before they are broadcast; a larger one falls back to a shuffle join.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Upper bound on shuffle partitions suggested by `cluster_settings`.
+MAX_SHUFFLE_PARTITIONS = 65_536
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -57,3 +59,26 @@ def require_disjoint(out_path: str, *in_paths: str) -> None:
         src = _normalize(p)
         if out.startswith(src) or src.startswith(out):
             raise ValueError(f"output path {out_path!r} overlaps input path {p!r}")
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark settings for running these jobs over `input_bytes` of landed data on a cluster.
+
+    Shuffle partitions are sized so that each holds about `target_partition_bytes` of input, up to
+    `MAX_SHUFFLE_PARTITIONS` (beyond that the map-by-reduce block count, not partition size, is
+    the cost); adaptive execution coalesces small partitions and splits skewed ones (a hot ZIP or
+    state) at run time. Streaming state lives in RocksDB so per-payer state does not sit on the
+    JVM heap. Apply them when building the session; nothing here is set implicitly.
+    """
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 << 20)),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+    }
