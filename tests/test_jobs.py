@@ -164,3 +164,21 @@ def test_validate_path_counts_inversion_on_a_split_edge(spark, tmp_dir):
     assert checks["sorted"] == (False, 1)
     assert checks["range"] == (True, 0)
     assert checks["size"][0] is False and checks["size"][1] == os.path.getsize(path)
+
+
+def test_sorted_rows_are_the_enriched_rows_with_integer_tax(spark):
+    from collections import Counter
+
+    from taxflow.plans.reports import JAVA_BUCKET_SQL
+    from tests.oracle import rows_of_sql
+
+    folder = os.path.join(data_root(), "odd")
+    sql = (f"SELECT CAST({JAVA_BUCKET_SQL.format(c='state')} AS INTEGER) AS bucket, state, tax, city, year, "
+           f"households, zip FROM ({SO.SORTABLE_ROWS_SQL})")
+    _, expected = rows_of_sql(folder, sql)
+    for query in (SO.secondary_sort_job, SO.secondary_sort_ascending):
+        got = Counter(tuple(r) for r in query(spark, folder).drop("pos").collect())
+        assert got == expected
+    merged = Counter(tuple(r) for r in SO.merge_sorted_enriched(spark, folder)
+                     .select("state", "tax", "city", "year", "households", "zip").collect())
+    assert merged == Counter(t[1:] for t in expected.elements())
