@@ -37,9 +37,32 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
 
 
+_SCRATCH_MADE: list[str] = []
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one intermediate table."""
-    return f"{shared_dir(spark)}/taxflow/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/taxflow/{label}-{uuid.uuid4().hex}"
+    _SCRATCH_MADE.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process created; returns how many were removed.
+
+    DataFrames that read them must not be used afterwards. Paths the caller passed in are never
+    touched: only folders handed out by `scratch_path` in this process.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _SCRATCH_MADE:
+        path = jvm.org.apache.hadoop.fs.Path(_SCRATCH_MADE.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed
 
 
 def _normalize(path: str) -> str:

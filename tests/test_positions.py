@@ -47,3 +47,18 @@ def test_group_position(spark, rows, partitions):
         for i, r in enumerate(rs):
             expected[r.id] = i + 1
     assert {r.id: r.pos for r in got} == expected
+
+
+def test_release_scratch_removes_only_its_own_tables(spark, rows, tmp_dir):
+    import os
+
+    from taxflow.session import release_scratch, scratch_path
+
+    keep = os.path.join(tmp_dir, "keep")
+    os.makedirs(keep)
+    with_global_position(rows, ["id"]).count()
+    mine = scratch_path(spark, "release-test")
+    spark.range(3).write.parquet(mine)
+    assert release_scratch(spark) >= 2
+    assert not os.path.exists(mine.removeprefix("file:"))
+    assert os.path.exists(keep)
