@@ -11,7 +11,8 @@ from taxflow.operators.clean import FIELDS, drop_empty_lines, split_lines
 from taxflow.plans.enrichment import _ENRICHED_SQL, enriched_rows
 from taxflow.plans.reports import JAVA_BUCKET_SQL
 from taxflow.session import require_disjoint
-from taxflow.sources import ENRICHED_FIELDS, scan_small_files, write_global_order, write_sorted
+from taxflow.sources import ENRICHED_FIELDS, scan_lines, write_global_order, write_sorted
+from taxflow.sources.lines import packed_splits
 from taxflow.sources.lines import SORTED_FIELDS
 
 SORT_COLUMNS = ["bucket", "pos", *SORTED_FIELDS]
@@ -61,7 +62,8 @@ def merge_sorted_job(spark: SparkSession, folder: str, out_path: str, replace: b
 
 
 def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state",
-             buckets: int = 100, rejects_path: str | None = None, split_hot_buckets: bool = False) -> int:
+             buckets: int = 100, rejects_path: str | None = None, split_hot_buckets: bool = False,
+             max_split_bytes: int = 128_000_000) -> int:
     """The path form of the sort job over enriched comma lines.
 
     Small files are packed into splits; empty lines are dropped; lines whose tax is not a
@@ -72,23 +74,24 @@ def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state
     sorts a whole hot bucket. Fails if `out_path` exists. Returns the number of lines set aside.
     """
     require_disjoint(out_path, in_path, *([rejects_path] if rejects_path else []))
-    lines = split_lines(drop_empty_lines(scan_small_files(spark, in_path)))
-    rows = lines.select("value", *[field(F.col(FIELDS), i).alias(n) for i, n in enumerate(ENRICHED_FIELDS)])
-    typed = rows.withColumn("tax_int", parse_int("tax"))
-    # One pass over the input finds the distinct keys and counts the set-aside lines; the keys
-    # (a small table) are hashed once each and kept for the sort pass.
-    keys = (typed.groupBy(key).agg(F.count_if(F.col("tax_int").isNull()).alias("n_bad"))
-                 .withColumn("bucket", bucket_of(key, buckets)).cache())
-    n_rejects = keys.agg(F.coalesce(F.sum("n_bad"), F.lit(0))).first()[0]
-    if rejects_path:
-        typed.where(F.col("tax_int").isNull()).select("value").write.mode("errorifexists").text(rejects_path)
-    good = (typed.where(F.col("tax_int").isNotNull())
-                 .select(*[F.col(c) for c in ENRICHED_FIELDS if c != "tax"], F.col("tax_int").alias("tax")))
-    keyed = good.join(keys.select(key, "bucket"), key)
-    layout = (S.split_bucket_layout(keyed, key, "tax") if split_hot_buckets
-              else S.secondary_sort_desc(keyed, key, "tax", buckets))
-    write_sorted(layout, out_path)
-    keys.unpersist()
+    with packed_splits(spark, max_split_bytes):
+        lines = split_lines(drop_empty_lines(scan_lines(spark, in_path)))
+        rows = lines.select("value", *[field(F.col(FIELDS), i).alias(n) for i, n in enumerate(ENRICHED_FIELDS)])
+        typed = rows.withColumn("tax_int", parse_int("tax"))
+        # One pass over the input finds the distinct keys and counts the set-aside lines; the keys
+        # (a small table) are hashed once each and kept for the sort pass.
+        keys = (typed.groupBy(key).agg(F.count_if(F.col("tax_int").isNull()).alias("n_bad"))
+                     .withColumn("bucket", bucket_of(key, buckets)).cache())
+        n_rejects = keys.agg(F.coalesce(F.sum("n_bad"), F.lit(0))).first()[0]
+        if rejects_path:
+            typed.where(F.col("tax_int").isNull()).select("value").write.mode("errorifexists").text(rejects_path)
+        good = (typed.where(F.col("tax_int").isNotNull())
+                     .select(*[F.col(c) for c in ENRICHED_FIELDS if c != "tax"], F.col("tax_int").alias("tax")))
+        keyed = good.join(keys.select(key, "bucket"), key)
+        layout = (S.split_bucket_layout(keyed, key, "tax") if split_hot_buckets
+                  else S.secondary_sort_desc(keyed, key, "tax", buckets))
+        write_sorted(layout, out_path)
+        keys.unpersist()
     return int(n_rejects)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +28,27 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_small_files(spark: SparkSession, path: str, max_split_bytes: int = 128_000_000) -> DataFrame:
-    """Read many small text files packed into splits of at most `max_split_bytes` each."""
+    """Read many small text files packed into splits of at most `max_split_bytes` each.
+
+    The split size is a session setting read when the scan runs, so it stays set on the session;
+    `packed_splits` scopes it to one job.
+    """
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(max_split_bytes))
     return scan_lines(spark, path)
 
 
+@contextmanager
+def packed_splits(spark: SparkSession, max_split_bytes: int = 128_000_000):
+    """Set the file split size for the jobs run inside the block, then restore the setting."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(max_split_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def zip_dim(zip_lines: DataFrame) -> DataFrame:
     """Directory entries from directory lines: zip, city and state as the first three fields.
 
