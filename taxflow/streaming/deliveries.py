@@ -31,11 +31,6 @@ ORIGIN = ("file_name", "line_no", "loaded_at")
 ENRICHED_STREAM_COLUMNS = ["file_name", "line_no", "loaded_at", "state", "city", "tax", "year", "zip", "households"]
 
 
-def stage_deliveries(lines: DataFrame, landing_path: str, n_files: int) -> None:
-    """Land rows as `n_files` Parquet files cut by arrival time (each file a run of loaded_at)."""
-    lines.repartitionByRange(n_files, "loaded_at").write.mode("errorifexists").parquet(landing_path)
-
-
 def read_deliveries(spark: SparkSession, landing_path: str, schema: StructType,
                     files_per_batch: int = 1) -> DataFrame:
     """A stream of landed lines from the Parquet files arriving under `landing_path`."""

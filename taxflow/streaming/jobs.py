@@ -1,62 +1,55 @@
-"""Streaming jobs over a data folder's landed lines, run to completion on what has landed.
+"""Streaming jobs over a landing folder of delivery files.
 
-Each job replays `tax_lines` into a landing folder cut by arrival time, streams it through in
-several micro-batches, and returns the final table. The same functions with a live landing
-folder and `available_now=False` keep running as deliveries arrive.
+Each job starts a Structured Streaming query over the Parquet files arriving in a landing folder
+and keeps its progress in a checkpoint folder, so a restart resumes where it stopped. With
+`available_now=True` a query processes what has landed and stops; otherwise it keeps running as
+deliveries arrive. The readers return the current result tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from taxflow.operators import enrich as E
-from taxflow.plans.enrichment import _ENRICHED_SQL, CLEAN_LINES_BASE_SQL, directory, landed_lines
-from taxflow.session import scratch_path
-from taxflow.sources import read_table
 from taxflow.streaming import deliveries as D
 
-MAX_LANDING_FILES = 32
 
+def enrichment_stream(spark: SparkSession, landing_path: str, schema: StructType, zip_lines: DataFrame,
+                      out_path: str, checkpoint: str, files_per_batch: int = 1,
+                      available_now: bool = True) -> StreamingQuery:
+    """Clean and enrich arriving lines into a Parquet table, exactly once.
 
-def _replay(spark: SparkSession, folder: str, label: str) -> tuple[str, DataFrame]:
-    """Land the folder's lines under a fresh work folder and open a stream over them."""
-    lines = landed_lines(spark, folder)
-    work = scratch_path(spark, label)
-    n = max(1, min(MAX_LANDING_FILES, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    D.stage_deliveries(lines, f"{work}/landing", n)
-    return work, D.read_deliveries(spark, f"{work}/landing", lines.schema, D.files_per_batch(n))
-
-
-def enrichment_stream(spark: SparkSession, landing_path: str, zip_lines: DataFrame, out_path: str,
-                      checkpoint: str, schema: StructType, files_per_batch: int = 1,
-                      available_now: bool = True):
-    """Start clean-and-enrich over a landing folder; the directory is checked before starting."""
+    The ZIP directory is checked (repeated ZIPs, short lines) before the query starts.
+    """
     checked = E.checked_directory(zip_lines)
     stream = D.read_deliveries(spark, landing_path, schema, files_per_batch)
-    return D.append_to_table(D.enrich_stream(stream, checked), out_path, f"{checkpoint}", available_now)
+    return D.append_to_table(D.enrich_stream(stream, checked), out_path, checkpoint, available_now)
 
 
-def clean_and_enrich_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched rows of every landed line, produced incrementally and exactly once."""
-    checked = directory(spark, folder)
-    work, stream = _replay(spark, folder, "enrich-stream")
-    D.run(D.append_to_table(D.enrich_stream(stream, checked), f"{work}/enriched", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/enriched").select(*D.ENRICHED_STREAM_COLUMNS)
+def enriched_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rows an enrichment stream has committed."""
+    return spark.read.parquet(out_path).select(*D.ENRICHED_STREAM_COLUMNS)
 
 
 STATE_TOTALS_SCHEMA = StructType([
     StructField("state", StringType()), StructField("sum_tax", LongType()), StructField("n_rows", LongType())])
 
 
-def state_tax_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running tax totals and enriched row counts per state."""
-    checked = directory(spark, folder)
-    work, stream = _replay(spark, folder, "state-totals-stream")
-    rows = D.enrich_stream(stream, checked)
-    D.run(D.keyed_totals(rows, ["state"], D.state_tax_aggs(), f"{work}/changes", f"{work}/checkpoint"))
-    return D.latest_totals(spark, f"{work}/changes", ["state"], STATE_TOTALS_SCHEMA)
+def state_totals_stream(spark: SparkSession, landing_path: str, schema: StructType, zip_lines: DataFrame,
+                        changes_path: str, checkpoint: str, files_per_batch: int = 1,
+                        available_now: bool = True) -> StreamingQuery:
+    """Running counted tax and enriched rows per state, updated per arriving micro-batch."""
+    checked = E.checked_directory(zip_lines)
+    rows = D.enrich_stream(D.read_deliveries(spark, landing_path, schema, files_per_batch), checked)
+    return D.keyed_totals(rows, ["state"], D.state_tax_aggs(), changes_path, checkpoint, available_now)
+
+
+def state_totals(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Current per-state totals of a `state_totals_stream`."""
+    return D.latest_totals(spark, changes_path, ["state"], STATE_TOTALS_SCHEMA)
 
 
 DELIVERY_COUNTS_SCHEMA = StructType([
@@ -64,12 +57,17 @@ DELIVERY_COUNTS_SCHEMA = StructType([
     StructField("loaded_at", TimestampNTZType()), StructField("n_lines", LongType())])
 
 
-def hourly_load_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines and deliveries landed per clock hour of arrival."""
-    work, stream = _replay(spark, folder, "hourly-stream")
-    D.run(D.keyed_totals(stream, D.hourly_delivery_keys(), [F.count("*").alias("n_lines")],
-                         f"{work}/changes", f"{work}/checkpoint"))
-    per_delivery = D.latest_totals(spark, f"{work}/changes", ["window_start", "file_name", "loaded_at"],
+def hourly_volume_stream(spark: SparkSession, landing_path: str, schema: StructType, changes_path: str,
+                         checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Running line counts per delivery and clock hour of arrival (as stored, no zone shift)."""
+    stream = D.read_deliveries(spark, landing_path, schema, files_per_batch)
+    return D.keyed_totals(stream, D.hourly_delivery_keys(), [F.count("*").alias("n_lines")],
+                          changes_path, checkpoint, available_now)
+
+
+def hourly_volume(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Lines and deliveries per hour from an `hourly_volume_stream`; late rows count in their hour."""
+    per_delivery = D.latest_totals(spark, changes_path, ["window_start", "file_name", "loaded_at"],
                                    DELIVERY_COUNTS_SCHEMA)
     return per_delivery.groupBy("window_start").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"), F.count("*").alias("n_deliveries"))
@@ -80,41 +78,19 @@ PAYER_SCHEMA = StructType([
     StructField("n_lines", LongType())])
 
 
-def first_seen_payers_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per payer id: first arrival and all its clean lines.
-
-    Two queries share the stream: one appends each id once, at its first arrival, to a
-    first-seen table (its state remembers every id); the other keeps per-id totals.
-    """
-    work, stream = _replay(spark, folder, "first-seen-stream")
-    payers = D.clean_payer_lines(stream)
+def first_seen_streams(spark: SparkSession, landing_path: str, schema: StructType, first_seen_path: str,
+                       changes_path: str, checkpoint_dir: str, files_per_batch: int = 1,
+                       available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
+    """Two queries over clean arriving lines: one appends each payer id once, at its first
+    arrival, to a first-seen table (its state remembers every id); the other keeps per-id
+    first arrival time and line count."""
+    payers = D.clean_payer_lines(D.read_deliveries(spark, landing_path, schema, files_per_batch))
     first = payers.dropDuplicates(["id"]).select("id", F.col("loaded_at").alias("first_seen_at"))
-    emit = D.append_to_table(first, f"{work}/first_seen", f"{work}/checkpoint-first")
-    totals = D.keyed_totals(payers, ["id"], D.payer_aggs(), f"{work}/changes", f"{work}/checkpoint-totals")
-    D.run(emit)
-    D.run(totals)
-    return D.latest_totals(spark, f"{work}/changes", ["id"], PAYER_SCHEMA)
-
-
-def zip_lines_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "zip_lines")
-
-
-# Final results in SQL: a stream that has consumed every delivery equals these batch answers.
-
-CLEAN_AND_ENRICH_STREAM_SQL = _ENRICHED_SQL
-
-STATE_TAX_TOTALS_STREAM_SQL = f"""
-WITH enriched AS ({_ENRICHED_SQL})
-SELECT state,
-       CAST(sum(CASE WHEN regexp_full_match(tax, '[+-]?[0-9]+') THEN TRY_CAST(tax AS INTEGER) END) AS BIGINT) AS sum_tax,
-       count(*) AS n_rows
-FROM enriched GROUP BY state"""
+    emit = D.append_to_table(first, first_seen_path, f"{checkpoint_dir}/first", available_now)
+    totals = D.keyed_totals(payers, ["id"], D.payer_aggs(), changes_path, f"{checkpoint_dir}/totals", available_now)
+    return emit, totals
 
-HOURLY_LOAD_VOLUME_STREAM_SQL = """
-SELECT date_trunc('hour', loaded_at) AS window_start, count(*) AS n_lines,
-       count(DISTINCT (file_name, loaded_at)) AS n_deliveries
-FROM tax_lines GROUP BY 1"""
 
-FIRST_SEEN_PAYERS_STREAM_SQL = f"""
-SELECT id, min(loaded_at) AS first_loaded_at, count(*) AS n_lines FROM ({CLEAN_LINES_BASE_SQL}) GROUP BY id"""
+def payer_totals(spark: SparkSession, changes_path: str) -> DataFrame:
+    """One row per payer id: first arrival time and all its clean lines."""
+    return D.latest_totals(spark, changes_path, ["id"], PAYER_SCHEMA)

@@ -1,30 +1,78 @@
-"""Streams equal the batch answers, and a stopped stream resumes without loss or double counting."""
+"""Stream jobs over a landing folder: final tables equal the batch answers, and a stopped
+stream resumes without loss or double counting."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from taxflow.plans import enrichment as EN
+from taxflow.plans import landing as LA
 from taxflow.session import scratch_path
 from taxflow.sources import read_table
 from taxflow.streaming import deliveries as D
-from taxflow.streaming import jobs as SJ
+from taxflow.streaming import jobs as J
 from tests.conftest import data_root
-from tests.oracle import assert_same
 
-CASES = [
-    (SJ.clean_and_enrich_stream, SJ.CLEAN_AND_ENRICH_STREAM_SQL),
-    (SJ.state_tax_totals_stream, SJ.STATE_TAX_TOTALS_STREAM_SQL),
-    (SJ.hourly_load_volume_stream, SJ.HOURLY_LOAD_VOLUME_STREAM_SQL),
-    (SJ.first_seen_payers_stream, SJ.FIRST_SEEN_PAYERS_STREAM_SQL),
-]
 
+def land(lines, path, n_files):
+    """Write landed rows as delivery files cut by arrival time (the test's own input)."""
+    lines.repartitionByRange(n_files, "loaded_at").write.parquet(path)
 
-@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_final_result_matches_sql(spark, query, sql):
-    path = os.path.join(data_root(), "odd")
-    assert_same(query(spark, path), path, sql)
+
+@pytest.fixture(scope="module")
+def landed(spark):
+    folder = os.path.join(data_root(), "odd")
+    lines = read_table(spark, folder, "tax_lines")
+    work = scratch_path(spark, "stream-test")
+    land(lines, f"{work}/landing", 6)
+    return folder, lines, work
+
+
+def test_enrichment_stream_equals_batch(spark, landed):
+    folder, lines, work = landed
+    zips = read_table(spark, folder, "zip_lines")
+    D.run(J.enrichment_stream(spark, f"{work}/landing", lines.schema, zips, f"{work}/enriched", f"{work}/ck1", 2))
+    got = Counter(map(tuple, J.enriched_table(spark, f"{work}/enriched").collect()))
+    expected = Counter(map(tuple, EN.enriched_rows(spark, folder, keep=("file_name", "line_no", "loaded_at"))
+                           .select("file_name", "line_no", "loaded_at", "state", "city", "tax", "year", "zip",
+                                   "households").collect()))
+    assert got == expected
+
+
+def test_state_totals_stream_equals_batch(spark, landed):
+    folder, lines, work = landed
+    zips = read_table(spark, folder, "zip_lines")
+    D.run(J.state_totals_stream(spark, f"{work}/landing", lines.schema, zips, f"{work}/states", f"{work}/ck2", 2))
+    got = {r.state: r.sum_tax for r in J.state_totals(spark, f"{work}/states").collect()}
+    expected = {r.state: r.sum_tax for r in EN.states_paid_most_tax(spark, folder).collect()}
+    assert got == expected
+
+
+def test_hourly_volume_stream(spark, landed):
+    folder, lines, work = landed
+    D.run(J.hourly_volume_stream(spark, f"{work}/landing", lines.schema, f"{work}/hours", f"{work}/ck3", 2))
+    got = {r.window_start: (r.n_lines, r.n_deliveries) for r in J.hourly_volume(spark, f"{work}/hours").collect()}
+    hour = F.date_trunc("hour", F.col("loaded_at").cast("timestamp")).cast("timestamp_ntz")
+    expected = {r.h: (r.n, r.d) for r in lines.groupBy(hour.alias("h")).agg(
+        F.count("*").alias("n"), F.count_distinct("file_name", "loaded_at").alias("d")).collect()}
+    assert got == expected
+
+
+def test_first_seen_streams(spark, landed):
+    folder, lines, work = landed
+    emit, totals = J.first_seen_streams(spark, f"{work}/landing", lines.schema, f"{work}/first",
+                                        f"{work}/payers", f"{work}/ck4", 2)
+    D.run(emit)
+    D.run(totals)
+    clean = LA._clean(spark, folder)
+    expected = {r.id: (r.t, r.n) for r in clean.groupBy("id").agg(
+        F.min("loaded_at").alias("t"), F.count("*").alias("n")).collect()}
+    got = {r.id: (r.first_loaded_at, r.n_lines) for r in J.payer_totals(spark, f"{work}/payers").collect()}
+    assert got == expected
+    first = spark.read.parquet(f"{work}/first")
+    assert first.count() == first.select("id").distinct().count() == len(expected)
 
 
 def test_restart_resumes_without_loss_or_double_count(spark):
@@ -38,16 +86,15 @@ def test_restart_resumes_without_loss_or_double_count(spark):
     zip_lines = read_table(spark, folder, "zip_lines")
 
     def run_once():
-        D.run(SJ.enrichment_stream(spark, f"{landing}/*/*.parquet", zip_lines, out, ckpt, lines.schema,
-                                   files_per_batch=2))
+        D.run(J.enrichment_stream(spark, f"{landing}/*/*.parquet", lines.schema, zip_lines, out, ckpt, 2))
 
-    D.stage_deliveries(early, f"{landing}/part-a", 3)
+    land(early, f"{landing}/part-a", 3)
     run_once()
     first = spark.read.parquet(out).count()
     assert 0 < first < EN.clean_and_enrich(spark, folder).count()
     run_once()  # nothing new has landed: nothing changes
     assert spark.read.parquet(out).count() == first
-    D.stage_deliveries(late, f"{landing}/part-b", 3)
+    land(late, f"{landing}/part-b", 3)
     run_once()
     got = spark.read.parquet(out).select("state", "city", "tax", "year", "zip", "households")
     expected = EN.clean_and_enrich(spark, folder)
