@@ -89,8 +89,8 @@ def carry_forward(spark: SparkSession, folder: str, year: int = 2002, seed: int
     return carried.select("file_name", "line_no", *RAW_FIELDS)
 
 
-def _generated_base(spark: SparkSession, folder: str, n: int | None, base_year: int, percent: int,
-                    seed: int, names: G.Pool, zips: G.Pool) -> DataFrame:
+def generated_base(spark: SparkSession, folder: str, n: int | None, base_year: int, percent: int,
+                   seed: int, names: G.Pool, zips: G.Pool) -> DataFrame:
     """A generated base year cut into shards (10, or 100 from 10,000 rows; sizes differ by at
     most one), with `row_no` numbering rows within their shard."""
     n = landed_year_size(spark, folder) if n is None else n
@@ -100,20 +100,11 @@ def _generated_base(spark: SparkSession, folder: str, n: int | None, base_year:
                        (F.col("row_no") / shards).cast("bigint").alias("row_no"), *RAW_FIELDS)
 
 
-def derive_year(spark: SparkSession, folder: str, year: int = 2002, n: int | None = None,
-                percent: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One derived year from a generated base year: per shard, a fifth dropped and replaced."""
-    names, zips = pools(spark, folder)
-    base = _generated_base(spark, folder, n, SEED_YEAR, percent, seed, names, zips)
-    derived = G.derive_year(base, ["shard"], "row_no", year, names, zips, percent, seed)
-    return derived.select("origin", *RAW_FIELDS)
-
-
 def panel(spark: SparkSession, folder: str, n: int | None = None, num_years: int = 3,
           base_year: int = SEED_YEAR, percent: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """A multi-year panel: the base year, then each further year derived from the base."""
     names, zips = pools(spark, folder)
-    base = G.materialize(_generated_base(spark, folder, n, base_year, percent, seed, names, zips), "panel-base")
+    base = G.materialize(generated_base(spark, folder, n, base_year, percent, seed, names, zips), "panel-base")
     rows = base.select(F.lit(base_year).alias("_year"), "shard", "row_no", *RAW_FIELDS)
     later = list(range(base_year + 1, base_year + num_years))
     if later:
