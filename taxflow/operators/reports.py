@@ -18,10 +18,19 @@ from taxflow.operators.measures import (
     unpivot_measures,
 )
 
-# ZIPs listed on the Houston sheet: 77002-77051, 77053-77096, 77098, 77099 and 77201.
+# The 97 ZIPs listed on the Houston sheet: 77002-77051, 77053-77096, 77098, 77099 and 77201.
 HOUSTON_ZIPS = (
-    [str(z) for z in range(77002, 77052)] + [str(z) for z in range(77053, 77097)]
-    + ["77098", "77099", "77201"])
+    "77002", "77003", "77004", "77005", "77006", "77007", "77008", "77009", "77010", "77011",
+    "77012", "77013", "77014", "77015", "77016", "77017", "77018", "77019", "77020", "77021",
+    "77022", "77023", "77024", "77025", "77026", "77027", "77028", "77029", "77030", "77031",
+    "77032", "77033", "77034", "77035", "77036", "77037", "77038", "77039", "77040", "77041",
+    "77042", "77043", "77044", "77045", "77046", "77047", "77048", "77049", "77050", "77051",
+    "77053", "77054", "77055", "77056", "77057", "77058", "77059", "77060", "77061", "77062",
+    "77063", "77064", "77065", "77066", "77067", "77068", "77069", "77070", "77071", "77072",
+    "77073", "77074", "77075", "77076", "77077", "77078", "77079", "77080", "77081", "77082",
+    "77083", "77084", "77085", "77086", "77087", "77088", "77089", "77090", "77091", "77092",
+    "77093", "77094", "77095", "77096", "77098", "77099", "77201",
+)
 
 
 def state_tax_ranking(df: DataFrame) -> DataFrame:
@@ -81,7 +90,7 @@ def state_city_totals_by_peak(df: DataFrame, state: str = "Pennsylvania",
 
 
 def city_top_zips(df: DataFrame, state: str = "Texas", city: str = "Houston",
-                  zips=tuple(HOUSTON_ZIPS), n: int = 10) -> DataFrame:
+                  zips=HOUSTON_ZIPS, n: int = 10) -> DataFrame:
     """Top `n` listed ZIPs by tax over all their rows, then only rows of the state and city.
 
     The ranking ignores the state and city filters; a ranked ZIP without rows in the city

@@ -280,7 +280,7 @@ WHERE sum_tax BETWEEN 218621 AND 1376483""")
 
 
 def city_top_zips(spark: SparkSession, folder: str, state: str = "Texas", city: str = "Houston",
-                  zips=tuple(R.HOUSTON_ZIPS), n: int = 10) -> DataFrame:
+                  zips=R.HOUSTON_ZIPS, n: int = 10) -> DataFrame:
     """Top listed ZIPs by tax, then only rows of the state and city; long form."""
     return R.city_top_zips(merged_rows(spark, folder), state, city, zips, n)
 
