@@ -42,13 +42,6 @@ def with_global_position(df: DataFrame, order: list[str | Column], pos: str = "p
             .drop("_rid", "_part", "_idx", "_off"))
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def with_group_position(df: DataFrame, groups: list[str], order: list[str | Column],
                         pos: str = "pos", label: str = "group-positions") -> DataFrame:
     """Add `pos`, the 1-based place of each row within its group of `groups` under `order`.

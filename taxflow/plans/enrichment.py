@@ -59,7 +59,7 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 CLEAN_LINES_SQL = CLEAN_LINES_BASE_SQL
 
-_ENRICHED_SQL = f"""
+ENRICHED_ROWS_SQL = f"""
 WITH clean AS ({CLEAN_LINES_BASE_SQL}),
 dim AS ({ZIP_DIM_SQL})
 SELECT clean.file_name, clean.line_no, clean.loaded_at, dim.state, dim.city, clean.tax, clean.year,
@@ -68,7 +68,7 @@ FROM clean JOIN dim ON clean.zip = dim.zip"""
 
 
 def _enriched_sql(select: str) -> str:
-    return f"WITH enriched AS ({_ENRICHED_SQL})\n{select}"
+    return f"WITH enriched AS ({ENRICHED_ROWS_SQL})\n{select}"
 
 
 def clean_and_enrich(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,8 @@ SELECT file_name, line_no, count(*) AS n_rows, count(DISTINCT loaded_at) AS n_de
 FROM tax_lines GROUP BY file_name, line_no HAVING count(*) > 1"""
 
 
-def _clean(spark: SparkSession, folder: str) -> DataFrame:
+def clean_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean landed lines with their origin columns."""
     return C.clean_lines(landed_lines(spark, folder), keep=ORIGIN)
 
 
@@ -52,7 +53,7 @@ SELECT id, CAST(year AS INTEGER) AS year FROM ({CLEAN_LINES_BASE_SQL}) WHERE reg
 
 def payer_retention_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per year: distinct payers, those already present in 2001, and new ones."""
-    return L.retention_by_year(_clean(spark, folder), 2001)
+    return L.retention_by_year(clean_landed(spark, folder), 2001)
 
 
 PAYER_RETENTION_BY_YEAR_SQL = f"""
@@ -64,7 +65,7 @@ FROM p LEFT JOIN base USING (id) GROUP BY year"""
 
 def payer_year_span(spark: SparkSession, folder: str) -> DataFrame:
     """Per payer id: first and last year, distinct years and landed lines."""
-    return L.year_span(_clean(spark, folder))
+    return L.year_span(clean_landed(spark, folder))
 
 
 PAYER_YEAR_SPAN_SQL = f"""
@@ -207,7 +208,7 @@ def payer_zip_changes(spark: SparkSession, folder: str) -> DataFrame:
     points at a broken upstream join or a reused id. One row per such id: the number of
     distinct ZIP texts, and the first and last year (digits-only years) it was seen.
     """
-    clean = _clean(spark, folder)
+    clean = clean_landed(spark, folder)
     years = clean.select("id", "zip", F.when(F.col("year").rlike(r"^[0-9]+\z"), F.col("year").try_cast("int"))
                          .alias("year"))
     return (years.groupBy("id").agg(F.count_distinct("zip").alias("n_zips"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxflow.functions import bucket_of, field, parse_int
 from taxflow.operators import sorting as S
 from taxflow.operators.clean import FIELDS, drop_empty_lines, split_lines
-from taxflow.plans.enrichment import _ENRICHED_SQL, enriched_rows
+from taxflow.plans.enrichment import ENRICHED_ROWS_SQL, enriched_rows
 from taxflow.plans.reports import JAVA_BUCKET_SQL
 from taxflow.session import require_disjoint
 from taxflow.sources import ENRICHED_FIELDS, scan_lines, write_global_order, write_sorted
@@ -98,7 +98,7 @@ def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state
 # Oracle statements. Bucket positions tie on (state, tax), so the checks compare the rows with
 # their buckets and leave the positions to the order tests.
 SORTABLE_ROWS_SQL = f"""
-WITH enriched AS ({_ENRICHED_SQL})
+WITH enriched AS ({ENRICHED_ROWS_SQL})
 SELECT state, CAST(tax AS INTEGER) AS tax, city, year, households, zip FROM enriched
 WHERE regexp_full_match(tax, '[+-]?[0-9]+') AND TRY_CAST(tax AS INTEGER) IS NOT NULL"""
 

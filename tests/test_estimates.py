@@ -58,7 +58,7 @@ def test_distinct_payers_within_five_percent(spark, folder):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_frequent_zips_shares(spark, folder):
     path = os.path.join(data_root(), folder)
-    clean = LA._clean(spark, path)
+    clean = LA.clean_landed(spark, path)
     total = clean.count()
     counts = {r.zip: r["count"] / total for r in clean.groupBy("zip").count().collect()}
     got = {r.zip: r.share_est for r in ES.frequent_zips(spark, path).collect()}

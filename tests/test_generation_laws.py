@@ -30,7 +30,7 @@ def test_drop_exact_sample_keeps_m_minus_k_per_delivery(spark, folder):
 
 def test_inject_blanks_exact_per_batch(spark, folder):
     out = GE.inject_blanks(spark, folder, percent=20, seed=4).cache()
-    clean = LA._clean(spark, folder)
+    clean = LA.clean_landed(spark, folder)
     assert out.count() == clean.count()
     per_delivery = {(r.file_name, r.loaded_at): (r.n, r.b)
                     for r in out.groupBy("file_name", "loaded_at").agg(

@@ -66,7 +66,7 @@ def test_first_seen_streams(spark, landed):
                                         f"{work}/payers", f"{work}/ck4", 2)
     D.run(emit)
     D.run(totals)
-    clean = LA._clean(spark, folder)
+    clean = LA.clean_landed(spark, folder)
     expected = {r.id: (r.t, r.n) for r in clean.groupBy("id").agg(
         F.min("loaded_at").alias("t"), F.count("*").alias("n")).collect()}
     got = {r.id: (r.first_loaded_at, r.n_lines) for r in J.payer_totals(spark, f"{work}/payers").collect()}
