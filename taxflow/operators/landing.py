@@ -20,13 +20,19 @@ def deliveries(lines: DataFrame) -> DataFrame:
 
 
 def late_deliveries(lines: DataFrame) -> DataFrame:
-    """Deliveries that arrived after a delivery of a later year had landed.
+    """Deliveries that arrived after a delivery of a later year had landed."""
+    return late_among(deliveries(lines))
+
+
+def late_among(d: DataFrame) -> DataFrame:
+    """Late deliveries among one row per delivery (file_name, loaded_at, n_lines[, year]).
 
     newest_year_before is the greatest year among deliveries with a strictly earlier arrival:
     a running maximum over one row per distinct arrival time, so equal times never see each
     other.
     """
-    d = deliveries(lines)
+    if "year" not in d.columns:
+        d = d.withColumn("year", path_year("file_name"))
     per_time = d.groupBy("loaded_at").agg(F.max("year").alias("_year_at"))
     earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     before = per_time.select("loaded_at", F.max("_year_at").over(earlier).alias("newest_year_before"))

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from taxflow.operators import enrich as E
+from taxflow.operators import landing as L
 from taxflow.streaming import deliveries as D
 
 
@@ -94,3 +95,24 @@ def first_seen_streams(spark: SparkSession, landing_path: str, schema: StructTyp
 def payer_totals(spark: SparkSession, changes_path: str) -> DataFrame:
     """One row per payer id: first arrival time and all its clean lines."""
     return D.latest_totals(spark, changes_path, ["id"], PAYER_SCHEMA)
+
+
+DELIVERY_SCHEMA = StructType([
+    StructField("file_name", StringType()), StructField("loaded_at", TimestampNTZType()),
+    StructField("n_lines", LongType())])
+
+
+def delivery_counts_stream(spark: SparkSession, landing_path: str, schema: StructType, changes_path: str,
+                           checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Running line counts per delivery (file_name, loaded_at); a delivery split across
+    micro-batches keeps one count."""
+    stream = D.read_deliveries(spark, landing_path, schema, files_per_batch)
+    return D.keyed_totals(stream, ["file_name", "loaded_at"], [F.count("*").alias("n_lines")],
+                          changes_path, checkpoint, available_now)
+
+
+def late_files(spark: SparkSession, changes_path: str) -> DataFrame:
+    """Deliveries that landed after a delivery of a later year, from a `delivery_counts_stream`;
+    whatever order files arrived in, the result is the batch answer over what has landed."""
+    per_delivery = D.latest_totals(spark, changes_path, ["file_name", "loaded_at"], DELIVERY_SCHEMA)
+    return L.late_among(per_delivery)

@@ -75,6 +75,14 @@ def test_first_seen_streams(spark, landed):
     assert first.count() == first.select("id").distinct().count() == len(expected)
 
 
+def test_late_files_stream_equals_batch(spark, landed):
+    folder, lines, work = landed
+    D.run(J.delivery_counts_stream(spark, f"{work}/landing", lines.schema, f"{work}/deliveries", f"{work}/ck5", 2))
+    got = sorted(map(tuple, J.late_files(spark, f"{work}/deliveries").collect()))
+    assert got == sorted(map(tuple, LA.late_arriving_files(spark, folder).collect()))
+    assert got, "the landed tables hold late deliveries"
+
+
 def test_restart_resumes_without_loss_or_double_count(spark):
     folder = os.path.join(data_root(), "sf0.001")
     lines = read_table(spark, folder, "tax_lines")
