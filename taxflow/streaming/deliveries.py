@@ -16,6 +16,7 @@ number of keys (states, deliveries, payers), not by rows.
 from __future__ import annotations
 
 import math
+import threading
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +78,23 @@ def keyed_totals(rows: DataFrame, keys: list[str | Column], aggs: list[Column],
     return _start_with_partitions(spark, writer, partitions or state_partitions(spark))
 
 
+_START_LOCK = threading.Lock()
+
+
 def _start_with_partitions(spark: SparkSession, writer, partitions: int) -> StreamingQuery:
-    """Start a stateful query with `partitions` state partitions; the session keeps its setting."""
+    """Start a stateful query with `partitions` state partitions; the session keeps its setting.
+
+    The query copies the session's settings when it starts, so the partition count only needs
+    to be in place for the start; starts are serialised so two of them never interleave.
+    """
     key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
+    with _START_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(partitions))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(key, before)
 
 
 def latest_totals(spark: SparkSession, changes_path: str, keys: list[str], schema: StructType) -> DataFrame:
