@@ -22,6 +22,7 @@ ORIGIN = ("file_name", "line_no", "loaded_at")
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row of a data folder, repeats included."""
     return read_table(spark, folder, "tax_lines")
 
 

@@ -23,6 +23,7 @@ def merged_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_enriched_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged lines as typed rows with their file and line position."""
     return merged_rows(spark, folder)
 
 

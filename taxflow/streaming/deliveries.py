@@ -116,12 +116,14 @@ def run(query: StreamingQuery) -> None:
 
 
 def files_per_batch(n_files: int, batches: int = 4) -> int:
+    """Files per micro-batch so that `n_files` landed files pass in about `batches` batches."""
     return max(1, math.ceil(n_files / batches))
 
 
 # Aggregates of the running totals --------------------------------------------------------------
 
 def state_tax_aggs() -> list[Column]:
+    """Counted tax (32-bit integer text only) and enriched rows."""
     return [F.sum(parse_int("tax")).cast("bigint").alias("sum_tax"), F.count("*").alias("n_rows")]
 
 
@@ -131,6 +133,7 @@ def hourly_delivery_keys() -> list[Column]:
 
 
 def payer_aggs() -> list[Column]:
+    """First arrival time and number of clean lines of a payer."""
     return [F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("n_lines")]
 
 
