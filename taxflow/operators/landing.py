@@ -63,13 +63,19 @@ def payer_years(clean: DataFrame) -> DataFrame:
 
 
 def retention_by_year(clean: DataFrame, base_year: int = 2001) -> DataFrame:
-    """Distinct payers per year, how many were present in the base year and how many are new."""
-    pairs = payer_years(clean).distinct()
-    base = pairs.where(F.col("year") == base_year).select("id", F.lit(True).alias("_in_base"))
-    flagged = pairs.join(base, "id", "left")
-    return flagged.groupBy("year").agg(
+    """Distinct payers per year, how many were present in the base year and how many are new.
+
+    One aggregation per payer collects its years (a handful, bounded by the year range) and
+    whether the base year is among them; exploding those years and counting gives the answer
+    without joining the payers of every year to the payers of the base year.
+    """
+    per_payer = payer_years(clean).groupBy("id").agg(
+        F.collect_set("year").alias("_years"),
+        F.max((F.col("year") == base_year).cast("int")).alias("_in_base"))
+    per_year = per_payer.select(F.explode("_years").alias("year"), "_in_base")
+    return per_year.groupBy("year").agg(
         F.count("*").alias("n_payers"),
-        F.count_if(F.col("_in_base").isNotNull()).alias("n_in_base")) \
+        F.coalesce(F.sum("_in_base"), F.lit(0)).cast("bigint").alias("n_in_base")) \
         .withColumn("n_new", F.col("n_payers") - F.col("n_in_base"))
 
 
