@@ -4,8 +4,12 @@ A window `row_number()` partitioned by a hot key sends the whole key to one task
 rows are range-partitioned and sorted on the full order (a hot key spreads over many tasks),
 tagged with their partition and index inside it, and materialised once in the shared scratch
 folder. The per-partition counts (one row per partition, bounded by the shuffle partition
-count) become offsets that are broadcast back, and positions within a group subtract the
-group's first global position.
+count) become offsets that are broadcast back.
+
+Positions within a group subtract the group's first global position. That start is joined back
+on (partition, group) rather than on the group alone: a hot group spans many partitions, so the
+join key splits it as the sort did, and the joined table has about one row per partition plus
+one per group.
 """
 
 from __future__ import annotations
@@ -26,9 +30,8 @@ def _materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def with_global_position(df: DataFrame, order: list[str | Column], pos: str = "pos",
-                         label: str = "positions") -> DataFrame:
-    """Add `pos`, the 1-based place of each row in the total order `order` (ties in any order)."""
+def _ranked(df: DataFrame, order: list[str | Column], pos: str, label: str) -> DataFrame:
+    """Rows with `pos` (global 1-based place under `order`) and `_part`, their sorted partition."""
     ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
     tagged = _materialize(ordered, label)
     tagged = tagged.select(
@@ -39,7 +42,21 @@ def with_global_position(df: DataFrame, order: list[str | Column], pos: str = "p
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(pos, (F.col("_off") + F.col("_idx") + 1).cast("bigint"))
-            .drop("_rid", "_part", "_idx", "_off"))
+            .drop("_rid", "_idx", "_off"))
+
+
+def with_global_position(df: DataFrame, order: list[str | Column], pos: str = "pos",
+                         label: str = "positions") -> DataFrame:
+    """Add `pos`, the 1-based place of each row in the total order `order` (ties in any order)."""
+    return _ranked(df, order, pos, label).drop("_part")
+
+
+def _same(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
+    """Null-safe equality of `cols` in `left` with the prefixed copies in `right`."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(right[f"{prefix}{c}"])
+    return cond
 
 
 def with_group_position(df: DataFrame, groups: list[str], order: list[str | Column],
@@ -48,12 +65,13 @@ def with_group_position(df: DataFrame, groups: list[str], order: list[str | Colu
 
     Null group values form their own group.
     """
-    ranked = with_global_position(df, [*groups, *order], pos="_g", label=label)
-    starts = ranked.groupBy(*groups).agg(F.min("_g").alias("_start"))
-    starts = starts.select(*[F.col(g).alias(f"_s_{g}") for g in groups], "_start")
-    cond = F.lit(True)
-    for g in groups:
-        cond = cond & ranked[g].eqNullSafe(starts[f"_s_{g}"])
-    return (ranked.join(starts, cond)
+    ranked = _ranked(df, [*groups, *order], "_g", label)
+    firsts = ranked.groupBy("_part", *groups).agg(F.min("_g").alias("_first"))
+    starts = firsts.groupBy(*groups).agg(F.min("_first").alias("_start")) \
+        .select(*[F.col(g).alias(f"_s_{g}") for g in groups], "_start")
+    keyed = firsts.join(starts, _same(firsts, starts, groups, "_s_")) \
+        .select(F.col("_part").alias("_k__part"), *[F.col(g).alias(f"_k_{g}") for g in groups], "_start")
+    cond = _same(ranked, keyed, ["_part", *groups], "_k_")
+    return (ranked.join(keyed, cond)
             .withColumn(pos, (F.col("_g") - F.col("_start") + 1).cast("bigint"))
-            .drop("_g", "_start", *[f"_s_{g}" for g in groups]))
+            .drop("_g", "_start", "_part", "_k__part", *[f"_k_{g}" for g in groups]))
