@@ -79,6 +79,9 @@ def value_pool(pool_lines: DataFrame) -> DataFrame:
 
 
 def scan_value_pool(spark: SparkSession, path: str) -> DataFrame:
-    """A draw pool read from a text file, numbered in file order."""
-    lines = spark.read.text(path).withColumn("line_no", F.monotonically_increasing_id())
+    """A draw pool read from text files, numbered in file order (file, split start, then line
+    within the split)."""
+    lines = spark.read.text(path).select(
+        F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
+                 F.monotonically_increasing_id()).alias("line_no"), "value")
     return value_pool(lines)

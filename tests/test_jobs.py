@@ -182,3 +182,12 @@ def test_sorted_rows_are_the_enriched_rows_with_integer_tax(spark):
     merged = Counter(tuple(r) for r in SO.merge_sorted_enriched(spark, folder)
                      .select("state", "tax", "city", "year", "households", "zip").collect())
     assert merged == Counter(t[1:] for t in expected.elements())
+
+
+def test_scan_value_pool_keeps_file_order_blanks_and_repeats(spark, tmp_dir):
+    from taxflow.sources import scan_value_pool
+
+    # A made-up pool file: a repeat, a blank line, a trailing space and a carriage return.
+    write_lines(f"{tmp_dir}/pool/zips.txt", ["77036 ", "", "00501\r", "77036"])
+    got = [(r.idx, r.value) for r in scan_value_pool(spark, f"{tmp_dir}/pool").orderBy("idx").collect()]
+    assert got == [(0, "77036"), (1, ""), (2, "00501"), (3, "77036")]
