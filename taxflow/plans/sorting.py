@@ -63,7 +63,7 @@ def merge_sorted_job(spark: SparkSession, folder: str, out_path: str, replace: b
 
 def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state",
              buckets: int = 100, rejects_path: str | None = None, split_hot_buckets: bool = False,
-             max_split_bytes: int = 128_000_000) -> int:
+             max_split_bytes: int = 128_000_000, descending: bool = True) -> int:
     """The path form of the sort job over enriched comma lines.
 
     Small files are packed into splits; empty lines are dropped; lines whose tax is not a
@@ -71,7 +71,8 @@ def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state
     are written as tab lines, one folder per non-empty bucket with one ordered file each: one
     exchange and one local sort. With `split_hot_buckets`, buckets are range-split instead and
     a bucket folder may hold several ordered part files (read them in name order), so no task
-    sorts a whole hot bucket. Fails if `out_path` exists. Returns the number of lines set aside.
+    sorts a whole hot bucket. `descending=False` orders tax ascending inside each state instead.
+    Fails if `out_path` exists. Returns the number of lines set aside.
     """
     require_disjoint(out_path, in_path, *([rejects_path] if rejects_path else []))
     with packed_splits(spark, max_split_bytes):
@@ -88,8 +89,8 @@ def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state
         good = (typed.where(F.col("tax_int").isNotNull())
                      .select(*[F.col(c) for c in ENRICHED_FIELDS if c != "tax"], F.col("tax_int").alias("tax")))
         keyed = good.join(keys.select(key, "bucket"), key)
-        layout = (S.split_bucket_layout(keyed, key, "tax") if split_hot_buckets
-                  else S.secondary_sort_desc(keyed, key, "tax", buckets))
+        layout = (S.split_bucket_layout(keyed, key, "tax", descending) if split_hot_buckets
+                  else S.secondary_sort(keyed, key, "tax", buckets, descending))
         write_sorted(layout, out_path)
         keys.unpersist()
     return int(n_rejects)

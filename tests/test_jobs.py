@@ -79,6 +79,20 @@ def test_sort_job_writes_one_ordered_file_per_bucket(spark, tmp_dir):
         SO.sort_job(spark, enriched, out)
 
 
+def test_sort_job_ascending(spark, tmp_dir):
+    folder = os.path.join(data_root(), "sf0.001")
+    enriched = f"{tmp_dir}/enriched"
+    EN.clean_and_enrich(spark, folder).select(
+        F.concat_ws(",", "state", "city", "tax", "year", "zip", "households")).write.text(enriched)
+    out = f"{tmp_dir}/sorted"
+    SO.sort_job(spark, enriched, out, descending=False)
+    for b in sorted(glob.glob(f"{out}/bucket=*")):
+        assert len(glob.glob(f"{b}/part-*")) == 1
+        lines = read_parts(b)
+        keys = [(line.split("\t")[0].encode("utf-16-be"), int(line.split("\t")[1])) for line in lines]
+        assert keys == sorted(keys)
+
+
 def test_sort_job_split_hot_buckets_keeps_name_order(spark, tmp_dir):
     folder = os.path.join(data_root(), "sf0.001")
     enriched = f"{tmp_dir}/enriched"
