@@ -3,8 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
-
 from taxflow.plans import estimates as ES
 from taxflow.plans import landing as LA
 from taxflow.plans import reports as RP
@@ -69,4 +67,3 @@ def test_frequent_zips_shares(spark, folder):
         assert counts[z] >= 0.009
         assert abs(share_est - counts[z]) <= 0.001
     assert got, "the hot ZIP should be found"
-    assert F is not None
