@@ -3,6 +3,7 @@
 import os
 
 import pytest
+
 from taxflow.plans import estimates as ES
 from taxflow.plans import landing as LA
 from taxflow.plans import reports as RP
