@@ -249,3 +249,28 @@ STATE_SHARE_BY_YEAR_SQL = _enriched_sql(f"""
 , s AS (SELECT state, year, CAST(sum(tax) AS BIGINT) AS sum_tax FROM t
         WHERE year IS NOT NULL AND tax IS NOT NULL GROUP BY state, year)
 SELECT state, year, sum_tax, sum_tax / sum(sum_tax) OVER (PARTITION BY year) AS share FROM s""")
+
+
+def state_tax_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted tax per state and year with the change from the state's previous year.
+
+    prev_year is the state's latest earlier year with counted tax (null for its first year) and
+    growth the relative change of sum_tax from that year. The window runs over one row per
+    state and year.
+    """
+    sums = state_share_by_year(spark, folder).select("state", "year", "sum_tax")
+    w = Window.partitionBy("state").orderBy("year")
+    prev = sums.select("state", "year", "sum_tax", F.lag("year").over(w).alias("prev_year"),
+                       F.lag("sum_tax").over(w).alias("_prev_tax"))
+    growth = F.when(F.col("_prev_tax") != 0, (F.col("sum_tax") - F.col("_prev_tax")) / F.col("_prev_tax"))
+    return prev.select("state", "year", "sum_tax", "prev_year", growth.alias("growth"))
+
+
+STATE_TAX_GROWTH_SQL = _enriched_sql(f"""
+, t AS (SELECT state, {_INT_SQL.format(c='year')} AS year, {_INT_SQL.format(c='tax')} AS tax FROM enriched)
+, s AS (SELECT state, year, CAST(sum(tax) AS BIGINT) AS sum_tax FROM t
+        WHERE year IS NOT NULL AND tax IS NOT NULL GROUP BY state, year)
+, p AS (SELECT *, lag(year) OVER (PARTITION BY state ORDER BY year) AS prev_year,
+               lag(sum_tax) OVER (PARTITION BY state ORDER BY year) AS prev_tax FROM s)
+SELECT state, year, sum_tax, prev_year,
+       CASE WHEN prev_tax <> 0 THEN (sum_tax - prev_tax) / prev_tax END AS growth FROM p""")

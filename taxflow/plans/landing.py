@@ -221,3 +221,22 @@ SELECT id, count(DISTINCT zip) AS n_zips,
        min(CASE WHEN regexp_full_match(year, '[0-9]+') THEN TRY_CAST(year AS INTEGER) END) AS first_year,
        max(CASE WHEN regexp_full_match(year, '[0-9]+') THEN TRY_CAST(year AS INTEGER) END) AS last_year
 FROM ({CLEAN_LINES_BASE_SQL}) GROUP BY id HAVING count(DISTINCT zip) > 1"""
+
+
+def redelivery_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Line positions of redelivered files whose text changed between deliveries.
+
+    A redelivery should repeat the same lines at the same positions; a position held by more
+    than one delivery with more than one distinct text shows that a file changed in transit.
+    One row per such position: its deliveries and distinct texts.
+    """
+    return (landed_lines(spark, folder).groupBy("file_name", "line_no").agg(
+                F.count_distinct("loaded_at").alias("n_deliveries"),
+                F.count_distinct("value").alias("n_values"))
+            .where("n_deliveries > 1 AND n_values > 1"))
+
+
+REDELIVERY_DIFFERENCES_SQL = """
+SELECT file_name, line_no, count(DISTINCT loaded_at) AS n_deliveries, count(DISTINCT value) AS n_values
+FROM tax_lines GROUP BY file_name, line_no
+HAVING count(DISTINCT loaded_at) > 1 AND count(DISTINCT value) > 1"""

@@ -50,6 +50,8 @@ CASES = [
     (EN.city_name_collisions, EN.CITY_NAME_COLLISIONS_SQL),
     (EN.state_share_by_year, EN.STATE_SHARE_BY_YEAR_SQL),
     (LA.payer_zip_changes, LA.PAYER_ZIP_CHANGES_SQL),
+    (EN.state_tax_growth, EN.STATE_TAX_GROWTH_SQL),
+    (LA.redelivery_differences, LA.REDELIVERY_DIFFERENCES_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
