@@ -111,10 +111,9 @@ def rejected_line_reasons(spark: SparkSession, folder: str) -> DataFrame:
     lines = landed_lines(spark, folder)
     checked = directory(spark, folder)
     hits = checked.entries.select("zip", F.lit(True).alias("_hit"))
-    hits = F.broadcast(hits) if checked.broadcastable else hits
     split = C.split_lines(lines)
     tagged = split.select(C.rejection_reason("value").alias("reason"), C.raw_field_columns()[4])
-    joined = tagged.join(hits, "zip", "left")
+    joined = E.lookup_join(tagged, hits, "zip", "left", checked.broadcastable)
     reason = F.coalesce("reason", F.when(F.col("_hit").isNull(), F.lit("zip_miss")), F.lit("kept"))
     return joined.groupBy(reason.alias("reason")).agg(F.count("*").alias("n_lines"))
 
@@ -137,8 +136,8 @@ def zip_join_misses(spark: SparkSession, folder: str) -> DataFrame:
     clean = C.clean_lines(landed_lines(spark, folder), keep=())
     checked = directory(spark, folder)
     dim = checked.entries.select("zip")
-    dim = F.broadcast(dim) if checked.broadcastable else dim
-    return clean.join(dim, "zip", "left_anti").groupBy("zip").agg(F.count("*").alias("n_lines"))
+    missed = E.lookup_join(clean, dim, "zip", "left_anti", checked.broadcastable)
+    return missed.groupBy("zip").agg(F.count("*").alias("n_lines"))
 
 
 ZIP_JOIN_MISSES_SQL = f"""
@@ -152,10 +151,9 @@ def cleaning_yield_by_file(spark: SparkSession, folder: str) -> DataFrame:
     lines = landed_lines(spark, folder)
     checked = directory(spark, folder)
     hits = checked.entries.select("zip", F.lit(True).alias("_hit"))
-    hits = F.broadcast(hits) if checked.broadcastable else hits
     tagged = C.split_lines(lines).select("file_name", "loaded_at", C.passes_cleaning_split("value").alias("_clean"),
                                          C.raw_field_columns()[4])
-    joined = tagged.join(hits, "zip", "left")
+    joined = E.lookup_join(tagged, hits, "zip", "left", checked.broadcastable)
     return joined.groupBy("file_name", "loaded_at").agg(
         F.count("*").alias("n_lines"),
         F.count_if("_clean").alias("n_clean"),

@@ -196,3 +196,18 @@ def test_range_check(spark):
     for bad in ["0", "25000", "-1", None, "abc"]:
         assert verdict(["1", bad]) == (False, 1)
     assert verdict([]) == (None, 0)
+
+
+def test_salted_join_equals_broadcast_join(spark):
+    lines = lines_df(spark, [f"p{i},n,{i},2001,{'00501' if i % 3 else '77036'},7" for i in range(300)]
+                     + ["q,n,5,2001,99999,7", "q,n,5,2001,99999,7"])
+    dim = lines_df(spark, ["00501,Alder,New York", "77036,Houston,Texas", "zip,city,state"])
+    small = E.checked_directory(dim)
+    large = E.Directory(small.entries, n_rows=10 ** 9)  # pretend the directory is too big to broadcast
+    for how in ("inner", "left", "left_anti"):
+        raw = clean_lines(lines, keep=("line_no",))
+        a = sorted(map(tuple, E.join_zip_dim(raw, small, how).collect()))
+        b = sorted(map(tuple, E.join_zip_dim(raw, large, how).collect()))
+        assert a == b
+    plan = E.join_zip_dim(clean_lines(lines, keep=("line_no",)), large)._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
