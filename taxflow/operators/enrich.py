@@ -3,7 +3,7 @@
 The directory is a small, fixed-size table. It is checked once (repeated ZIPs or lines with
 fewer than three fields stop the job) and measured in the same step; when its row count is
 within `BROADCAST_ROW_LIMIT` it is broadcast, so the fact lines are never shuffled. A larger
-directory falls back to a shuffle join, where adaptive execution splits hot ZIPs.
+directory is joined with a salt, so a hot ZIP's lines are spread over many tasks.
 """
 
 from __future__ import annotations
