@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from taxflow.functions import bucket_of
 from taxflow.operators.clean import clean_lines
+from taxflow.operators.lookups import lookup_join
 from taxflow.session import BROADCAST_ROW_LIMIT
-
-# Copies of a large directory in a salted join; a hot ZIP's lines spread over this many tasks.
-SALT_BUCKETS = 32
 from taxflow.sources.lines import ENRICHED_FIELDS, zip_dim
 
 
@@ -88,22 +86,6 @@ def checked_directory(zip_lines: DataFrame, buckets: int | None = None) -> Direc
     return Directory(entries, n_rows)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, broadcastable: bool,
-                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Join facts to a lookup table with unique keys.
-
-    A lookup whose measured size allows it is broadcast, so the facts are not shuffled. A larger
-    one is joined with a salt: each lookup row is copied once per salt value and each fact row
-    takes one salt from a hash of its own columns, so the lines of a hot key (a tenth of all
-    lines may share one ZIP) are spread over `salt_buckets` tasks instead of one.
-    """
-    if broadcastable:
-        return facts.join(F.broadcast(lookup), key, how)
-    salted = lookup.select("*", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))
-    fact_salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)).cast("int")
-    return facts.withColumn("_salt", fact_salt).join(salted, [key, "_salt"], how).drop("_salt")
-
-
 def join_zip_dim(raw: DataFrame, directory: Directory, how: str = "inner") -> DataFrame:
     """Join clean lines to the directory on the exact ZIP text (no trimming, zeros matter)."""
     return lookup_join(raw, directory.entries, "zip", how, directory.broadcastable)

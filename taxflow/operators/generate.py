@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from taxflow.functions import draw, draw_below, draw_between, join_fields, uuid4_from
+from taxflow.operators.lookups import with_group_sizes
 from taxflow.operators.positions import _materialize, with_group_position
 from taxflow.session import BROADCAST_ROW_LIMIT
 from taxflow.sources.lines import RAW_FIELDS
@@ -143,8 +144,7 @@ def derive_years(base: DataFrame, shard_cols: list[str], row_col: str, years: li
     numbered 0..k-1 in drop order and blanked per batch like a base year. Shard and row keys
     are kept, so each shard yields exactly m rows per year.
     """
-    sizes = base.groupBy(*shard_cols).agg(F.count("*").alias("_m"))
-    with_k = (base.join(sizes, shard_cols).withColumn("_k", F.floor(F.col("_m") * percent / 100))
+    with_k = (with_group_sizes(base, shard_cols, "_m").withColumn("_k", F.floor(F.col("_m") * percent / 100))
               .withColumn("_year", F.explode(F.array(*[F.lit(y) for y in years]))))
     groups = ["_year", *shard_cols]
     ranked = exact_drop_ranks(with_k, groups, [*groups, row_col], seed, "drop")
@@ -188,7 +188,7 @@ def drop_exact_sample(rows: DataFrame, shard_cols: list[str], identity: list[str
     without replacement; identical rows are separate candidates."""
     extra = [c for c in rows.columns if c not in identity]
     copies = expand_copies(rows, identity, extra)
-    sizes = copies.groupBy(*shard_cols).agg(F.count("*").alias("_m"))
-    ranked = exact_drop_ranks(copies.join(sizes, shard_cols), shard_cols, [*identity, "_copy"], seed, "sample")
+    ranked = exact_drop_ranks(with_group_sizes(copies, shard_cols, "_m"), shard_cols, [*identity, "_copy"],
+                              seed, "sample")
     kept = ranked.where(F.col("_drop_rank") > F.floor(F.col("_m") * percent / 100))
     return kept.select(*rows.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from taxflow.functions import parse_digits, path_year
 from taxflow.operators.clean import FIELDS, N_FIELDS, has_blank_among_six, split_lines
+from taxflow.operators.lookups import measured_join
 
 
 def deliveries(lines: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def late_among(d: DataFrame) -> DataFrame:
 def latest_delivery_lines(lines: DataFrame) -> DataFrame:
     """Lines of each file's latest delivery, each line position once."""
     latest = lines.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
-    return lines.join(latest, ["file_name", "loaded_at"], "left_semi").dropDuplicates(["file_name", "line_no"])
+    kept = measured_join(lines, latest, ["file_name", "loaded_at"], "left_semi")
+    return kept.dropDuplicates(["file_name", "line_no"])
 
 
 def duplicate_positions(lines: DataFrame) -> DataFrame:

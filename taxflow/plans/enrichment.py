@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from taxflow.functions import parse_int
 from taxflow.operators import clean as C
 from taxflow.operators import enrich as E
+from taxflow.operators.lookups import lookup_join
 from taxflow.operators.measures import rank_column
 from taxflow.session import require_disjoint
 from taxflow.sources import read_table, write_enriched, zip_dim
@@ -113,7 +114,7 @@ def rejected_line_reasons(spark: SparkSession, folder: str) -> DataFrame:
     hits = checked.entries.select("zip", F.lit(True).alias("_hit"))
     split = C.split_lines(lines)
     tagged = split.select(C.rejection_reason("value").alias("reason"), C.raw_field_columns()[4])
-    joined = E.lookup_join(tagged, hits, "zip", "left", checked.broadcastable)
+    joined = lookup_join(tagged, hits, "zip", "left", checked.broadcastable)
     reason = F.coalesce("reason", F.when(F.col("_hit").isNull(), F.lit("zip_miss")), F.lit("kept"))
     return joined.groupBy(reason.alias("reason")).agg(F.count("*").alias("n_lines"))
 
@@ -136,7 +137,7 @@ def zip_join_misses(spark: SparkSession, folder: str) -> DataFrame:
     clean = C.clean_lines(landed_lines(spark, folder), keep=())
     checked = directory(spark, folder)
     dim = checked.entries.select("zip")
-    missed = E.lookup_join(clean, dim, "zip", "left_anti", checked.broadcastable)
+    missed = lookup_join(clean, dim, "zip", "left_anti", checked.broadcastable)
     return missed.groupBy("zip").agg(F.count("*").alias("n_lines"))
 
 
@@ -153,7 +154,7 @@ def cleaning_yield_by_file(spark: SparkSession, folder: str) -> DataFrame:
     hits = checked.entries.select("zip", F.lit(True).alias("_hit"))
     tagged = C.split_lines(lines).select("file_name", "loaded_at", C.passes_cleaning_split("value").alias("_clean"),
                                          C.raw_field_columns()[4])
-    joined = E.lookup_join(tagged, hits, "zip", "left", checked.broadcastable)
+    joined = lookup_join(tagged, hits, "zip", "left", checked.broadcastable)
     return joined.groupBy("file_name", "loaded_at").agg(
         F.count("*").alias("n_lines"),
         F.count_if("_clean").alias("n_clean"),

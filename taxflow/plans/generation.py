@@ -13,6 +13,7 @@ from taxflow.functions import path_year, split_all_fields, field
 from taxflow.operators import generate as G
 from taxflow.operators.clean import clean_lines
 from taxflow.operators.landing import latest_delivery_lines
+from taxflow.operators.lookups import with_group_sizes
 from taxflow.operators.positions import with_group_position
 from taxflow.plans.enrichment import landed_lines
 from taxflow.session import require_disjoint
@@ -56,8 +57,7 @@ def inject_blanks(spark: SparkSession, folder: str, percent: int = 20, seed: int
     copies = G.expand_copies(clean, ["file_name", "loaded_at", "line_no"], ["value", *RAW_FIELDS])
     delivery = ["file_name", "loaded_at"]
     numbered = with_group_position(copies, delivery, ["line_no", "_copy"], pos="_pos", label="inject-blanks")
-    sizes = numbered.groupBy(*delivery).agg(F.count("*").alias("_m"))
-    numbered = numbered.join(sizes, delivery).withColumn("_i", F.col("_pos") - 1)
+    numbered = with_group_sizes(numbered, delivery, "_m").withColumn("_i", F.col("_pos") - 1)
     blanked = G.blank_one_field(numbered.withColumnRenamed("value", "_original"), delivery, "_i", "_m",
                                 [*delivery, "_i"], percent, seed, purpose="inject")
     suffix = F.regexp_extract("_original", r",*\z", 0)

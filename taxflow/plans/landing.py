@@ -10,6 +10,7 @@ from taxflow.functions import path_year
 from taxflow.operators import clean as C
 from taxflow.operators import enrich as E
 from taxflow.operators import landing as L
+from taxflow.operators.lookups import measured_join
 from taxflow.operators.positions import with_group_position
 from taxflow.plans.enrichment import CLEAN_LINES_BASE_SQL, ORIGIN, ZIP_DIM_SQL, directory, landed_lines
 from taxflow.session import require_disjoint
@@ -156,7 +157,7 @@ def year_shards(lines: DataFrame) -> DataFrame:
                                  pos="_pos", label="year-shards")
     sizes = rows.groupBy("year").agg(F.count("*").alias("_n"))
     shards = F.when(F.col("_n") >= 10_000, F.lit(100)).otherwise(F.lit(10))
-    return (ranked.join(sizes, "year")
+    return (measured_join(ranked, sizes, "year")
             .select("year", ((F.col("_pos") - 1) % shards).cast("int").alias("shard"), "value"))
 
 
@@ -184,7 +185,7 @@ def merge_deliveries(spark: SparkSession, table_path: str, deliveries: DataFrame
     incoming = L.latest_delivery_lines(deliveries)
     try:
         current = spark.read.parquet(table_path).groupBy("file_name").agg(F.max("loaded_at").alias("_held"))
-        incoming = (incoming.join(current, "file_name", "left")
+        incoming = (measured_join(incoming, current, "file_name", "left")
                     .where(F.col("_held").isNull() | (F.col("loaded_at") >= F.col("_held"))).drop("_held"))
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
