@@ -19,13 +19,28 @@ SALT_BUCKETS = 32
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how: str,
                 broadcastable: bool, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Join facts to a lookup with unique keys: broadcast when allowed, else salted."""
+    """Join facts to a lookup with unique keys: broadcast when allowed, else salted.
+
+    Keys compare null-safely, so a null key finds the lookup row of the null key (per-group
+    sizes keep their null groups); the result has the facts' columns and the lookup's others.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if broadcastable:
-        return facts.join(F.broadcast(lookup), keys, how)
-    salted = lookup.select("*", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))
-    fact_salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)).cast("int")
-    return facts.withColumn("_salt", fact_salt).join(salted, [*keys, "_salt"], how).drop("_salt")
+    right = lookup.select(*[F.col(k).alias(f"_lk_{k}") for k in keys],
+                          *[c for c in lookup.columns if c not in keys])
+    left = facts
+    if not broadcastable:
+        right = right.select("*", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_lk__salt"))
+        fact_salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)).cast("int")
+        left = facts.withColumn("_salt", fact_salt)
+        keys_on = [*keys, "_salt"]
+    else:
+        right = F.broadcast(right)
+        keys_on = keys
+    cond = F.lit(True)
+    for k in keys_on:
+        cond = cond & left[k].eqNullSafe(right[f"_lk_{k}"])
+    joined = left.join(right, cond, how)
+    return joined.drop(*[f"_lk_{k}" for k in keys_on], *(["_salt"] if not broadcastable else []))
 
 
 def measured_join(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
