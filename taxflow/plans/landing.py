@@ -10,7 +10,7 @@ from taxflow.functions import path_year
 from taxflow.operators import clean as C
 from taxflow.operators import enrich as E
 from taxflow.operators import landing as L
-from taxflow.operators.lookups import measured_join
+from taxflow.operators.lookups import measured_join, with_group_sizes
 from taxflow.operators.positions import with_group_position
 from taxflow.plans.enrichment import CLEAN_LINES_BASE_SQL, ORIGIN, ZIP_DIM_SQL, directory, landed_lines
 from taxflow.session import require_disjoint
@@ -155,9 +155,8 @@ def year_shards(lines: DataFrame) -> DataFrame:
     rows = lines.select(path_year("file_name").alias("year"), "file_name", "loaded_at", "line_no", "value")
     ranked = with_group_position(rows, ["year"], ["file_name", "loaded_at", "line_no", "value"],
                                  pos="_pos", label="year-shards")
-    sizes = rows.groupBy("year").agg(F.count("*").alias("_n"))
     shards = F.when(F.col("_n") >= 10_000, F.lit(100)).otherwise(F.lit(10))
-    return (measured_join(ranked, sizes, "year")
+    return (with_group_sizes(ranked, ["year"], "_n")
             .select("year", ((F.col("_pos") - 1) % shards).cast("int").alias("shard"), "value"))
 
 
