@@ -107,3 +107,28 @@ def test_restart_resumes_without_loss_or_double_count(spark):
     got = spark.read.parquet(out).select("state", "city", "tax", "year", "zip", "households")
     expected = EN.clean_and_enrich(spark, folder)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_running_stream_picks_up_new_deliveries(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    lines = read_table(spark, folder, "tax_lines")
+    years = sorted(r.y for r in lines.select(F.regexp_extract("file_name", r"year=(\d+)", 1).alias("y"))
+                   .distinct().collect())
+    first_year = lines.where(F.col("file_name").contains(f"year={years[0]}/"))
+    rest = lines.where(~F.col("file_name").contains(f"year={years[0]}/"))
+    work = scratch_path(spark, "running-stream")
+    zips = read_table(spark, folder, "zip_lines")
+    land(first_year, f"{work}/landing/a", 2)
+    query = J.state_totals_stream(spark, f"{work}/landing/*/*.parquet", lines.schema, zips, f"{work}/changes",
+                                  f"{work}/ck", files_per_batch=1, available_now=False)
+    try:
+        query.processAllAvailable()
+        partial = {r.state: r.n_rows for r in J.state_totals(spark, f"{work}/changes").collect()}
+        land(rest, f"{work}/landing/b", 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    final = {r.state: (r.sum_tax, r.n_rows) for r in J.state_totals(spark, f"{work}/changes").collect()}
+    expected = {r.state: r.sum_tax for r in EN.states_paid_most_tax(spark, folder).collect()}
+    assert {s: v[0] for s, v in final.items()} == expected
+    assert sum(partial.values()) < sum(v[1] for v in final.values())
