@@ -3,6 +3,7 @@
 from taxflow.functions.hashing import bucket_of, draw, draw_below, draw_between, java_string_hash, uuid4_from
 from taxflow.functions.numbers import format_zip, is_int32_text, parse_digits, parse_int, path_year
 from taxflow.functions.text import (
+    case_insensitive,
     csv_field,
     csv_fields,
     field,
@@ -18,6 +19,6 @@ from taxflow.functions.text import (
 __all__ = [
     "bucket_of", "draw", "draw_below", "draw_between", "java_string_hash", "uuid4_from",
     "format_zip", "is_int32_text", "parse_digits", "parse_int", "path_year",
-    "csv_field", "csv_fields", "field", "ignore_case", "is_blank", "join_fields",
+    "case_insensitive", "csv_field", "csv_fields", "field", "ignore_case", "is_blank", "join_fields",
     "split_all_fields", "split_fields", "strip_controls", "unquote",
 ]

@@ -81,3 +81,9 @@ def csv_field(fields: str | Column, i: int) -> Column:
 def ignore_case(c: str | Column) -> Column:
     """A case-free label: Unicode lower-casing, spaces kept."""
     return F.lower(_col(c))
+
+
+def case_insensitive(c: str | Column) -> Column:
+    """The same text under a case-insensitive collation: comparisons, grouping and joins on it
+    ignore letter case while the text keeps its spelling."""
+    return F.collate(_col(c), "UTF8_LCASE")

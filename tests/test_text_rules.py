@@ -99,3 +99,28 @@ def test_split_fields_drops_only_trailing_commas(spark):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     got = [r.f for r in df.select(split_fields("value").alias("f")).collect()]
     assert got == [py_split(v) for v in lines]
+
+
+def test_case_insensitive_grouping_keeps_spaces(spark):
+    from taxflow.functions import case_insensitive, ignore_case
+
+    df = spark.createDataFrame([("Texas",), ("TEXAS",), ("texas",), ("Texas ",), ("Ohio",)], "state string")
+    groups = df.groupBy(case_insensitive("state").alias("s")).count().collect()
+    assert sorted(r["count"] for r in groups) == [1, 1, 3]
+    labels = {r.k for r in df.select(ignore_case("state").alias("k")).collect()}
+    assert labels == {"texas", "texas ", "ohio"}
+
+
+def test_format_zip_and_signed_string_hash(spark):
+    from taxflow.functions import format_zip, java_string_hash
+
+    df = spark.createDataFrame([(501, "Pennsylvania"), (123456, "a"), (None, "")], "z int, s string")
+    rows = df.select(format_zip("z").alias("f"), java_string_hash("s").alias("h"), "s").collect()
+    assert [r.f for r in rows] == ["00501", "123456", None]
+
+    def jvm(s):
+        h = 0
+        for ch in s:
+            h = (31 * h + ord(ch)) & 0xFFFFFFFF
+        return h - (1 << 32) if h >= (1 << 31) else h
+    assert [r.h for r in rows] == [jvm(r.s) for r in rows]
