@@ -45,6 +45,22 @@ def _ranked(df: DataFrame, order: list[str | Column], pos: str, label: str) -> D
             .drop("_rid", "_idx", "_off"))
 
 
+def with_position_in_small_groups(df: DataFrame, group: str, order: list[str | Column], pos: str = "pos",
+                                  label: str = "small-group-positions") -> DataFrame:
+    """Add `pos` within groups of one non-null column with few values (such as sort buckets).
+
+    Rows are ordered by the group first, so a group starts after all rows of smaller groups;
+    those row counts (one row per group) are broadcast back. Hot groups are still range-split.
+    """
+    ranked = _ranked(df, [F.asc(group), *order], "_g", label)
+    sizes = ranked.groupBy(group).agg(F.count("*").alias("_n"))
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (ranked.join(F.broadcast(starts), group)
+            .withColumn(pos, (F.col("_g") - F.col("_before")).cast("bigint"))
+            .drop("_g", "_before", "_part"))
+
+
 def with_global_position(df: DataFrame, order: list[str | Column], pos: str = "pos",
                          label: str = "positions") -> DataFrame:
     """Add `pos`, the 1-based place of each row in the total order `order` (ties in any order)."""

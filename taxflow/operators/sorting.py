@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxflow.functions import bucket_of
-from taxflow.operators.positions import with_global_position, with_group_position
+from taxflow.operators.positions import with_global_position, with_group_position, with_position_in_small_groups
 from taxflow.sources.lines import SORTED_FIELDS
 
 _INDEX_MASK = (1 << 33) - 1
@@ -63,9 +63,11 @@ def secondary_sort_asc(df: DataFrame, key: str = "state", by: str = "tax", bucke
 
 def bucket_positions(df: DataFrame, key: str = "state", by: str = "tax", descending: bool = True) -> DataFrame:
     """Add `pos`, each row's place in its bucket (key in UTF-16 order, then `by`), exactly and
-    without giving a bucket to one task: a hot key's bucket is range-split over many tasks."""
+    without giving a bucket to one task: a hot key's bucket is range-split over many tasks, and
+    bucket starts come from one row count per bucket."""
     measure = F.desc(by) if descending else F.asc(by)
-    return with_group_position(df, ["bucket"], [utf16_order(key), measure], pos="pos", label="bucket-positions")
+    return with_position_in_small_groups(df, "bucket", [utf16_order(key), measure], pos="pos",
+                                         label="bucket-positions")
 
 
 def split_bucket_layout(df: DataFrame, key: str = "state", by: str = "tax", descending: bool = True) -> DataFrame:

@@ -62,3 +62,19 @@ def test_release_scratch_removes_only_its_own_tables(spark, rows, tmp_dir):
     assert release_scratch(spark) >= 2
     assert not os.path.exists(mine.removeprefix("file:"))
     assert os.path.exists(keep)
+
+
+def test_position_in_small_groups(spark, rows):
+    from taxflow.operators.positions import with_position_in_small_groups
+
+    bucketed = rows.withColumn("bucket", (F.col("id") % 4).cast("int"))
+    got = {r.id: r.pos for r in with_position_in_small_groups(
+        bucketed, "bucket", [F.desc_nulls_last("tax"), F.asc("id")]).collect()}
+    groups = {}
+    for r in bucketed.collect():
+        groups.setdefault(r.bucket, []).append(r)
+    expected = {}
+    for rs in groups.values():
+        rs.sort(key=lambda r: (r.tax is None, -(r.tax or 0), r.id))
+        expected.update({r.id: i + 1 for i, r in enumerate(rs)})
+    assert got == expected
