@@ -50,3 +50,14 @@ def format_zip(c: str | Column) -> Column:
 def path_year(file_name: str | Column) -> Column:
     """The year written after `year=` in a landing path, as an int."""
     return F.regexp_extract(_col(file_name), r"year=([0-9]+)", 1).try_cast("int")
+
+
+def in_path_year(file_name: str | Column, year: int) -> Column:
+    """True when the landing path's year is `year`.
+
+    The text test (`year=<year>`, or `year=0` for a year written with leading zeros) is implied
+    by the exact test and is pushed to the Parquet scan, so row groups without such paths are
+    skipped.
+    """
+    c = _col(file_name)
+    return (c.contains(f"year={year}") | c.contains("year=0")) & (path_year(c) == year)

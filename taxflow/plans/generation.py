@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxflow.functions import path_year, split_all_fields, field
+from taxflow.functions import field, in_path_year, split_all_fields
 from taxflow.operators import generate as G
 from taxflow.operators.clean import clean_lines
 from taxflow.operators.landing import latest_delivery_lines
@@ -33,7 +33,7 @@ def pools(spark: SparkSession, folder: str) -> tuple[G.Pool, G.Pool]:
 def landed_year_size(spark: SparkSession, folder: str, year: int = SEED_YEAR) -> int:
     """Number of landed lines whose path year is `year`: the default size of a generated year."""
     lines = landed_lines(spark, folder)
-    return lines.where(path_year("file_name") == year).count()
+    return lines.where(in_path_year("file_name", year)).count()
 
 
 def generate_base_year(spark: SparkSession, folder: str, n: int | None = None, year: int = SEED_YEAR,
@@ -76,7 +76,7 @@ def drop_exact_sample(spark: SparkSession, folder: str, percent: int = 20, seed:
 def seed_lines(spark: SparkSession, folder: str, year: int = SEED_YEAR) -> DataFrame:
     """Landed files of one path year as a seed: each file's latest delivery, each line once,
     split keeping trailing empty fields; only lines of exactly six fields."""
-    lines = landed_lines(spark, folder).where(path_year("file_name") == year)
+    lines = landed_lines(spark, folder).where(in_path_year("file_name", year))
     latest = latest_delivery_lines(lines)
     fields = split_all_fields("value")
     return latest.where(F.size(fields) == len(RAW_FIELDS)).select(

@@ -124,3 +124,16 @@ def test_format_zip_and_signed_string_hash(spark):
             h = (31 * h + ord(ch)) & 0xFFFFFFFF
         return h - (1 << 32) if h >= (1 << 31) else h
     assert [r.h for r in rows] == [jvm(r.s) for r in rows]
+
+
+def test_in_path_year_matches_path_year(spark):
+    from taxflow.functions import in_path_year, path_year
+
+    # Made-up landing paths, some odd: leading zeros, no year, a second year-like part.
+    paths = ["landing/year=2001/b-shard-000.csv", "landing/year=02001/x.csv", "landing/x.csv",
+             "landing/year=2002/year=2001.csv", "landing/year=20011/x.csv", "year=2001"]
+    df = spark.createDataFrame([(p,) for p in paths], "file_name string")
+    rows = df.select("file_name", in_path_year("file_name", 2001).alias("a"),
+                     (path_year("file_name") == 2001).alias("b")).collect()
+    for r in rows:
+        assert bool(r.a) == bool(r.b), r.file_name
