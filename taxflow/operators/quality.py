@@ -56,13 +56,15 @@ def adjacent_pairs(df: DataFrame, part: str = "file_name", order: str = "line_no
     blk = F.col(block_col) if block_col else F.floor(F.col(order) / block)
     b = df.select(part, order, value, blk.alias("_blk"))
     in_block = Window.partitionBy(part, "_blk").orderBy(order)
-    inner = (b.select(part, order, F.lag(value).over(in_block).alias("prev_value"), value,
-                      F.row_number().over(in_block).alias("_rn"))
-              .where("_rn > 1").drop("_rn"))
-    ends = b.groupBy(part, "_blk").agg(
-        F.min(order).alias("_first"),
-        F.min_by(value, order).alias("_first_value"),
-        F.max_by(value, order).alias("_last_value"))
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One window pass gives each row its predecessor and each block its first and last value.
+    t = b.select(part, order, value, "_blk",
+                 F.lag(value).over(in_block).alias("prev_value"),
+                 F.row_number().over(in_block).alias("_rn"),
+                 F.last(value).over(whole_block).alias("_last_value"))
+    inner = t.where("_rn > 1").select(part, order, "prev_value", value)
+    ends = t.where("_rn = 1").select(part, "_blk", F.col(order).alias("_first"),
+                                     F.col(value).alias("_first_value"), "_last_value")
     across = Window.partitionBy(part).orderBy("_blk")
     edges = (ends.select(part, F.col("_first").alias(order),
                          F.lag("_last_value").over(across).alias("prev_value"),

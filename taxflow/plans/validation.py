@@ -92,10 +92,27 @@ WHERE {_RANGE_VIOLATIONS}"""
 
 
 def validate_merged_file(spark: SparkSession, folder: str) -> DataFrame:
-    """The three checks as three rows: 'size', 'sorted' and 'range'."""
-    return (check_merged_size(spark, folder)
-            .unionByName(check_merged_sorted(spark, folder))
-            .unionByName(check_households_range(spark, folder)))
+    """The three checks as three rows: 'size', 'sorted' and 'range'.
+
+    Size and range come from one aggregation over one scan (both rows read the same shuffle);
+    the order check runs its block windows beside it.
+    """
+    lines = with_csv_fields(_merged_lines(spark, folder))
+    text = households_text()
+    totals = lines.select(
+        (F.octet_length("value") + 1).cast("bigint").alias("bytes"),
+        parse_int(F.when(text != "", text)).alias("households"),
+    ).agg(F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+          F.count("*").alias("n"),
+          F.count_if(Q.range_violation("households", 0, 25_000)).alias("bad"))
+    size = F.struct(F.lit("size").alias("check_name"),
+                    (F.bround(F.col("bytes") / F.lit(Q.GIB), 0) >= 10).alias("passed"),
+                    F.col("bytes").alias("observed"))
+    in_range = F.struct(F.lit("range").alias("check_name"),
+                        F.when(F.col("n") > 0, F.col("bad") == 0).alias("passed"),
+                        F.col("bad").cast("bigint").alias("observed"))
+    both = totals.select(F.inline(F.array(size, in_range)))
+    return both.unionByName(check_merged_sorted(spark, folder))
 
 
 VALIDATE_MERGED_FILE_SQL = "\nUNION ALL\n".join(
