@@ -94,14 +94,18 @@ def city_top_zips(df: DataFrame, state: str = "Texas", city: str = "Houston",
     """Top `n` listed ZIPs by tax over all their rows, then only rows of the state and city.
 
     The ranking ignores the state and city filters; a ranked ZIP without rows in the city
-    gives nothing. Both totals in long form.
+    gives nothing. Both totals in long form. One aggregation over the listed ZIPs' rows gives
+    each ZIP its overall tax (for the ranking) and its tax and households in the city.
     """
-    listed = df.where(F.col("zip").isin(list(zips)))
-    ranked = sum_by(listed, "zip", ["tax"])
-    top = ranked.orderBy(F.desc_nulls_last("sum_tax"), F.asc_nulls_last("zip")).limit(n).select("zip")
-    kept = filter_member(df, state=state, city=city).join(F.broadcast(top), "zip", "left_semi")
-    sums = sum_by(kept, "zip")
-    sums = sums.withColumn("pos", rank_column([F.desc_nulls_last("sum_tax"), F.asc_nulls_last("zip")]))
+    in_city = (F.col("state") == F.lit(state)) & (F.col("city") == F.lit(city))
+    per_zip = df.where(F.col("zip").isin(list(zips))).groupBy("zip").agg(
+        F.sum("tax").cast("bigint").alias("_rank_tax"),
+        F.sum(F.when(in_city, F.col("tax"))).cast("bigint").alias("sum_tax"),
+        F.sum(F.when(in_city, F.col("households"))).cast("bigint").alias("sum_households"),
+        F.count_if(F.coalesce(in_city, F.lit(False))).alias("_city_rows"))
+    top = per_zip.orderBy(F.desc_nulls_last("_rank_tax"), F.asc_nulls_last("zip")).limit(n)
+    kept = top.where(F.col("_city_rows") > 0)
+    sums = kept.withColumn("pos", rank_column([F.desc_nulls_last("sum_tax"), F.asc_nulls_last("zip")]))
     return _long_form(sums, "zip")
 
 
