@@ -17,7 +17,7 @@ from pyspark.sql import Window
 
 from taxflow.functions import draw, draw_below, draw_between, join_fields, uuid4_from
 from taxflow.operators.lookups import with_group_sizes
-from taxflow.operators.positions import _materialize, with_group_position
+from taxflow.operators.positions import _materialize, with_position_in_small_groups
 from taxflow.session import BROADCAST_ROW_LIMIT
 from taxflow.sources.lines import RAW_FIELDS
 
@@ -128,9 +128,14 @@ def carry_forward(rows: DataFrame, key_cols: list[str], year: int | Column, seed
 
 def exact_drop_ranks(rows: DataFrame, group_cols: list[str], key_cols: list[str], seed: int,
                      purpose: str) -> DataFrame:
-    """Add `_drop_rank`, a uniform random permutation (1..m) of the rows of each group."""
+    """Add `_drop_rank`, a uniform random permutation (1..m) of the rows of each group.
+
+    Groups are shards or deliveries (one row each in the broadcast of group starts); a large
+    shard is range-split by the sort like any other.
+    """
     ranked = rows.withColumn("_u", draw(seed, purpose, *_cols(key_cols)))
-    out = with_group_position(ranked, group_cols, ["_u", *key_cols], pos="_drop_rank", label="drop-ranks")
+    out = with_position_in_small_groups(ranked, group_cols, ["_u", *key_cols], pos="_drop_rank",
+                                        label="drop-ranks")
     return out.drop("_u")
 
 

@@ -45,18 +45,21 @@ def _ranked(df: DataFrame, order: list[str | Column], pos: str, label: str) -> D
             .drop("_rid", "_idx", "_off"))
 
 
-def with_position_in_small_groups(df: DataFrame, group: str, order: list[str | Column], pos: str = "pos",
-                                  label: str = "small-group-positions") -> DataFrame:
-    """Add `pos` within groups of one non-null column with few values (such as sort buckets).
-
-    Rows are ordered by the group first, so a group starts after all rows of smaller groups;
-    those row counts (one row per group) are broadcast back. Hot groups are still range-split.
+def with_position_in_small_groups(df: DataFrame, groups: str | list[str], order: list[str | Column],
+                                  pos: str = "pos", label: str = "small-group-positions") -> DataFrame:
+    """Add `pos` within groups of non-null columns with few distinct values (sort buckets, years
+    and shards, deliveries).
+
+    Rows are ordered by the groups first, so a group starts after all rows of the groups before
+    it; those row counts (one row per group) are broadcast back. Hot groups are still
+    range-split by the sort.
     """
-    ranked = _ranked(df, [F.asc(group), *order], "_g", label)
-    sizes = ranked.groupBy(group).agg(F.count("*").alias("_n"))
-    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return (ranked.join(F.broadcast(starts), group)
+    groups = [groups] if isinstance(groups, str) else list(groups)
+    ranked = _ranked(df, [*[F.asc(g) for g in groups], *order], "_g", label)
+    sizes = ranked.groupBy(*groups).agg(F.count("*").alias("_n"))
+    before = Window.orderBy(*[F.asc(g) for g in groups]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return (ranked.join(F.broadcast(starts), groups)
             .withColumn(pos, (F.col("_g") - F.col("_before")).cast("bigint"))
             .drop("_g", "_before", "_part"))
 

@@ -14,7 +14,7 @@ from taxflow.operators import generate as G
 from taxflow.operators.clean import clean_lines
 from taxflow.operators.landing import latest_delivery_lines
 from taxflow.operators.lookups import with_group_sizes
-from taxflow.operators.positions import with_group_position
+from taxflow.operators.positions import with_position_in_small_groups
 from taxflow.plans.enrichment import landed_lines
 from taxflow.session import require_disjoint
 from taxflow.sources import RAW_FIELDS, read_table, value_pool, write_year_shards
@@ -56,7 +56,8 @@ def inject_blanks(spark: SparkSession, folder: str, percent: int = 20, seed: int
     clean = clean_lines(lines, keep=("file_name", "loaded_at", "line_no", "value"))
     copies = G.expand_copies(clean, ["file_name", "loaded_at", "line_no"], ["value", *RAW_FIELDS])
     delivery = ["file_name", "loaded_at"]
-    numbered = with_group_position(copies, delivery, ["line_no", "_copy"], pos="_pos", label="inject-blanks")
+    numbered = with_position_in_small_groups(copies, delivery, ["line_no", "_copy"], pos="_pos",
+                                             label="inject-blanks")
     numbered = with_group_sizes(numbered, delivery, "_m").withColumn("_i", F.col("_pos") - 1)
     blanked = G.blank_one_field(numbered.withColumnRenamed("value", "_original"), delivery, "_i", "_m",
                                 [*delivery, "_i"], percent, seed, purpose="inject")
