@@ -30,9 +30,15 @@ def enrichment_stream(spark: SparkSession, landing_path: str, schema: StructType
     return D.append_to_table(D.enrich_stream(stream, checked), out_path, checkpoint, available_now)
 
 
+ENRICHED_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("line_no", LongType()),
+     StructField("loaded_at", TimestampNTZType())]
+    + [StructField(c, StringType()) for c in ("state", "city", "tax", "year", "zip", "households")])
+
+
 def enriched_table(spark: SparkSession, out_path: str) -> DataFrame:
-    """The rows an enrichment stream has committed."""
-    return spark.read.parquet(out_path).select(*D.ENRICHED_STREAM_COLUMNS)
+    """The rows an enrichment stream has committed (none yet is an empty table)."""
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(out_path).select(*D.ENRICHED_STREAM_COLUMNS)
 
 
 STATE_TOTALS_SCHEMA = StructType([

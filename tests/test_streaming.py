@@ -132,3 +132,15 @@ def test_running_stream_picks_up_new_deliveries(spark):
     expected = {r.state: r.sum_tax for r in EN.states_paid_most_tax(spark, folder).collect()}
     assert {s: v[0] for s, v in final.items()} == expected
     assert sum(partial.values()) < sum(v[1] for v in final.values())
+
+
+def test_empty_landing_gives_empty_tables(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    lines = read_table(spark, folder, "tax_lines")
+    work = scratch_path(spark, "empty-stream")
+    lines.limit(0).write.parquet(f"{work}/landing")
+    zips = read_table(spark, folder, "zip_lines")
+    D.run(J.enrichment_stream(spark, f"{work}/landing", lines.schema, zips, f"{work}/out", f"{work}/ck1"))
+    assert J.enriched_table(spark, f"{work}/out").count() == 0
+    D.run(J.state_totals_stream(spark, f"{work}/landing", lines.schema, zips, f"{work}/changes", f"{work}/ck2"))
+    assert J.state_totals(spark, f"{work}/changes").count() == 0
