@@ -211,3 +211,16 @@ def test_salted_join_equals_broadcast_join(spark):
         assert a == b
     plan = E.join_zip_dim(clean_lines(lines, keep=("line_no",)), large)._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
+
+
+def test_reports_and_checks_on_no_rows(spark):
+    empty = spark.createDataFrame([], "file_name string, line_no long, value string")
+    rows = parse_enriched(empty)
+    assert R.state_tax_ranking(rows).count() == 0
+    assert R.city_top_zips(rows).count() == 0
+    totals = M.sums_with_max_total(rows, "state").collect()
+    assert [(r.state, r.sum_households, r.is_total) for r in totals] == [(None, None, True)]
+    assert Q.check_range(rows).first().passed is None
+    assert Q.check_sorted_rows(rows.select("file_name", "line_no", "state")).first().passed is True
+    d = E.checked_directory(lines_df(spark, []))
+    assert d.n_rows == 0 and E.clean_and_enrich(lines_df(spark, ["a,n,5,2001,00501,7"]), d).count() == 0

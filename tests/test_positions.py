@@ -78,3 +78,12 @@ def test_position_in_small_groups(spark, rows):
         rs.sort(key=lambda r: (r.tax is None, -(r.tax or 0), r.id))
         expected.update({r.id: i + 1 for i, r in enumerate(rs)})
     assert got == expected
+
+
+def test_positions_of_empty_input(spark, rows):
+    from taxflow.operators.positions import with_position_in_small_groups
+
+    empty = rows.limit(0)
+    assert with_global_position(empty, ["id"]).count() == 0
+    assert with_group_position(empty, ["state"], ["id"]).count() == 0
+    assert with_position_in_small_groups(empty.withColumn("b", F.lit(1)), "b", ["id"]).count() == 0
