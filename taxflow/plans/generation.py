@@ -138,3 +138,13 @@ def extend_panel_from_seed(spark: SparkSession, folder: str, num_years: int = 3,
     derived = G.derive_years(base, ["shard"], "line_no", years, names, zips, percent, seed)
     return G.with_line(derived).select(F.col("_year").alias("year"), "shard", "id", "name", "tax", "zip",
                                        "households", "value")
+
+
+def extend_panel_from_seed_job(spark: SparkSession, folder: str, out_path: str, num_years: int = 3,
+                               base_year: int = 2002, seed: int = DEFAULT_SEED, replace: bool = False) -> None:
+    """Write the years derived from the landed 2001 files in one folder per year and seed file
+    (the file's base name), one text file each."""
+    require_disjoint(out_path, folder)
+    rows = extend_panel_from_seed(spark, folder, num_years, base_year, seed=seed)
+    shard = F.regexp_extract("shard", r"([^/]+?)(\.[^./]*)?$", 1)
+    write_year_shards(rows.select("year", shard.alias("shard"), "value"), out_path, replace)

@@ -205,3 +205,21 @@ def test_scan_value_pool_keeps_file_order_blanks_and_repeats(spark, tmp_dir):
     write_lines(f"{tmp_dir}/pool/zips.txt", ["77036 ", "", "00501\r", "77036"])
     got = [(r.idx, r.value) for r in scan_value_pool(spark, f"{tmp_dir}/pool").orderBy("idx").collect()]
     assert got == [(0, "77036"), (1, ""), (2, "00501"), (3, "77036")]
+
+
+def test_extend_panel_from_seed_job_writes_year_and_file_folders(spark, tmp_dir):
+    from taxflow.plans import generation as GE
+
+    folder = os.path.join(data_root(), "sf0.001")
+    out = f"{tmp_dir}/extended"
+    GE.extend_panel_from_seed_job(spark, folder, out, num_years=2)
+    years = sorted(os.path.basename(p) for p in glob.glob(f"{out}/year=*"))
+    assert years == ["year=2002", "year=2003"]
+    seed = GE.seed_lines(spark, folder)
+    per_file = {os.path.basename(r.file_name).rsplit(".", 1)[0]: r["count"]
+                for r in seed.groupBy("file_name").count().collect()}
+    for y in years:
+        for shard_dir in glob.glob(f"{out}/{y}/shard=*"):
+            name = os.path.basename(shard_dir).split("=", 1)[1]
+            assert len(glob.glob(f"{shard_dir}/part-*")) == 1
+            assert len(read_parts(shard_dir)) == per_file[name]
