@@ -10,7 +10,8 @@ from taxflow.operators import sorting as S
 from taxflow.operators.clean import FIELDS, drop_empty_lines, split_lines
 from taxflow.plans.enrichment import ENRICHED_ROWS_SQL, enriched_rows
 from taxflow.plans.reports import JAVA_BUCKET_SQL
-from taxflow.session import require_disjoint
+from taxflow.operators.lookups import lookup_join
+from taxflow.session import BROADCAST_ROW_LIMIT, require_disjoint
 from taxflow.sources import ENRICHED_FIELDS, scan_lines, write_global_order, write_sorted
 from taxflow.sources.lines import packed_splits
 from taxflow.sources.lines import SORTED_FIELDS
@@ -83,16 +84,19 @@ def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state
         # (a small table) are hashed once each and kept for the sort pass.
         keys = (typed.groupBy(key).agg(F.count_if(F.col("tax_int").isNull()).alias("n_bad"))
                      .withColumn("bucket", bucket_of(key, buckets)).cache())
-        n_rejects = keys.agg(F.coalesce(F.sum("n_bad"), F.lit(0))).first()[0]
-        if rejects_path:
-            typed.where(F.col("tax_int").isNull()).select("value").write.mode("errorifexists").text(rejects_path)
-        good = (typed.where(F.col("tax_int").isNotNull())
-                     .select(*[F.col(c) for c in ENRICHED_FIELDS if c != "tax"], F.col("tax_int").alias("tax")))
-        keyed = good.join(keys.select(key, "bucket"), key)
-        layout = (S.split_bucket_layout(keyed, key, "tax", descending) if split_hot_buckets
-                  else S.secondary_sort(keyed, key, "tax", buckets, descending))
-        write_sorted(layout, out_path)
-        keys.unpersist()
+        try:
+            n_rejects = keys.agg(F.coalesce(F.sum("n_bad"), F.lit(0))).first()[0]
+            if rejects_path:
+                typed.where(F.col("tax_int").isNull()).select("value").write.mode("errorifexists").text(rejects_path)
+            good = (typed.where(F.col("tax_int").isNotNull())
+                         .select(*[F.col(c) for c in ENRICHED_FIELDS if c != "tax"], F.col("tax_int").alias("tax")))
+            keyed = lookup_join(good, keys.select(key, "bucket"), key, "inner",
+                                keys.count() <= BROADCAST_ROW_LIMIT)
+            layout = (S.split_bucket_layout(keyed, key, "tax", descending) if split_hot_buckets
+                      else S.secondary_sort(keyed, key, "tax", buckets, descending))
+            write_sorted(layout, out_path)
+        finally:
+            keys.unpersist()
     return int(n_rejects)
 
 
