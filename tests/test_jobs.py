@@ -223,3 +223,21 @@ def test_extend_panel_from_seed_job_writes_year_and_file_folders(spark, tmp_dir)
             name = os.path.basename(shard_dir).split("=", 1)[1]
             assert len(glob.glob(f"{shard_dir}/part-*")) == 1
             assert len(read_parts(shard_dir)) == per_file[name]
+
+
+def test_enriched_lines_are_written_verbatim(spark, tmp_dir):
+    from taxflow.sources import write_enriched
+
+    # Made-up rows: a null city, a quoted city text and a carriage return stay as they are.
+    df = spark.createDataFrame([("Texas", None, "5", "2001", "77002", "7"),
+                                ("Ohio", '"Lin, East"', "6", "2002", "43001", "8\r")],
+                               "state string, city string, tax string, year string, zip string, households string")
+    out = f"{tmp_dir}/enriched"
+    write_enriched(df, out)
+    with pytest.raises(Exception):
+        write_enriched(df, out)
+    lines = []
+    for p in sorted(glob.glob(f"{out}/part-*")):
+        with open(p, encoding="utf-8", newline="") as fh:
+            lines.extend(fh.read().split("\n")[:-1])
+    assert sorted(lines) == sorted(["Texas,,5,2001,77002,7", 'Ohio,"Lin, East",6,2002,43001,8\r'])
