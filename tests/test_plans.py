@@ -49,3 +49,18 @@ def test_no_python_in_plans(spark, folder, query):
     plan = plan_text(query(spark, folder))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan
+
+
+def test_payer_retention_needs_no_join(spark, folder):
+    plan = plan_text(LA.payer_retention_by_year(spark, folder))
+    assert "Join" not in plan
+
+
+def test_validation_reads_merged_lines_twice(spark, folder):
+    df = VA.validate_merged_file(spark, folder)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") <= 2
