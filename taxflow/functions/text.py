@@ -13,8 +13,9 @@ _NON_BLANK = r"[^\x00-\x20]"
 # Leading or trailing runs of characters U+0020 or below.
 _EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # One CSV field after its leading comma: a double-quoted text (doubled quotes inside) or anything
-# up to the next comma. The record gets a leading comma so that no match is empty.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# up to the next comma. The record gets a leading comma so that no match is empty. Possessive
+# repetition keeps the matcher's stack flat however long a quoted field is.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def _col(c: str | Column) -> Column:

@@ -54,8 +54,8 @@ def filter_field_count(lines: DataFrame, n: int = N_FIELDS, value: str = "value"
 
 
 def drop_blank_fields(lines: DataFrame, n: int = N_FIELDS, value: str = "value") -> DataFrame:
-    """Drop lines with any blank field among the first `n`."""
-    return split_lines(lines, value).where(no_blank_field(n)).drop(FIELDS)
+    """Drop lines with any blank field among the first `n`; a line may have fewer."""
+    return split_lines(lines, value).where(~F.exists(F.slice(_f(), 1, n), is_blank)).drop(FIELDS)
 
 
 def raw_field_columns() -> list[Column]:

@@ -74,11 +74,12 @@ def checked_directory(zip_lines: DataFrame, buckets: int | None = None) -> Direc
     short = F.col("n_short") > 0
     summary = per_zip.agg(
         F.coalesce(F.sum("n_all"), F.lit(0)).alias("n_rows"),
-        F.slice(F.collect_list(F.when(bad | short, F.struct("zip", "n_all", "n_short"))), 1, 20).alias("bad"),
+        F.count_if(bad | short).alias("n_bad"),
     ).first()
-    if summary["bad"]:
-        shown = ", ".join(f"{r['zip']!r} on {r['n_all']} lines, {r['n_short']} short" for r in summary["bad"])
-        raise DirectoryError(f"ZIP directory cannot be used: {shown}")
+    if summary["n_bad"]:
+        examples = per_zip.where(bad | short).orderBy("zip").limit(20).collect()
+        shown = ", ".join(f"{r['zip']!r} on {r['n_all']} lines, {r['n_short']} short" for r in examples)
+        raise DirectoryError(f"ZIP directory cannot be used: {summary['n_bad']} bad ZIPs, first {shown}")
     entries = entries.select("zip", "city", "state")
     n_rows = int(summary["n_rows"])
     if buckets is not None:

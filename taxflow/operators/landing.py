@@ -6,7 +6,7 @@ aggregated before any shuffle; windows run only over one row per delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxflow.functions import parse_digits, path_year
@@ -28,16 +28,16 @@ def late_deliveries(lines: DataFrame) -> DataFrame:
 def late_among(d: DataFrame) -> DataFrame:
     """Late deliveries among one row per delivery (file_name, loaded_at, n_lines[, year]).
 
-    newest_year_before is the greatest year among deliveries with a strictly earlier arrival:
-    a running maximum over one row per distinct arrival time, so equal times never see each
-    other.
+    newest_year_before is the greatest year that had a delivery with a strictly earlier arrival,
+    found from the first arrival of each year: a handful of values, however many deliveries.
     """
     if "year" not in d.columns:
         d = d.withColumn("year", path_year("file_name"))
-    per_time = d.groupBy("loaded_at").agg(F.max("year").alias("_year_at"))
-    earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_time.select("loaded_at", F.max("_year_at").over(earlier).alias("newest_year_before"))
-    return (d.join(before, "loaded_at")
+    first = d.where("year IS NOT NULL").groupBy("year").agg(F.min("loaded_at").alias("first"))
+    years = first.select(F.collect_list(F.struct("year", "first"))).scalar()
+    earlier = F.filter("_years", lambda y: y["first"] < F.col("loaded_at"))
+    return (d.withColumn("_years", years)
+            .withColumn("newest_year_before", F.array_max(F.transform(earlier, lambda y: y["year"])))
             .where(F.col("newest_year_before") > F.col("year"))
             .select("file_name", "loaded_at", "year", "newest_year_before", "n_lines"))
 

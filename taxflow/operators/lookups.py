@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from taxflow.session import BROADCAST_ROW_LIMIT
 
-# Copies of a large lookup in a salted join; a hot key's facts spread over this many tasks.
-SALT_BUCKETS = 32
+
+def salt_buckets_for(facts: DataFrame) -> int:
+    """Copies of a large lookup in a salted join: a third of the shuffle partitions, so that a key
+    holding a third of all facts fills its tasks no more than the others do."""
+    return max(2, -(-int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 3))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how: str,
-                broadcastable: bool, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                broadcastable: bool, salt_buckets: int | None = None) -> DataFrame:
     """Join facts to a lookup with unique keys: broadcast when allowed, else salted.
 
     Keys compare null-safely, so a null key finds the lookup row of the null key (per-group
@@ -29,6 +32,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: str | list[str], how:
                           *[c for c in lookup.columns if c not in keys])
     left = facts
     if not broadcastable:
+        salt_buckets = salt_buckets or salt_buckets_for(facts)
         right = right.select("*", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_lk__salt"))
         fact_salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salt_buckets)).cast("int")
         left = facts.withColumn("_salt", fact_salt)

@@ -93,7 +93,7 @@ def check_sorted(spark: SparkSession, path: str, key_field: int = 0) -> DataFram
     Line order is recovered per file split: the split's start offset orders splits within a
     file and an id taken at the scan orders lines within a split.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("line_no"), "value")

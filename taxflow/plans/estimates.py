@@ -14,9 +14,9 @@ from taxflow.operators import clean as C
 from taxflow.plans.enrichment import landed_lines
 from taxflow.plans.reports import merged_rows
 
-# Relative standard deviation of the distinct-count sketch; about 1% keeps estimates well
-# within a 5% error.
-DISTINCT_RSD = 0.01
+# Logarithm of the distinct-count sketch's size: about 0.8% standard error for large groups, and
+# exact counting of small ones, where one collision would already be a 5% error.
+SKETCH_BITS = 14
 # Accuracy of the percentile summary: rank error about 1 / accuracy of the group's count.
 PERCENTILE_ACCURACY = 10_000
 
@@ -24,7 +24,7 @@ PERCENTILE_ACCURACY = 10_000
 def approx_distinct_zips_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct ZIP texts per state."""
     return merged_rows(spark, folder).groupBy("state").agg(
-        F.approx_count_distinct("zip", DISTINCT_RSD).cast("double").alias("n_zips_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("zip", SKETCH_BITS)).cast("double").alias("n_zips_est"))
 
 
 def approx_tax_p95_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def approx_distinct_payers_by_year(spark: SparkSession, folder: str) -> DataFram
     clean = C.clean_lines(landed_lines(spark, folder), keep=())
     years = clean.select("id", parse_digits("year", "int").alias("year")).where(F.col("year").isNotNull())
     return years.groupBy("year").agg(
-        F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("n_payers_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", SKETCH_BITS)).cast("double").alias("n_payers_est"))
 
 
 def frequent_zips(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:

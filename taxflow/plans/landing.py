@@ -172,32 +172,44 @@ def write_year_shards_job(spark: SparkSession, folder: str, out_path: str, repla
     write_shard_files(year_shards(landed_lines(spark, folder)), out_path, replace)
 
 
+# Lines of one landing file that go to the same file of the merged table.
+LINES_PER_FILE = 5_000_000
+
+
 def merge_deliveries(spark: SparkSession, table_path: str, deliveries: DataFrame, zip_lines: DataFrame) -> None:
     """Merge landed deliveries into an enriched table keyed by file and line.
 
     The table is partitioned by file_name; a merge rewrites only the partitions of files that
     arrive again (dynamic partition overwrite). For each file the latest delivery wins: a batch
     older than what the table holds for that file is ignored, and rerunning a delivery rewrites
-    the same rows, so it changes nothing. Lines of the winning delivery count once each.
+    the same rows, so it changes nothing. Lines of the winning delivery count once each. Every
+    accepted delivery leaves one row without a line number, so a delivery none of whose lines can
+    be enriched still replaces the file's earlier lines and is remembered.
     """
     checked = E.checked_directory(zip_lines)
     incoming = L.latest_delivery_lines(deliveries)
     try:
-        current = spark.read.parquet(table_path).groupBy("file_name").agg(F.max("loaded_at").alias("_held"))
+        arriving = deliveries.select("file_name").distinct()
+        current = (spark.read.parquet(table_path).where("line_no IS NULL").join(arriving, "file_name", "left_semi")
+                   .groupBy("file_name").agg(F.max("loaded_at").alias("_held")))
         incoming = (measured_join(incoming, current, "file_name", "left")
                     .where(F.col("_held").isNull() | (F.col("loaded_at") >= F.col("_held"))).drop("_held"))
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
     rows = E.clean_and_enrich(incoming, checked, keep=ORIGIN)
-    (rows.select("line_no", "loaded_at", "state", "city", "tax", "year", "zip", "households", "file_name")
+    columns = ["line_no", "loaded_at", "state", "city", "tax", "year", "zip", "households", "file_name"]
+    accepted = incoming.select("file_name", "loaded_at").distinct()
+    # Blocks of lines keep a large file's rows in several tasks and a small one's in a single file.
+    (rows.select(*columns).unionByName(accepted, allowMissingColumns=True)
+         .repartition("file_name", F.floor(F.col("line_no") / LINES_PER_FILE))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name").parquet(table_path))
 
 
 def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The enriched table kept by `merge_deliveries`, in the query's column order."""
-    return spark.read.parquet(table_path).select(
+    return spark.read.parquet(table_path).where("line_no IS NOT NULL").select(
         "file_name", "line_no", "loaded_at", "state", "city", "tax", "year", "zip", "households")
 
 

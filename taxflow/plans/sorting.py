@@ -67,8 +67,9 @@ def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state
              max_split_bytes: int = 128_000_000, descending: bool = True) -> int:
     """The path form of the sort job over enriched comma lines.
 
-    Small files are packed into splits; empty lines are dropped; lines whose tax is not a
-    32-bit integer are set aside (written to `rejects_path` when given) and counted. The rest
+    Small files are packed into splits; empty lines are dropped; lines with fewer than six fields
+    or whose tax is not a 32-bit integer are set aside (written to `rejects_path` when given) and
+    counted. Only a line feed ends a line, so a carriage return inside a field stays there. The rest
     are written as tab lines, one folder per non-empty bucket with one ordered file each: one
     exchange and one local sort. With `split_hot_buckets`, buckets are range-split instead and
     a bucket folder may hold several ordered part files (read them in name order), so no task
@@ -77,9 +78,11 @@ def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state
     """
     require_disjoint(out_path, in_path, *([rejects_path] if rejects_path else []))
     with packed_splits(spark, max_split_bytes):
-        lines = split_lines(drop_empty_lines(scan_lines(spark, in_path)))
+        lines = split_lines(drop_empty_lines(scan_lines(spark, in_path, line_sep="\n")))
         rows = lines.select("value", *[field(F.col(FIELDS), i).alias(n) for i, n in enumerate(ENRICHED_FIELDS)])
-        typed = rows.withColumn("tax_int", parse_int("tax"))
+        # A line without its last field is short; like one without an integer tax it is set aside.
+        whole = F.col(ENRICHED_FIELDS[-1]).isNotNull()
+        typed = rows.withColumn("tax_int", F.when(whole, parse_int("tax")))
         # One pass over the input finds the distinct keys and counts the set-aside lines; the keys
         # (a small table) are hashed once each and kept for the sort pass.
         keys = (typed.groupBy(key).agg(F.count_if(F.col("tax_int").isNull()).alias("n_bad"))

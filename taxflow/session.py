@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from urllib.parse import urlparse
@@ -12,8 +13,6 @@ from pyspark.sql import SparkSession
 # Number of rows below which a lookup side may be broadcast. Lookup tables are measured
 # before they are broadcast; a larger one falls back to a shuffle join.
 BROADCAST_ROW_LIMIT = 2_000_000
-# Upper bound on shuffle partitions suggested by `cluster_settings`.
-MAX_SHUFFLE_PARTITIONS = 65_536
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -65,35 +64,37 @@ def release_scratch(spark: SparkSession) -> int:
     return removed
 
 
-def _normalize(path: str) -> str:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return "file://" + os.path.realpath(parsed.path if parsed.scheme else path).rstrip("/") + "/"
-    return path.rstrip("/") + "/"
+def _fixed_part(path: str) -> tuple[str, str, str]:
+    """Scheme, host and folder of a path; of a glob, the folders before its first wildcard."""
+    fixed = re.split(r"[*?\[{]", path, maxsplit=1)[0]
+    parsed = urlparse(fixed if fixed == path else fixed.rpartition("/")[0] + "/")
+    folder = os.path.realpath(parsed.path) if parsed.scheme in ("", "file") else parsed.path
+    return parsed.scheme, parsed.netloc, folder.rstrip("/") + "/"
 
 
 def require_disjoint(out_path: str, *in_paths: str) -> None:
     """Refuse an output path that equals, contains or lies inside an input path.
 
-    Jobs replace their output folder; an overlap would delete input before it is read.
+    Jobs replace their output folder; an overlap would delete input before it is read. A path
+    without scheme or host may be on any store the cluster defaults to, so it is compared by its
+    folder alone.
     """
-    out = _normalize(out_path)
+    out = _fixed_part(out_path)
     for p in in_paths:
-        src = _normalize(p)
-        if out.startswith(src) or src.startswith(out):
+        src = _fixed_part(p)
+        same_store = all(not a or not b or a == b for a, b in zip(out[:2], src[:2]))
+        if same_store and (out[2].startswith(src[2]) or src[2].startswith(out[2])):
             raise ValueError(f"output path {out_path!r} overlaps input path {p!r}")
 
 
 def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Spark settings for running these jobs over `input_bytes` of landed data on a cluster.
 
-    Shuffle partitions are sized so that each holds about `target_partition_bytes` of input, up to
-    `MAX_SHUFFLE_PARTITIONS` (beyond that the map-by-reduce block count, not partition size, is
-    the cost); adaptive execution coalesces small partitions and splits skewed ones (a hot ZIP or
+    Shuffle partitions are sized so that each holds about `target_partition_bytes` of input; adaptive execution coalesces small partitions and splits skewed ones (a hot ZIP or
     state) at run time. Streaming state lives in RocksDB so per-payer state does not sit on the
     JVM heap. Apply them when building the session; nothing here is set implicitly.
     """
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -57,7 +57,7 @@ def parse_enriched(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line
 
 def scan_enriched(spark: SparkSession, path: str) -> DataFrame:
     """Typed enriched rows read from headerless comma-separated text files."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    lines = spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file_name"), "value")
     return typed_rows(lines, ("file_name",))
 
 

@@ -22,9 +22,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file or folder as one row per line (`value`), with the file it came from."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), "value")
+def scan_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """Read a text file or folder as one row per line (`value`), with the file it came from.
+
+    By default a line ends at a line feed, a carriage return or both; `line_sep` names one ending.
+    """
+    return spark.read.text(path, lineSep=line_sep).select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
 def scan_small_files(spark: SparkSession, path: str, max_split_bytes: int = 128_000_000) -> DataFrame:

@@ -101,7 +101,9 @@ def latest_totals(spark: SparkSession, changes_path: str, keys: list[str], schem
     """Current totals: for every key, its change from the latest micro-batch."""
     try:
         changes = spark.read.parquet(changes_path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))

@@ -23,8 +23,8 @@ def write_lines(path, lines):
 def read_parts(folder):
     out = []
     for p in sorted(glob.glob(os.path.join(folder, "**", "part-*"), recursive=True)):
-        with open(p, encoding="utf-8") as fh:
-            out.extend(fh.read().splitlines())
+        with open(p, encoding="utf-8", newline="") as fh:  # A carriage return belongs to its line.
+            out.extend(fh.read().split("\n")[:-1])
     return out
 
 
