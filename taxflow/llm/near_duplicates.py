@@ -145,6 +145,14 @@ def estimated_similarity(left: Column, right: Column, similarity: float) -> Colu
     return compare(left, right)
 
 
+def _plausible(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """The (a, b) pairs that their signatures do not rule out, with the share of equal values."""
+    for side in "ab":
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("signature").alias(f"signature_{side}")), side)
+    share = estimated_similarity(F.col("signature_a"), F.col("signature_b"), similarity)
+    return pairs.select("a", "b", share.alias("share")).where("share IS NOT NULL")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The (a, b) pairs whose full shingle sets reach `similarity`. `texts` has a text per class."""
     percent = round(100 * similarity)
@@ -193,11 +201,28 @@ def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("group_a <> group_b").drop("group_a", "group_b")
 
 
+def _linked(pairs: DataFrame, links: DataFrame, texts: DataFrame, shingle_words: int, similarity: float
+            ) -> tuple[DataFrame, DataFrame]:
+    """`links` (a, b) with those among `pairs` (a, b, share) that connect more, and the groups they form.
+
+    The most promising pair of each class is confirmed first. Pairs within a group need no look then.
+    """
+    both = pairs.union(pairs.select("b", "a", "share"))
+    best = both.groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b"))
+    best = materialise(best.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "best")
+    links = materialise(links.union(_confirmed(best, texts, shingle_words, similarity)), "confirmed")
+    rest = _with_groups(pairs.join(best, ["a", "b"], "left_anti"), connected_groups(links))
+    links = materialise(links.union(_confirmed(rest, texts, shingle_words, similarity)), "confirmed")
+    return links, connected_groups(links)
+
+
 def _rare_shingle_pairs(members: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) of `members` (class, text, group) in different groups that may be similar enough.
+    """Pairs (a, b), a > b, of `members` (class, text, group) in different groups that may be similar enough.
 
-    Two sets of similarity t share a shingle among the rarest (1 - t) * size + 1 of each, and the
-    smaller has at least t times the size of the larger.
+    With the shingles of every set in one order, rarest first, two sets of similarity t share
+    t / (1 + t) of their summed sizes, and their first common shingle has as many places after it
+    in both. It therefore lies among the first (1 - t) * size + 1 of the larger set and the first
+    (1 - t) / (1 + t) * size + 1 of the smaller. Shingles that nobody else holds use up these places.
     """
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
@@ -209,13 +234,18 @@ def _rare_shingle_pairs(members: DataFrame, shingle_words: int, similarity: floa
         F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rarest"))
     size = F.size("rarest")
     first = F.slice("rarest", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    heads = materialise(ranked.select("class", "group", size.alias("size"), F.explode(first).alias("head"))
-                        .where("head.holders > 1").select("class", "group", "size", "head.shingle"), "rare-shingles")
-    left, right = (heads.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "group", "size")]) for s in "ab")
+    heads = ranked.select("class", "group", size.alias("size"), F.posexplode(first).alias("place", "head")).where("head.holders > 1")
+    heads = materialise(heads.select("class", "group", "size", "place", "head.shingle"), "rare-shingles")
+    share = similarity / (1 + similarity)
+    smaller = heads.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-9)
+    left, right = (side.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "group", "size", "place")])
+                   for side, s in ((smaller, "a"), (heads, "b")))
+    left_over = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     return left.join(right, "shingle").where(
-        (F.col("class_a") < F.col("class_b")) & (F.col("group_a") != F.col("group_b"))
-        & (F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b") - 1e-9)).select(
-        F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct()
+        (F.col("group_a") != F.col("group_b"))
+        & ((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("class_a") < F.col("class_b"))))
+        & (left_over >= share * (F.col("size_a") + F.col("size_b")) - 1e-9)).select(
+        F.greatest("class_a", "class_b").alias("a"), F.least("class_a", "class_b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
@@ -238,30 +268,22 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           .select("band", "members", F.col("low").bitwiseXOR(F.col("band")).alias("lead")), "buckets")
     filled = materialise(banded.join(buckets, "band"), "bands")
     pairs = filled.where("class <> lead").select(F.greatest("class", "lead").alias("a"), F.least("class", "lead").alias("b")).distinct()
-    for side in "ab":
-        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    pairs = pairs.select("a", "b", estimated_similarity(F.col("signature_a"), F.col("signature_b"), similarity).alias("share"))
-    pairs = materialise(pairs.where("share IS NOT NULL"), "candidates")
+    pairs = materialise(_plausible(pairs, classes, similarity), "candidates")
 
     concerned = filled.select("class").distinct().join(classes, "class").select("class", "text_key")
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(concerned, "text_key").groupBy("class").agg(
         F.first("text").alias("text"))
     texts = materialise(texts, "texts")
 
-    best = pairs.groupBy("a").agg(F.max_by("b", "share").alias("b"))
-    links = materialise(_confirmed(best, texts, shingle_words, similarity), "confirmed")
-    groups = connected_groups(links)
-    open_pairs = _with_groups(pairs.join(best, ["a", "b"], "left_anti"), groups)
-    links = materialise(links.union(_confirmed(open_pairs, texts, shingle_words, similarity)), "confirmed")
-    groups = connected_groups(links)
+    links, groups = _linked(pairs, pairs.select("a", "b").limit(0), texts, shingle_words, similarity)
 
     grouped = filled.where("members > 2").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     apart = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     members = grouped.join(apart, "band", "left_semi").select("class", "group").distinct().join(texts, "class")
     missing = _rare_shingle_pairs(members, shingle_words, similarity).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
-    found = materialise(_confirmed(missing, texts, shingle_words, similarity), "confirmed")
-    if not found.isEmpty():
-        groups = connected_groups(links.union(found))
+    missing = materialise(_plausible(missing, classes, similarity), "missing")
+    if not missing.isEmpty():
+        _, groups = _linked(missing, links, texts, shingle_words, similarity)
     return sketched, groups
 
 
