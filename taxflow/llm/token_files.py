@@ -34,8 +34,10 @@ DICTIONARY_BYTES = 112 * 1024
 #: Documents whose ids the dictionary is trained on. It changes file sizes, never contents.
 DICTIONARY_DOCUMENTS = 400
 BLOCK_BYTES, BLOCK_DOCUMENTS = 4 << 20, 4096
-#: Distinct words a worker remembers before it starts afresh; about 150 MB.
-WORDS_REMEMBERED = 800_000
+#: Distinct words a worker remembers before it starts afresh; about 75 MB.
+WORDS_REMEMBERED = 400_000
+#: Texts or words given to the tokenizer at a time; what it returns takes far more memory than the ids.
+ENCODED_AT_ONCE = 4096
 
 BLOCK_SCHEMA = ("part int, block int, tokens_before long, n_tokens long, doc_ids array<long>, "
                 "lengths array<long>, offsets array<long>, id_bytes int, dictionary_hash string, payload binary")
@@ -57,8 +59,8 @@ class Encoder:
         self._words: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.id_type).tobytes()
-                for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.id_type).tobytes() for start in range(0, len(texts), ENCODED_AT_ONCE)
+                for e in self._library.encode_batch_fast(texts[start:start + ENCODED_AT_ONCE], add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
@@ -114,7 +116,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         part, block, before, rows, size = TaskContext.get().partitionId(), 0, 0, [], 0
         for batch in batches:
             doc_ids = iter(None if pd.isna(i) else int(i) for i in batch["doc_id"])
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], 1_000_000):
                 for ids in encoder.encode(texts):
                     frame = compress(ids + end)
                     rows.append((next(doc_ids), len(ids) // width + 1, frame))
