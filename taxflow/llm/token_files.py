@@ -33,7 +33,7 @@ END_ID = 0
 DICTIONARY_BYTES = 112 * 1024
 #: Documents whose ids the dictionary is trained on. It changes file sizes, never contents.
 DICTIONARY_DOCUMENTS = 400
-BLOCK_BYTES, BLOCK_DOCUMENTS = 4 << 20, 4096
+BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 20, 4096
 #: Distinct words a worker remembers before it starts afresh; about 75 MB.
 WORDS_REMEMBERED = 400_000
 #: Texts or words given to the tokenizer at a time; what it returns takes far more memory than the ids.
