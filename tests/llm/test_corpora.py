@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taxflow.llm import mixing, near_duplicates, text_quality, toxicity, warc
+from taxflow.llm import mixing, near_duplicates, perplexity, text_quality, toxicity, warc
 from taxflow.llm.common import in_fold, read_table
 
 LONG = "<p>" + "page " * 50_000
@@ -122,6 +122,15 @@ def test_held_out_accuracy(spark, scores, name, limit):
     assert len(untrained) == 3 and all(0 <= r.score <= 1 for r in untrained)
 
 
+def test_perplexity_bands_reject_bad_texts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rules = perplexity.document_quality_rules(spark, folder).where("NOT base_failed")
+    rows = rules.join(read_table(spark, folder, "labels").where("quality IN (0, 1)"), "doc_id").groupBy("quality").agg(
+        F.count("*").alias("texts"), F.count_if(~F.col("kept")).alias("rejected")).collect()
+    bad, good = sorted(rows, key=lambda r: r.quality)
+    assert bad.rejected > 0.2 * bad.texts and good.rejected < 0.01 * good.texts, (bad, good)
+
+
 def test_held_out_labels_are_not_learnt(spark):
     ids = spark.range(200).where(in_fold(F.col("id"), toxicity.FOLDS, toxicity.HELD_OUT)).select(F.col("id").alias("doc_id"))
     docs = ids.withColumn("text", F.lit("horrible words"))
