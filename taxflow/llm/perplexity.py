@@ -1,28 +1,32 @@
 """Quality rules: repetition and symbol counts, and the perplexity of a corpus-wide n-gram model.
 
 The model is a modified Kneser-Ney model over the bytes of words. Spark counts the n-grams of all
-documents; every lower order counts distinct continuations. N-grams that make up less than
-`LEAST_SHARE` of their order are left to the lower orders, so the model has at most 1 / LEAST_SHARE
-entries per order however large the corpus. It is kept as sorted arrays of n-gram keys. Documents whose
-mean log-perplexity lies outside the band of their language are rejected.
+documents and joins every order to the one below; no n-gram is left out, so the model grows with the
+corpus. A text is judged by what it shares with others: an n-gram that no other text has counts as
+its longest ending that another text has, or else nonsense would predict itself. Texts are scored in
+passes over parts of the model, so that memory stays bounded. Documents whose mean log-perplexity
+lies outside the band of their language are rejected.
 """
 
 from __future__ import annotations
 
-import functools
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxflow.llm.common import WHITE_SPACE, materialise, read_table, slices
 
 #: Longest n-gram in bytes, spaces included.
 ORDER = 5
-LEAST_SHARE = 1e-6
+#: N-grams that a worker holds at a time, at 12 bytes each; a larger model takes more passes.
+PART_NGRAMS = 4_000_000
+#: Dealing n-grams to parts by their remainder mixes all their bytes.
+_MIXER = 1_000_003
 #: Half-width of a language's band in robust standard deviations of its documents, and the least
 #: half-width in nats per byte, so that uniform corpora reject nothing. Among labelled texts, 4
 #: deviations reject about a quarter of the bad ones and fewer than one in a hundred good ones.
@@ -50,104 +54,98 @@ def _keys(data: np.ndarray, length: int) -> np.ndarray:
     return keys
 
 
+def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of the highest order of texts, one text after the other, and the place of each one's text."""
+    keys = [_keys(_text_bytes([text]), ORDER) for text in texts]
+    return np.concatenate(keys), np.repeat(np.arange(len(texts)), list(map(len, keys)))
+
+
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """Counts of all n-grams of the highest order over a column of texts: key, n."""
+    """All n-grams of the highest order over a column of texts: key, n, low, high.
+
+    `low` and `high` are the least and greatest hash of the texts that have it: equal if only one has.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.Series(dtype="int64")
         for batch in batches:
-            for group in slices(batch["text"], 2_000_000):
-                keys = np.sort(_keys(_text_bytes(group), ORDER))
-                first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-                counts = pd.Series(np.diff(np.append(first, len(keys))), keys[first])
-                held = held.add(counts, fill_value=0).astype("int64") if len(held) else counts
-                if len(held) > 3_000_000:
-                    yield pd.DataFrame({"key": held.index, "n": held.to_numpy()})
-                    held = held.iloc[:0]
-        yield pd.DataFrame({"key": held.index.astype("int64"), "n": held.to_numpy()})
+            for group in slices(filter(None, batch["text"])):
+                keys, places = _ngrams(group)
+                if not len(keys):
+                    continue
+                # Keys have 40 bits, which leaves 23 for the place of a text: one sort orders both.
+                held = np.sort(keys << 23 | places)
+                keys, hashes = held >> 23, np.array([xxhash.xxh3_64_intdigest(t) >> 1 for t in group])[held & (1 << 23) - 1]
+                first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+                yield pd.DataFrame({"key": keys[first], "n": np.diff(np.append(first, len(keys))),
+                                    "low": np.minimum.reduceat(hashes, first), "high": np.maximum.reduceat(hashes, first)})
+
+    counted = texts.select("text").mapInPandas(count, "key long, n long, low long, high long")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
 
-    return texts.select("text").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
+def _ending(order: int) -> Column:
+    """An n-gram of this order without its first byte."""
+    return F.col("key").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
 
-def _order_table(counts: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Discounted shares of an order's n-grams, and what each context leaves to the order below.
 
-    A discount depends on whether an n-gram was counted once, twice or more often; n-grams below
-    `LEAST_SHARE` are discounted whole.
+def _probabilities(counts: DataFrame, below: DataFrame, order: int) -> DataFrame:
+    """Of each n-gram of an order: key, probability, what its context leaves to the order below, and score.
+
+    A discount depends on whether an n-gram was counted once, twice or more often. The score is the
+    probability of the longest ending that several texts have.
     """
-    of = counts.agg(F.sum("n").alias("total"), *[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
-    n1, n2, n3, n4 = (max(1, of[f"n{k}"]) for k in (1, 2, 3, 4))
+    of = counts.agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
+    n1, n2, n3, n4 = (max(1, n) for n in of)
     share_once = n1 / (n1 + 2 * n2)
     discounts = [min(k, max(0.05 * k, k - (k + 1) * share_once * after / now)) for k, now, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    n, kept = F.col("n"), F.col("n") >= LEAST_SHARE * (of.total or 0)
-    discount = F.when(~kept, n).when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])
-    rows = counts.withColumn("kept", kept).withColumn("discount", discount).withColumn("context", F.shiftright("key", 8))
-    contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("left"), F.max("kept").alias("kept"))
-    shares = rows.where("kept").join(contexts.select("context", "total"), "context").select(
-        "key", ((n - F.col("discount")) / F.col("total")).alias("share"))
-    return shares.toPandas(), contexts.where("kept").select("context", (F.col("left") / F.col("total")).alias("left")).toPandas()
-
-
-class NgramModel:
-    """Sorted arrays per order: n-gram keys with log-probabilities, and contexts with log back-off weights."""
-
-    def __init__(self, orders: list[tuple[pd.DataFrame, pd.DataFrame]]):
-        """`orders` has the tables of `_order_table` from order 1 up."""
-        self.grams: list[tuple[np.ndarray, np.ndarray]] = []
-        self.contexts: list[tuple[np.ndarray, np.ndarray]] = []
-        for order, (shares, contexts) in enumerate(orders, 1):
-            contexts, shares = contexts.sort_values("context"), shares.sort_values("key")
-            self.contexts.append((contexts["context"].to_numpy(np.int64), np.log(np.maximum(contexts["left"].to_numpy(float), 1e-12))))
-            keys = shares["key"].to_numpy(np.int64)
-            # An n-gram's probability adds what its context passes on to the order below.
-            below = self.log_probability(keys & (1 << 8 * (order - 1)) - 1, order - 1)
-            passed = self._left(keys >> 8, order)
-            self.grams.append((keys, np.log(shares["share"].to_numpy(float) + np.exp(passed + below))))
-
-    @staticmethod
-    def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known, values = table
-        if not len(known):
-            return np.zeros(len(keys), bool), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        return known[at] == keys, values[at]
-
-    def _left(self, contexts: np.ndarray, order: int) -> np.ndarray:
-        found, left = self._find(self.contexts[order - 1], contexts)
-        return np.where(found, left, 0.0)
-
-    def log_probability(self, keys: np.ndarray, order: int) -> np.ndarray:
-        """Log-probability of the last byte of each n-gram given the bytes before it."""
-        if not order:
-            return np.full(len(keys), -np.log(256))
-        found, result = self._find(self.grams[order - 1], keys)
-        missing = np.flatnonzero(~found)
-        if len(missing):
-            rest = keys[missing]
-            result = result.copy()
-            result[missing] = self._left(rest >> 8, order) + self.log_probability(rest & (1 << 8 * (order - 1)) - 1, order - 1)
-        return result
-
-    def surprise(self, text: str) -> tuple[int, float]:
-        """Number of bytes of a text that the model predicts, and the mean of their negative log-probabilities."""
-        keys = _keys(_text_bytes([text]), ORDER)
-        return (len(keys), float(-self.log_probability(keys, ORDER).mean())) if len(keys) else (0, 0.0)
-
-
-def train_ngram_model(texts: DataFrame) -> NgramModel:
-    """Modified Kneser-Ney model of all texts of a column `text`."""
-    counts = materialise(count_ngrams(texts), "ngrams")
-    orders = []
-    for order in range(ORDER, 0, -1):
-        orders.append(_order_table(counts))
+    n = F.col("n")
+    discount = F.when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2])
+    # A context has at most 256 n-grams, and so has an ending.
+    context = Window.partitionBy(F.shiftright("key", 8))
+    total = F.sum("n").over(context)
+    rows = counts.select("key", _ending(order).alias("ending"), (F.col("low") < F.col("high")).alias("shared"),
+                         ((n - discount) / total).alias("share"), (F.sum(discount).over(context) / total).alias("left"))
+    lower = below.select(F.col("key").alias("ending"), F.col("probability").alias("lower"), F.col("score").alias("lower_score"))
+    return rows.join(lower, "ending").withColumn("probability", F.col("share") + F.col("left") * F.col("lower")).select(
+        "key", "probability", "left", F.when(F.col("shared"), F.col("probability")).otherwise(F.col("lower_score")).alias("score"))
+
+
+def train_ngram_model(texts: DataFrame) -> list[DataFrame]:
+    """Modified Kneser-Ney model of all texts of a column `text`: the n-grams of each order from 1 up."""
+    counts = [materialise(count_ngrams(texts), "ngrams")]
+    for order in range(ORDER, 1, -1):
         # The order below counts how many different bytes precede each of its n-grams.
-        shorter = F.col("key").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1))
-        counts = counts.groupBy(shorter.alias("key")).agg(F.count("*").alias("n"))
-    return NgramModel(orders[::-1])
-
-
-@functools.lru_cache(maxsize=1)
-def _model(pickled: bytes) -> NgramModel:
-    return pickle.loads(pickled)
+        shorter = counts[-1].groupBy(_ending(order).alias("key")).agg(
+            F.count("*").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+        counts.append(materialise(shorter, "ngrams"))
+    uniform = F.lit(1 / 256)
+    orders = [texts.sparkSession.range(1).select(F.col("id").alias("key"), uniform.alias("probability"), uniform.alias("score"))]
+    for order, table in enumerate(reversed(counts), 1):
+        orders.append(materialise(_probabilities(table, orders[-1], order), f"order-{order}"))
+    return orders[1:]
+
+
+def _model_parts(scores: DataFrame) -> Iterator[Broadcast]:
+    """The n-grams' keys, ascending, and their negative log-scores, in parts of about `PART_NGRAMS`."""
+    parts = max(1, -(-scores.count() // PART_NGRAMS))
+    for part in range(parts):
+        chosen = scores.where(F.col("key") % _MIXER % parts == part)
+        # Arrow columns: as rows, a part would take many times its size in the driver.
+        table = chosen.select("key", (-F.log("score")).cast("float").alias("surprise")).toArrow()
+        keys = table["key"].to_numpy()
+        order = np.argsort(keys)
+        yield scores.sparkSession.sparkContext.broadcast((keys[order], table["surprise"].to_numpy()[order]))
+
+
+def _surprises(texts: list[str], part: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: its n-grams, and the summed surprise of those in this part of the model."""
+    known, values = part
+    keys, places = _ngrams(texts)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        found = np.where(known[at] == keys, values[at], 0)
+    else:
+        found = np.zeros(len(keys))
+    return np.bincount(places, minlength=len(texts)), np.bincount(places, found, len(texts))
 
 
 def _rule_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -169,20 +167,43 @@ def _rule_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(words), len(text) - white, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
-def measure_texts(text: Column, model: NgramModel) -> Column:
-    """Struct of the rules' counts, the bytes the model predicts, and their mean surprise in nats."""
-    share = SparkSession.getActiveSession().sparkContext.broadcast(pickle.dumps(model))
-
+def measure_texts(text: Column, part: Broadcast) -> Column:
+    """Struct of the rules' counts, the bytes the model predicts, and their summed surprise in nats."""
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_bytes long, surprise double")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _model(share.value)
         columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_bytes", "surprise"]
         for texts in batches:
-            yield pd.DataFrame([(*_rule_counts(t), *model.surprise(t)) for group in slices(texts) for t in group], columns=columns)
+            yield pd.DataFrame([(*_rule_counts(t), n, surprise) for group in slices(texts)
+                                for t, n, surprise in zip(group, *_surprises(group, part.value))], columns=columns)
 
     return measure(text)
 
 
+def further_surprise(text: Column, part: Broadcast) -> Column:
+    """Summed surprise in nats of the n-grams in one more part of the model."""
+    @F.pandas_udf("double")
+    def add(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([surprise for group in slices(texts) for surprise in _surprises(group, part.value)[1]], dtype=float)
+
+    return add(text)
+
+
+def measured_texts(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, lang, the rules' counts, the bytes the model predicts, and their mean surprise in nats."""
+    key = F.xxhash64("text").alias("text_key")
+    measured = None
+    for part in _model_parts(train_ngram_model(docs)[-1]):
+        if measured is None:
+            measured = docs.select("doc_id", "lang", key, measure_texts(F.col("text"), part).alias("m")).select("doc_id", "lang", "text_key", "m.*")
+        else:
+            more = docs.select(key, further_surprise(F.col("text"), part).alias("more")).groupBy("text_key").agg(F.first("more").alias("more"))
+            measured = measured.join(more, "text_key").withColumn("surprise", F.col("surprise") + F.col("more")).drop("more")
+        measured = materialise(measured, "measured")
+        part.destroy()
+    return measured.drop("text_key").withColumn("surprise", F.col("surprise") / F.greatest("n_bytes", F.lit(1)))
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Per document: the rules' counts, `base_failed`, log-perplexity per byte, and whether it is kept.
 
@@ -192,8 +213,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     own; a null text counts as empty. Only doc_id, text and lang are read.
     """
     docs = docs.select("doc_id", "lang", "text")
-    model = train_ngram_model(docs)
-    measured = materialise(docs.select("doc_id", "lang", measure_texts(F.col("text"), model).alias("m")).select("doc_id", "lang", "m.*"), "measured")
+    measured = measured_texts(docs)
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
     quartiles = F.percentile_approx("surprise", [0.25, 0.5, 0.75], 10_000)

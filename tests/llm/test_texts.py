@@ -138,8 +138,47 @@ def test_quality_rules_and_perplexity_bands(spark, no_docs):
     assert perplexity.quality_rules(no_docs.withColumn("lang", F.lit("en"))).count() == 0
 
 
+def test_surprise_is_the_same_in_parts(spark, monkeypatch):
+    texts = [*TEXTS[:6], "the cat ran", "the rat sat"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    whole = {r.doc_id: r.surprise for r in perplexity.quality_rules(docs).collect()}
+    monkeypatch.setattr(perplexity, "PART_NGRAMS", 15)
+    parts = {r.doc_id: r.surprise for r in perplexity.quality_rules(docs).collect()}
+    assert parts == pytest.approx(whole) and len(parts) == len(texts) and whole[5] > 0
+
+
+def test_rare_ngrams_stay_in_a_large_model(spark):
+    common, rare = "the cat sat on the mat and the rat ran ", "jazzy quokkas vex dwarf"
+    model = perplexity.train_ngram_model(spark.createDataFrame([(common * 80_000,), (rare,)], "text string"))
+    data = [f" {text.strip()} ".encode() for text in (common, rare)]
+    for order in (perplexity.ORDER, 1):
+        expected = {int.from_bytes(d[i:i + order], "big") for d in data for i in range(perplexity.ORDER - order, len(d) - order + 1)}
+        assert expected <= {r.key for r in model[order - 1].collect()}
+
+
+def test_nonsense_does_not_predict_itself(spark):
+    rng = np.random.default_rng(2)
+    words = [a + b for a in ("river", "stone", "garden", "window", "morning") for b in ("", "side", "er", "ing", "ward", "ly")]
+    texts = [" ".join(rng.choice(words, 80)) for _ in range(300)]
+    # Made-up nonsense: the letters of a normal text in random order.
+    texts += ["".join(rng.permutation(list(t))) for t in texts[:3]]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    rows = {r.doc_id: r.surprise for r in perplexity.quality_rules(docs).collect()}
+    assert min(rows[i] for i in range(300, 303)) > 2 * max(rows[i] for i in range(300))
+
+
 def test_ngram_probabilities_sum_to_one(spark):
-    model = perplexity.train_ngram_model(spark.createDataFrame([("the cat sat on the mat and the rat ran",), (None,)], "text string"))
+    orders = perplexity.train_ngram_model(spark.createDataFrame([("the cat sat on the mat and the rat ran",), (None,)], "text string"))
+    rows = [{r.key: r for r in table.collect()} for table in orders]
+    left = [{key >> 8: r.left for key, r in table.items()} for table in rows]
+
+    def probability(key, order):
+        if not order:
+            return 1 / 256
+        if key in rows[order - 1]:
+            return rows[order - 1][key].probability
+        return left[order - 1].get(key >> 8, 1) * probability(key & (1 << 8 * (order - 1)) - 1, order - 1)
+
     for context in (b" the", b"the ", b"qqqq"):
-        keys = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert np.exp(model.log_probability(keys, perplexity.ORDER)).sum() == pytest.approx(1, abs=1e-6)
+        first = int.from_bytes(context, "big") << 8
+        assert sum(probability(first + byte, perplexity.ORDER) for byte in range(256)) == pytest.approx(1, abs=1e-6)
