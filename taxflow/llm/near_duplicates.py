@@ -55,7 +55,7 @@ class Sketcher:
 
     def __init__(self, shingle_words: int):
         self._size = shingle_words
-        self._places = np.ones(1, np.uint64)
+        self._places = np.full(1, _PLACE_FACTOR)
         self._hashed = np.empty((256, BANDS * BAND_ROWS), np.uint32)
 
     def word_hashes(self, text: str | None) -> np.ndarray:

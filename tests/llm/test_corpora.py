@@ -101,6 +101,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicate_report(docs.limit(0)).count() == 0
 
 
+def test_short_words_hash_alike_after_longer_ones():
+    sketcher = near_duplicates.Sketcher(2)
+    before = sketcher.sketch("a b c")
+    sketcher.sketch("some longer words")
+    assert sketcher.sketch("a b c") == before
+
+
 def test_repeated_rows_leave_one(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")] * 3 + [(None, "a b c d e f"), (2, None), (2, None)], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates.without_near_duplicates(docs).collect())) == [(1, "a b c d e f"), (2, None), (2, None)]
