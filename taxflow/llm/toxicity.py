@@ -14,15 +14,17 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxflow.llm.common import fit_logistic, in_fold, materialise, probability, read_table, sample_rows, slices
+from taxflow.llm.common import in_fold, materialise, probability, read_table, sample_rows, slices
 
 TOXIC_SCORE = 0.5
 FOLDS, HELD_OUT = 5, 0
-#: Labelled texts to learn from, per class, and texts whose votes train the label model.
-LABELLED_TEXTS, VOTED_TEXTS = 3000, 40_000
+#: Labelled texts to learn from, per class.
+LABELLED_TEXTS = 3000
 TERMS, TERM_LENGTHS = 240, (4, 5, 6, 8)
 #: A term belongs in the lexicon if it is this much likelier in toxic texts and that can't be chance:
 #: the log-likelihood ratio against the classes' overall shares rules out one case in ten thousand.
@@ -126,6 +128,34 @@ def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> np.
     return posterior
 
 
+def counted_hits(training: DataFrame, labelled: DataFrame, terms: list[str]) -> DataFrame:
+    """Each distinct set of terms with its votes and the training, clean and toxic texts that have it."""
+    voted = training.select(F.lit(None).cast("int").alias("label"), "text").union(labelled.select("label", "text"))
+    return voted.select("label", lexicon_hits(F.col("text"), terms).alias("hits")).groupBy("hits").agg(
+        F.count_if(F.col("label").isNull()).alias("texts"), F.count_if(F.col("label") == 0).alias("clean"),
+        F.count_if(F.col("label") == 1).alias("toxic")).withColumn("votes", _votes(F.col("hits")))
+
+
+def fit_terms(rows: DataFrame, terms: int) -> list[float]:
+    """Weights of the terms and a constant, last, of a ridge-regularised logistic regression.
+
+    `rows` has sets of terms (hits), their probability (posterior) and weight. Spark sums over all of
+    them, so their number is not limited.
+    """
+    total = rows.agg(F.sum("weight")).first()[0]
+    if not total or not terms:
+        share = rows.agg(F.sum(F.col("posterior") * F.col("weight"))).first()[0] / total if total else 0.5
+        return [*[0.0] * terms, float(np.log(share / (1 - share)))]
+    present = F.transform(F.sequence(F.lit(0), F.lit(terms - 1)), lambda n: F.array_contains("hits", n).cast("double"))
+    # A probability is a toxic and a clean example that share the weight.
+    sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("posterior").alias("part")),
+                              F.struct(F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("part"))))
+    examples = rows.select(array_to_vector(present).alias("features"), "weight", sides.alias("side")).select(
+        "features", "side.label", (F.col("weight") * F.col("side.part")).alias("weight"))
+    fitted = LogisticRegression(weightCol="weight", regParam=1 / total, standardization=False, tol=1e-7).fit(examples)
+    return [*map(float, fitted.coefficients), float(fitted.intercept)]
+
+
 def train_toxicity_score(docs: DataFrame, labels: DataFrame):
     """A function from a text column to a score column, learnt from `labels` (doc_id, toxic).
 
@@ -140,23 +170,16 @@ def train_toxicity_score(docs: DataFrame, labels: DataFrame):
     labelled = materialise(training.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label"), "labelled")
     terms = toxic_lexicon(labelled)
 
-    voted = sample_rows(training, VOTED_TEXTS, "doc_id").select(F.lit(None).cast("int").alias("label"), "text").union(
-        labelled.select("label", "text"))
-    hits = materialise(voted.select("label", lexicon_hits(F.col("text"), terms).alias("hits")), "votes")
-    table = hits.groupBy(_votes(F.col("hits")).alias("votes")).agg(
-        F.count_if(F.col("label").isNull()).alias("texts"), F.count_if(F.col("label") == 0).alias("clean"),
-        F.count_if(F.col("label") == 1).alias("toxic")).orderBy("votes").toPandas()
+    hits = materialise(counted_hits(training, labelled, terms), "votes")
+    table = hits.groupBy("votes").agg(*[F.sum(c).alias(c) for c in ("texts", "clean", "toxic")]).orderBy("votes").toPandas()
     voters = LEXICON_VOTERS + 3
     votes = (table["votes"].to_numpy(np.int64)[:, None] >> np.arange(voters) & 1).astype(float)
-    table["posterior"] = label_model(votes, table["texts"].to_numpy(float), table[["clean", "toxic"]].to_numpy(float))
-
-    # Equal sets of terms make one row, weighted by how many texts have them.
-    rows = hits.groupBy("hits").count().orderBy(F.col("count").desc(), "hits").limit(VOTED_TEXTS).select(
-        "hits", "count", _votes(F.col("hits")).alias("votes")).toPandas().merge(table[["votes", "posterior"]], on="votes")
-    features = np.zeros((len(rows), len(terms)))
-    for row, found in enumerate(rows["hits"]):
-        features[row, found] = 1
-    *weights, constant = map(float, fit_logistic(features, rows["posterior"].to_numpy(float), rows["count"].to_numpy(float)))
+    known = table[["clean", "toxic"]].to_numpy(float)
+    table["posterior"] = label_model(votes, table["texts"].to_numpy(float), known)
+
+    posterior = docs.sparkSession.createDataFrame(list(zip(table["votes"].tolist(), table["posterior"].tolist())), "votes int, posterior double")
+    weight = F.col("texts") + F.col("clean") + F.col("toxic")
+    *weights, constant = fit_terms(hits.join(F.broadcast(posterior), "votes").select("hits", "posterior", weight.alias("weight")), len(terms))
     weight_of = F.array(*map(F.lit, [*weights, 0.0]))
 
     def score(text: Column) -> Column:

@@ -138,6 +138,13 @@ def test_perplexity_bands_reject_bad_texts(spark):
     assert bad.rejected > 0.2 * bad.texts and good.rejected < 0.01 * good.texts, (bad, good)
 
 
+def test_all_texts_vote(spark):
+    texts = spark.range(90_000).select(F.concat(F.lit("horrible "), F.col("id") % 3).alias("text"))
+    labelled = spark.createDataFrame([("horrible", 1), ("fine", 0)], "text string, label int")
+    rows = {tuple(r.hits): (r.texts, r.clean, r.toxic) for r in toxicity.counted_hits(texts, labelled, ["horr"]).collect()}
+    assert rows == {(0,): (90_000, 0, 1), (): (0, 1, 0)}
+
+
 def test_held_out_labels_are_not_learnt(spark):
     ids = spark.range(200).where(in_fold(F.col("id"), toxicity.FOLDS, toxicity.HELD_OUT)).select(F.col("id").alias("doc_id"))
     docs = ids.withColumn("text", F.lit("horrible words"))
