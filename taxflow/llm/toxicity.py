@@ -136,6 +136,11 @@ def counted_hits(training: DataFrame, labelled: DataFrame, terms: list[str]) ->
         F.count_if(F.col("label") == 1).alias("toxic")).withColumn("votes", _votes(F.col("hits")))
 
 
+def class_weights(known: np.ndarray, totals: dict[int, int]) -> np.ndarray:
+    """Labelled clean and toxic texts that each one in `known` stands for, so that the prior is that of all labels."""
+    return np.array([totals.get(label, 0) / max(1, sampled) for label, sampled in enumerate(known.sum(axis=0))])
+
+
 def fit_terms(rows: DataFrame, terms: int) -> list[float]:
     """Weights of the terms and a constant, last, of a ridge-regularised logistic regression.
 
@@ -164,6 +169,7 @@ def train_toxicity_score(docs: DataFrame, labels: DataFrame):
     """
     usable = labels.select("doc_id", F.col("toxic").alias("label")).where(
         "doc_id IS NOT NULL AND label IN (0, 1)").where(~in_fold(F.col("doc_id"), FOLDS, HELD_OUT)).distinct()
+    totals = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
     chosen = sample_rows(usable.where("label = 1"), LABELLED_TEXTS, "doc_id").union(
         sample_rows(usable.where("label = 0"), LABELLED_TEXTS, "doc_id"))
     training = docs.select("doc_id", "text").where(~in_fold(F.col("doc_id"), FOLDS, HELD_OUT))
@@ -175,10 +181,11 @@ def train_toxicity_score(docs: DataFrame, labels: DataFrame):
     voters = LEXICON_VOTERS + 3
     votes = (table["votes"].to_numpy(np.int64)[:, None] >> np.arange(voters) & 1).astype(float)
     known = table[["clean", "toxic"]].to_numpy(float)
-    table["posterior"] = label_model(votes, table["texts"].to_numpy(float), known)
+    scale = class_weights(known, totals)
+    table["posterior"] = label_model(votes, table["texts"].to_numpy(float), known * scale)
 
     posterior = docs.sparkSession.createDataFrame(list(zip(table["votes"].tolist(), table["posterior"].tolist())), "votes int, posterior double")
-    weight = F.col("texts") + F.col("clean") + F.col("toxic")
+    weight = F.col("texts") + F.col("clean") * float(scale[0]) + F.col("toxic") * float(scale[1])
     *weights, constant = fit_terms(hits.join(F.broadcast(posterior), "votes").select("hits", "posterior", weight.alias("weight")), len(terms))
     weight_of = F.array(*map(F.lit, [*weights, 0.0]))
 

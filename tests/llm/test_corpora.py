@@ -145,6 +145,11 @@ def test_all_texts_vote(spark):
     assert rows == {(0,): (90_000, 0, 1), (): (0, 1, 0)}
 
 
+def test_sampled_labels_keep_the_share_of_classes():
+    known = np.array([[40.0, 10.0], [10.0, 40.0]])
+    assert (known * toxicity.class_weights(known, {0: 9000, 1: 1000})).sum(axis=0).tolist() == [9000, 1000]
+
+
 def test_held_out_labels_are_not_learnt(spark):
     ids = spark.range(200).where(in_fold(F.col("id"), toxicity.FOLDS, toxicity.HELD_OUT)).select(F.col("id").alias("doc_id"))
     docs = ids.withColumn("text", F.lit("horrible words"))
