@@ -46,8 +46,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
-def release_scratch(spark: SparkSession) -> int:
-    """Delete the intermediate tables this process created; returns how many were removed.
+def release_scratch(spark: SparkSession, *paths: str) -> int:
+    """Delete intermediate tables this process created, all or those at `paths`; returns how many.
 
     DataFrames that read them must not be used afterwards. Paths the caller passed in are never
     touched: only folders handed out by `scratch_path` in this process.
@@ -55,8 +55,9 @@ def release_scratch(spark: SparkSession) -> int:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    while _SCRATCH_MADE:
-        path = jvm.org.apache.hadoop.fs.Path(_SCRATCH_MADE.pop())
+    for made in [p for p in _SCRATCH_MADE if not paths or p in paths]:
+        _SCRATCH_MADE.remove(made)
+        path = jvm.org.apache.hadoop.fs.Path(made)
         fs = path.getFileSystem(conf)
         if fs.exists(path):
             fs.delete(path, True)
