@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from taxflow.functions.text import strip_controls
+
 # An optional sign followed by ASCII digits, nothing else (no spaces, no line ends).
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 _DIGITS = r"^[0-9]+\z"
@@ -42,9 +44,19 @@ def parse_digits(c: str | Column, to: str = "bigint") -> Column:
 
 
 def format_zip(c: str | Column) -> Column:
-    """Show an integer ZIP as five digits with leading zeros; longer numbers are not cut."""
-    c = _col(c)
-    return F.when(c.isNotNull(), F.format_string("%05d", c.cast("bigint")))
+    """Show a ZIP as the whole number it stands for, with zeros in front up to five digits.
+
+    '501' and '00501' are one ZIP; longer numbers stay whole. Text that isn't made of ASCII digits
+    only has no number and becomes null.
+    """
+    number = F.ltrim(_col(c).cast("string"), F.lit("0"))
+    return F.when(_col(c).cast("string").rlike(_DIGITS), F.lpad(number, F.greatest(F.length(number), F.lit(5)), F.lit("0")))
+
+
+def repair_zip(c: str | Column) -> Column:
+    """A ZIP text without characters U+0020 and below at its ends; one to four digits get zeros in front."""
+    text = strip_controls(c)
+    return F.when(text.rlike(r"^[0-9]{1,4}\z"), F.lpad(text, 5, "0")).otherwise(text)
 
 
 def path_year(file_name: str | Column) -> Column:

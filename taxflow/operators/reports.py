@@ -6,9 +6,12 @@ Range bounds and members are parameters; ordered sheets expose a 1-based `pos`.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxflow.functions import format_zip
 from taxflow.operators.measures import (
     filter_aggregate_range,
     filter_member,
@@ -77,13 +80,13 @@ def state_city_totals(df: DataFrame, state: str = "Florida", lo=7_143_704, hi=88
 
 
 def state_city_totals_by_peak(df: DataFrame, state: str = "Pennsylvania",
-                              lo=218_621, hi=1_376_483) -> DataFrame:
-    """As `state_city_totals`, ordered by each city's largest single tax (not shown)."""
+                              lo=218_621, hi=1_376_483, peak: str = "tax") -> DataFrame:
+    """As `state_city_totals`, ordered by each city's largest single tax (not shown), read from `peak`."""
     rows = filter_member(df, state=state)
     sums = rows.groupBy("city").agg(
         F.sum("tax").cast("bigint").alias("sum_tax"),
         F.sum("households").cast("bigint").alias("sum_households"),
-        F.max("tax").alias("max_tax"))
+        F.max(peak).alias("max_tax"))
     sums = filter_aggregate_range(sums, "sum_tax", lo, hi)
     return sums.select("city", "sum_tax", "sum_households", rank_column(
         [F.desc_nulls_last("max_tax"), F.asc_nulls_last("city")]))
@@ -115,3 +118,53 @@ def city_zip_totals(df: DataFrame, city: str = "Houston") -> DataFrame:
     long = unpivot_measures(sums, ["zip"], ["sum_tax", "sum_households"])
     return long.select("zip", "measure", F.col("value").cast("bigint").alias("value"), rank_column(
         [F.asc_nulls_last("zip"), F.asc("measure")]))
+
+
+def zip_payment_report(df: DataFrame) -> DataFrame:
+    """Rows and totals for every ZIP of every state and city, ZIPs shown as five digits (see `format_zip`)."""
+    return df.groupBy("state", "city", format_zip("zip").alias("zip")).agg(
+        F.count("*").alias("n_rows"), F.sum("tax").cast("bigint").alias("sum_tax"),
+        F.sum("households").cast("bigint").alias("sum_households"))
+
+
+# All sheets at once ---------------------------------------------------------------------------
+
+def zip_totals(df: DataFrame) -> DataFrame:
+    """Typed rows summed up by state, city and ZIP: everything the sheets need, in one row per ZIP.
+
+    tax and households hold sums, so that functions which sum them give the same totals as over the
+    rows; max_tax and max_households hold the largest single values.
+    """
+    return df.groupBy("state", "city", "zip").agg(
+        F.sum("tax").cast("bigint").alias("tax"), F.sum("households").cast("bigint").alias("households"),
+        F.max("tax").alias("max_tax"), F.max("households").alias("max_households"))
+
+
+def worksheets(totals: DataFrame) -> DataFrame:
+    """Every sheet with its default parameters from `zip_totals`: sheet, member, measure, value, pos.
+
+    pos is null where a sheet has no order. Each sheet is computed by its own function; peaks read
+    the largest values in place of the sums.
+    """
+    peaks = totals.select("state", "city", "zip", F.col("max_tax").alias("tax"), F.col("max_households").alias("households"))
+    sheets = {
+        "state_tax_ranking": state_tax_ranking(totals),
+        "state_tax_distribution": state_tax_distribution(totals),
+        "national_city_totals": national_city_totals(totals),
+        "state_city_tax": state_city_tax(totals),
+        "state_city_peaks": state_city_peaks(peaks),
+        "state_city_totals": state_city_totals(totals),
+        "state_city_totals_by_peak": state_city_totals_by_peak(totals, peak="max_tax"),
+        "city_top_zips": city_top_zips(totals),
+        "city_zip_totals": city_zip_totals(totals),
+    }
+    long = []
+    for name, sheet in sheets.items():
+        member = sheet.columns[0]
+        if "measure" not in sheet.columns:
+            measures = [c for c in sheet.columns if c not in (member, "pos")]
+            sheet = unpivot_measures(sheet, [c for c in sheet.columns if c not in measures], measures)
+        pos = F.col("pos") if "pos" in sheet.columns else F.lit(None)
+        long.append(sheet.select(F.lit(name).alias("sheet"), F.col(member).alias("member"), "measure",
+                                 F.col("value").cast("bigint").alias("value"), pos.cast("int").alias("pos")))
+    return functools.reduce(DataFrame.unionByName, long)

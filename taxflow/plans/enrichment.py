@@ -16,6 +16,7 @@ from taxflow.operators import clean as C
 from taxflow.operators import enrich as E
 from taxflow.operators.lookups import lookup_join
 from taxflow.operators.measures import rank_column
+from taxflow.operators.recover import recover_records
 from taxflow.session import require_disjoint
 from taxflow.sources import read_table, write_enriched, zip_dim
 
@@ -95,6 +96,42 @@ def clean_and_enrich_job(spark: SparkSession, lines_path: str, zip_path: str, ou
     write_enriched(E.clean_and_enrich(lines, checked), out_path, replace)
 
 
+def recover_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Records won back from landed lines that enrichment drops, with their origin and part of the line."""
+    return recover_records(landed_lines(spark, folder), directory(spark, folder), keep=ORIGIN)
+
+
+RECOVER_REJECTED_LINES_SQL = f"""
+WITH dim AS ({ZIP_DIM_SQL}),
+l AS (SELECT file_name, line_no, loaded_at, {_SPLIT_SQL} AS f FROM tax_lines),
+r AS (
+  SELECT file_name, line_no, loaded_at, 0 AS part, f FROM l WHERE len(f) = 6
+  UNION ALL
+  SELECT file_name, line_no, loaded_at, part,
+         CASE part WHEN 1 THEN list_append(f[1:5], f[6][:-37]) ELSE list_prepend(f[6][-36:], f[7:11]) END
+  FROM l, (VALUES (1), (2)) p(part)
+  WHERE len(f) = 11 AND regexp_matches(f[6], '[0-9A-Fa-f]{{8}}(-[0-9A-Fa-f]{{4}}){{3}}-[0-9A-Fa-f]{{12}}$')),
+s AS (
+  SELECT *, f[5] IN (SELECT zip FROM dim) AS known, regexp_replace(f[5], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS bare
+  FROM r WHERE len(list_filter(f, lambda x: NOT regexp_matches(x, '[^\x00-\x20]'))) = 0),
+t AS (
+  SELECT *, CASE WHEN known THEN f[5] WHEN regexp_full_match(bare, '[0-9]{{1,4}}') THEN lpad(bare, 5, '0') ELSE bare END AS key
+  FROM s WHERE part > 0 OR NOT known)
+SELECT file_name, line_no, loaded_at, part, dim.state, dim.city, f[3] AS tax, f[4] AS year, key AS zip, f[6] AS households
+FROM t JOIN dim ON t.key = dim.zip"""
+
+
+def recover_rejected_lines_job(spark: SparkSession, lines_path: str, zip_path: str, out_path: str,
+                               replace: bool = False) -> None:
+    """Write the records that `clean_and_enrich_job` drops but that can be won back, in its line format.
+
+    Its output and this one never hold the same record, so reports may read both folders.
+    """
+    require_disjoint(out_path, lines_path, zip_path)
+    checked = E.checked_directory(spark.read.text(zip_path))
+    write_enriched(recover_records(spark.read.text(lines_path), checked), out_path, replace)
+
+
 def zip_directory_guard(spark: SparkSession, folder: str) -> DataFrame:
     """Directory problems that must stop enrichment; empty when enrichment may run."""
     return E.directory_problems(read_table(spark, folder, "zip_lines"))

@@ -312,6 +312,18 @@ SELECT zip, measure, value,
 FROM long""")
 
 
+def zip_payment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax and household totals for every ZIP with its state and city, ZIPs shown as five digits."""
+    return R.zip_payment_report(merged_rows(spark, folder))
+
+
+ZIP_PAYMENT_REPORT_SQL = _typed("""
+SELECT state, city, CASE WHEN regexp_full_match(zip, '[0-9]+')
+         THEN CASE WHEN length(ltrim(zip, '0')) < 5 THEN lpad(ltrim(zip, '0'), 5, '0') ELSE ltrim(zip, '0') END END AS zip,
+       count(*) AS n_rows, CAST(sum(tax) AS BIGINT) AS sum_tax, CAST(sum(households) AS BIGINT) AS sum_households
+FROM typed GROUP BY 1, 2, 3""")
+
+
 # Sort-related reports over merged rows --------------------------------------------------------
 
 def ordered_state_groups(spark: SparkSession, folder: str) -> DataFrame:

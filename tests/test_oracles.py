@@ -6,9 +6,11 @@ import pytest
 
 from taxflow.plans import enrichment as EN
 from taxflow.plans import landing as LA
+from taxflow.plans import payers as PA
 from taxflow.plans import reports as RP
 from taxflow.plans import sorting as SO
 from taxflow.plans import validation as VA
+from taxflow.plans import worksheets as WO
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -52,6 +54,10 @@ CASES = [
     (LA.payer_zip_changes, LA.PAYER_ZIP_CHANGES_SQL),
     (EN.state_tax_growth, EN.STATE_TAX_GROWTH_SQL),
     (LA.redelivery_differences, LA.REDELIVERY_DIFFERENCES_SQL),
+    (EN.recover_rejected_lines, EN.RECOVER_REJECTED_LINES_SQL),
+    (PA.state_tax_change_sources, PA.STATE_TAX_CHANGE_SOURCES_SQL),
+    (RP.zip_payment_report, RP.ZIP_PAYMENT_REPORT_SQL),
+    (WO.refresh_worksheets, WO.REFRESH_WORKSHEETS_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
