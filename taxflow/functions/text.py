@@ -17,6 +17,10 @@ _EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # repetition keeps the matcher's stack flat however long a quoted field is.
 _CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*)'
 
+# As above, but a closing quote may be missing or be followed by plain text.
+_QUOTED_FIELD = r',("(?:[^"]++|"")*+(?:"[^,]*+)?+|[^,]*+)'
+_QUOTED_TEXT = r'^"((?:[^"]++|"")*+)'
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -79,6 +83,21 @@ def csv_field(fields: str | Column, i: int) -> Column:
     return unquote(field(fields, i))
 
 
+def quoted_fields(value: str | Column) -> Column:
+    """Fields of a CSV record (quotes still on) whose quoted texts may go on after the closing quote or lack one."""
+    v = _col(value)
+    return F.when(v.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), v), F.lit(_QUOTED_FIELD), 1)) \
+        .otherwise(F.split(v, ",", -1))
+
+
+def quoted_field(fields: str | Column, i: int) -> Column:
+    """Field `i` (0-based) of a `quoted_fields` array: its quoted text, then what follows as it stands."""
+    text = field(fields, i)
+    inner = F.regexp_extract(text, _QUOTED_TEXT, 1)
+    after = F.substring(text, F.length(inner) + 3, F.length(text))
+    return F.when(text.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(text)
+
+
 def ignore_case(c: str | Column) -> Column:
     """A case-free label: Unicode lower-casing, spaces kept."""
     return F.lower(_col(c))

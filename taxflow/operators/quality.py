@@ -8,11 +8,16 @@ from a small window over one summary row per block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxflow.functions import csv_field
-from taxflow.sources.enriched import CSV, with_csv_fields
+from taxflow.sources.enriched import typed_enriched_columns, with_csv_fields
+from taxflow.sources.files import file_splits
 
 GIB = 1 << 30
 # Lines per block when checking order within a file.
@@ -37,10 +42,9 @@ def line_bytes(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.select((F.octet_length(value) + 1).cast("bigint").alias("bytes"))
 
 
-def check_size(spark: SparkSession, path: str, min_gib: int = 10) -> DataFrame:
-    """Size check over the files under `path`, from file metadata only (contents are not read)."""
-    files = spark.read.format("binaryFile").load(path).select(F.col("length").alias("bytes"))
-    return size_check(files, min_gib)
+def file_bytes(spark: SparkSession, path: str) -> DataFrame:
+    """Bytes of each file under `path`, from file metadata only (contents are not read)."""
+    return spark.read.format("binaryFile").load(path).select(F.col("length").alias("bytes"))
 
 
 def adjacent_pairs(df: DataFrame, part: str = "file_name", order: str = "line_no",
@@ -87,23 +91,6 @@ def check_sorted_rows(df: DataFrame, part: str = "file_name", order: str = "line
     return _check_row(counted, name, F.col("observed") == 0, F.col("observed"))
 
 
-def check_sorted(spark: SparkSession, path: str, key_field: int = 0) -> DataFrame:
-    """Order check over comma-separated text files at `path`, on CSV field `key_field`.
-
-    Line order is recovered per file split: the split's start offset orders splits within a
-    file and an id taken at the scan orders lines within a split.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_no"), "value")
-    keyed = with_csv_fields(lines).select(
-        "file_name", "block_start", "line_no",
-        F.coalesce(F.when(csv_field(F.col(CSV), key_field) != "", csv_field(F.col(CSV), key_field)),
-                   F.lit("")).alias("state"))
-    return check_sorted_rows(keyed, block_col="block_start")
-
-
 def range_violation(col: str, lo: int, hi: int):
     """True unless the value is non-null and strictly between the bounds."""
     return ~F.coalesce((F.col(col) > lo) & (F.col(col) < hi), F.lit(False))
@@ -117,3 +104,58 @@ def check_range(df: DataFrame, col: str = "households", lo: int = 0, hi: int = 2
                      F.count_if(range_violation(col, lo, hi)).alias("observed"))
     passed = F.when(F.col("_n") > 0, F.col("observed") == 0)
     return _check_row(counted, name, passed, F.col("observed"))
+
+
+# Text files as one dataset ----------------------------------------------------------------------
+
+SPLITS = ("file_name string, block_start long, first_state string, last_state string, n_rows long, n_inversions long, "
+          "n_out_of_range long")
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per file split from its rows in scan order."""
+    done: list[list] = []
+    for batch in filter(len, batches):
+        names, starts, states, bad = (batch[c] for c in ("file_name", "block_start", "state", "out_of_range"))
+        later, earlier = slice(1, None), slice(None, -1)
+        new = np.append(True, pc.or_(pc.not_equal(names[later], names[earlier]), pc.not_equal(starts[later], starts[earlier])))
+        falls = np.append(False, pc.less(states[later], states[earlier])) & ~new
+        firsts = np.flatnonzero(new)
+        for start, end in zip(firsts, np.append(firsts[1:], len(batch))):
+            split = [names[start].as_py(), starts[start].as_py()]
+            first, last = states[start].as_py(), states[end - 1].as_py()
+            if not done or done[-1][:2] != split:
+                done.append([*split, first, first, 0, 0, 0])
+            now = done[-1]
+            now[5] += int(falls[start:end].sum()) + (first < now[3])
+            now[3], now[4], now[6] = last, now[4] + int(end - start), now[6] + bad[start:end].true_count
+    schema = pa.schema([(f.split()[0], pa.string() if f.endswith("string") else pa.int64()) for f in SPLITS.split(", ")])
+    yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in done], f.type) for i, f in enumerate(schema)], schema=schema)
+
+
+def split_summaries(spark: SparkSession, path: str, lo: int = 0, hi: int = 25_000) -> DataFrame:
+    """First and last state, inversions and rows out of range of every split of enriched text files.
+
+    A task sees the lines of a split in order, so nothing is shuffled or sorted.
+    """
+    rows = with_csv_fields(file_splits(spark, path)).select("file_name", "block_start", *typed_enriched_columns())
+    return rows.select("file_name", "block_start", F.coalesce("state", F.lit("")).alias("state"),
+                       range_violation("households", lo, hi).alias("out_of_range")).mapInArrow(_summarise, SPLITS)
+
+
+def with_edge_inversions(parts: DataFrame, order: list[str]) -> DataFrame:
+    """Add to n_inversions of each part whether its first state is smaller than the last one before it.
+
+    `parts` has one row per split or file with rows, so a single task can put them in order.
+    """
+    before = F.lag("last_state").over(Window.orderBy(*order))
+    edge = F.coalesce(F.col("first_state") < before, F.lit(False)).cast("bigint")
+    return parts.withColumn("n_inversions", F.col("n_inversions") + edge)
+
+
+def dataset_verdicts(parts: DataFrame, n_bytes: DataFrame, min_gib: int = 10) -> DataFrame:
+    """The 'size', 'sorted' and 'range' verdicts of a dataset from its parts (see `with_edge_inversions`)."""
+    totals = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_rows", "n_inversions", "n_out_of_range")])
+    return (size_check(n_bytes, min_gib)
+            .unionByName(_check_row(totals, "sorted", F.col("n_inversions") == 0, F.col("n_inversions")))
+            .unionByName(_check_row(totals, "range", F.when(F.col("n_rows") > 0, F.col("n_out_of_range") == 0), F.col("n_out_of_range"))))

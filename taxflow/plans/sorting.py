@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxflow.functions import bucket_of, field, parse_int
 from taxflow.operators import sorting as S
 from taxflow.operators.clean import FIELDS, drop_empty_lines, split_lines
+from taxflow.operators.lookups import lookup_join
+from taxflow.operators.positions import with_global_position
 from taxflow.plans.enrichment import ENRICHED_ROWS_SQL, enriched_rows
 from taxflow.plans.reports import JAVA_BUCKET_SQL
-from taxflow.operators.lookups import lookup_join
+from taxflow.plans.validation import validate_path
 from taxflow.session import BROADCAST_ROW_LIMIT, require_disjoint
-from taxflow.sources import ENRICHED_FIELDS, scan_lines, write_global_order, write_sorted
+from taxflow.sources import ENRICHED_FIELDS, read_table, scan_lines, write_global_order, write_sorted
+from taxflow.sources.enriched import typed_rows
+from taxflow.sources.files import publish, staging_path, write_ordered_files
 from taxflow.sources.lines import packed_splits
 from taxflow.sources.lines import SORTED_FIELDS
 
@@ -62,6 +66,41 @@ def merge_sorted_job(spark: SparkSession, folder: str, out_path: str, replace: b
     write_global_order(rows, [F.asc("state"), F.desc("tax")], out_path, replace)
 
 
+def merged_order(lines: DataFrame) -> DataFrame:
+    """Non-empty enriched lines with the state (null as empty text) and tax they are merged by."""
+    typed = typed_rows(lines.where(F.length("value") > 0), ("value",))
+    return typed.select(F.coalesce("state", F.lit("")).alias("state"), "tax", "value")
+
+
+def _by_state_and_tax() -> list[Column]:
+    return [F.asc("state"), F.desc_nulls_last("tax")]
+
+
+def merge_enriched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty merged line, unchanged, with its place in one dataset: state ascending, tax descending."""
+    rows = merged_order(read_table(spark, folder, "merged_lines"))
+    return with_global_position(rows, _by_state_and_tax(), label="merged-files").select("pos", "state", "tax", "value")
+
+
+def merge_enriched_files_job(spark: SparkSession, in_path: str, out_path: str, replace: bool = False,
+                             min_gib: int = 10) -> dict[str, bool | None]:
+    """Merge a folder of enriched text files into files merged-000.csv and on, in global order, and check them.
+
+    Lines stay as they are; empty ones are dropped. The files are written to a staging folder, checked
+    for size, state order and households range there, and published whatever the verdicts, which are
+    returned by name, except that files out of order are an error. `replace` allows an existing
+    output folder to be replaced.
+    """
+    require_disjoint(out_path, in_path)
+    staged = staging_path(spark, out_path, replace)
+    names = write_ordered_files(merged_order(spark.read.text(in_path, lineSep="\n")), _by_state_and_tax(), staged)
+    verdicts = {r.check_name: r.passed for r in validate_path(spark, staged, min_gib).collect()}
+    if not verdicts["sorted"]:
+        raise RuntimeError(f"the merged files in {staged} are not in order")
+    publish(spark, staged, names, out_path, replace)
+    return verdicts
+
+
 def sort_job(spark: SparkSession, in_path: str, out_path: str, key: str = "state",
              buckets: int = 100, rejects_path: str | None = None, split_hot_buckets: bool = False,
              max_split_bytes: int = 128_000_000, descending: bool = True) -> int:

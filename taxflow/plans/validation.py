@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxflow.functions import parse_int
 from taxflow.operators import quality as Q
 from taxflow.plans.reports import SCAN_ENRICHED_TYPED_SQL, merged_rows
-from taxflow.sources import households_text, read_table, typed_enriched_columns, with_csv_fields
+from taxflow.sources import households_text, read_table, with_csv_fields
 
 
 def _merged_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,18 +120,10 @@ VALIDATE_MERGED_FILE_SQL = "\nUNION ALL\n".join(
 
 
 def validate_path(spark: SparkSession, path: str, min_gib: int = 10) -> DataFrame:
-    """The three checks over merged text files at `path`.
+    """The three checks over merged text files at `path`, which in name order form one dataset.
 
-    Size comes from file metadata. Line order is recovered per file split: the split's start
-    offset orders splits within a file, and an id taken at the scan orders lines within a split.
+    Size comes from file metadata. Each file split is summed up by the task that reads it, and the
+    splits are compared in order, so the last state of a file counts against the first of the next.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_no"), "value")
-    rows = with_csv_fields(lines).select("file_name", "block_start", "line_no", *typed_enriched_columns())
-    states = rows.select("file_name", "block_start", "line_no",
-                         F.coalesce("state", F.lit("")).alias("state"))
-    return (Q.check_size(spark, path, min_gib)
-            .unionByName(Q.check_sorted_rows(states, block_col="block_start"))
-            .unionByName(Q.check_range(rows, "households", 0, 25_000)))
+    parts = Q.with_edge_inversions(Q.split_summaries(spark, path), ["file_name", "block_start"])
+    return Q.dataset_verdicts(parts, Q.file_bytes(spark, path), min_gib)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxflow.functions import csv_field, csv_fields, parse_int
@@ -19,8 +21,8 @@ def with_csv_fields(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.select("*", F.explode(F.array(csv_fields(value))).alias(CSV))
 
 
-def typed_enriched_columns() -> list:
-    """On rows with `_csv`: state, city, tax, year, zip, households from one CSV record.
+def typed_enriched_columns(read: Callable[[Column, int], Column] = csv_field) -> list[Column]:
+    """On rows with `_csv`: state, city, tax, year, zip, households from one CSV record, fields read by `read`.
 
     Fields are separated by commas; a double-quoted field may hold commas and doubled quotes.
     Text fields keep their text exactly; an empty field is null; missing fields are null and
@@ -30,7 +32,7 @@ def typed_enriched_columns() -> list:
     fields = F.col(CSV)
 
     def text(i: int):
-        v = csv_field(fields, i)
+        v = read(fields, i)
         return F.when(v != "", v)
 
     return [

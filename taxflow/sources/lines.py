@@ -83,8 +83,8 @@ def value_pool(pool_lines: DataFrame) -> DataFrame:
 
 def scan_value_pool(spark: SparkSession, path: str) -> DataFrame:
     """A draw pool read from text files, numbered in file order (file, split start, then line
-    within the split)."""
-    lines = spark.read.text(path).select(
+    within the split). Only a line feed ends a line."""
+    lines = spark.read.text(path, lineSep="\n").select(
         F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
                  F.monotonically_increasing_id()).alias("line_no"), "value")
     return value_pool(lines)
