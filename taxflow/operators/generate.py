@@ -3,8 +3,8 @@
 Every random choice is a keyed hash of (seed, purpose, row keys), so results do not depend on
 partitioning or task retries. Rows come from `spark.range` or from existing tables; names and
 ZIPs are drawn from small pools measured before they are broadcast. Per-batch choices rank
-rows inside batches of at most 1,000; choices over a whole shard use exact distributed
-positions (`positions`), so no shard is sorted by a single task.
+rows inside batches of at most 1,000; choices over a whole shard count draws in ranges to find
+the last one chosen (`sample_cuts`), so no shard is sorted.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from taxflow.functions import draw, draw_below, draw_between, join_fields, uuid4_from
-from taxflow.operators.lookups import with_group_sizes
+from taxflow.operators.lookups import measured_join, with_group_sizes
 from taxflow.operators.positions import _materialize, with_position_in_small_groups
 from taxflow.session import BROADCAST_ROW_LIMIT
 from taxflow.sources.lines import RAW_FIELDS
@@ -126,17 +126,32 @@ def carry_forward(rows: DataFrame, key_cols: list[str], year: int | Column, seed
     })
 
 
-def exact_drop_ranks(rows: DataFrame, group_cols: list[str], key_cols: list[str], seed: int,
-                     purpose: str) -> DataFrame:
-    """Add `_drop_rank`, a uniform random permutation (1..m) of the rows of each group.
+# Ranges that draws are counted in: the k-th smallest draw of a group of m rows lies among about m / 4096 of them.
+_RANGE_BITS = 12
 
-    Groups are shards or deliveries (one row each in the broadcast of group starts); a large
-    shard is range-split by the sort like any other.
+
+def sample_cuts(rows: DataFrame, groups: list[str], keys: list[str], percent: int, seed: int, purpose: str) -> DataFrame:
+    """Up to which draw rows belong to an exact sample: one row (`groups`, `_cut`) per group with a sample.
+
+    Of the m rows of a group, floor(m * percent / 100) have a `sample_place` up to `_cut`. Keys tell
+    rows apart. Draws are first counted in ranges; only the range that holds the last one is sorted.
     """
-    ranked = rows.withColumn("_u", draw(seed, purpose, *_cols(key_cols)))
-    out = with_position_in_small_groups(ranked, group_cols, ["_u", *key_cols], pos="_drop_rank",
-                                        label="drop-ranks")
-    return out.drop("_u")
+    drawn = rows.select(*groups, sample_place(keys, seed, purpose).alias("_place"))
+    drawn = drawn.withColumn("_range", F.shiftright("_place.draw", 60 - _RANGE_BITS))
+    counts = drawn.groupBy(*groups, "_range").agg(F.count("*").alias("_n"))
+    whole = Window.partitionBy(*groups)
+    before = F.sum("_n").over(whole.orderBy("_range")) - F.col("_n")
+    quota = F.floor(F.sum("_n").over(whole) * percent / 100)
+    last = counts.select(*groups, "_range", "_n", (quota - before).alias("_rank")).where("_rank BETWEEN 1 AND _n").drop("_n")
+    near = measured_join(drawn, materialize(last, "sample-ranges"), [*groups, "_range"])
+    rank = F.row_number().over(whole.orderBy("_place"))
+    cuts = near.withColumn("_nth", rank).where("_nth = _rank").select(*groups, F.col("_place").alias("_cut"))
+    return materialize(cuts, "sample-cuts")
+
+
+def sample_place(keys: list[str], seed: int, purpose: str) -> Column:
+    """A row's place in the random order of its group: its draw, then its keys."""
+    return F.struct(draw(seed, purpose, *_cols(keys)).alias("draw"), *keys)
 
 
 def derive_years(base: DataFrame, shard_cols: list[str], row_col: str, years: list[int], names: Pool,
@@ -147,18 +162,23 @@ def derive_years(base: DataFrame, shard_cols: list[str], row_col: str, years: li
     Per year and shard of m rows, k = floor(m * percent / 100) rows chosen uniformly are dropped
     and the rest carried forward; each dropped slot is taken by a new payer (origin 'new'),
     numbered 0..k-1 in drop order and blanked per batch like a base year. Shard and row keys
-    are kept, so each shard yields exactly m rows per year.
+    are kept, so each shard yields exactly m rows per year. Only the keys of dropped rows are sorted;
+    the base is read several times, so it should be a table rather than a long computation.
     """
-    with_k = (with_group_sizes(base, shard_cols, "_m").withColumn("_k", F.floor(F.col("_m") * percent / 100))
-              .withColumn("_year", F.explode(F.array(*[F.lit(y) for y in years]))))
     groups = ["_year", *shard_cols]
-    ranked = exact_drop_ranks(with_k, groups, [*groups, row_col], seed, "drop")
-    dropped = F.col("_drop_rank") <= F.col("_k")
-
-    carried = carry_forward(ranked.where(~dropped), [*shard_cols, row_col], F.col("_year"), seed) \
+    every = F.explode(F.array(*[F.lit(y) for y in years])).alias("_year")
+    keys = base.select(*shard_cols, row_col, every)
+    cuts = sample_cuts(keys, groups, [*groups, row_col], percent, seed, "drop")
+    place = sample_place([*groups, row_col], seed, "drop")
+    dropped = F.coalesce(place <= F.col("_cut"), F.lit(False))
+
+    kept = measured_join(base.select("*", every), cuts, groups, "left").where(~dropped).drop("_cut")
+    carried = carry_forward(kept, [*shard_cols, row_col], F.col("_year"), seed) \
         .withColumn("origin", F.lit("carried")).withColumn("blank_field", F.lit(None).cast("int"))
 
-    slots = ranked.where(dropped).select(*groups, row_col, "_k", (F.col("_drop_rank") - 1).alias("_j"))
+    slots = measured_join(keys, cuts, groups).where(dropped).select(*groups, row_col, place.alias("_place"))
+    slots = with_position_in_small_groups(slots, groups, ["_place"], pos="_nth", label="new-payers")
+    slots = with_group_sizes(slots, groups, "_k").select(*groups, row_col, "_k", (F.col("_nth") - 1).alias("_j"))
     fresh = fresh_payers(slots, [*groups, "_j"], F.col("_year"), names, zips, seed, purpose="new")
     fresh = blank_one_field(fresh, groups, "_j", "_k", [*groups, "_j"], percent, seed, purpose="new:blank")
     fresh = fresh.withColumn("origin", F.lit("new"))
@@ -190,10 +210,21 @@ def expand_copies(rows: DataFrame, identity: list[str], extra: list[str]) -> Dat
 def drop_exact_sample(rows: DataFrame, shard_cols: list[str], identity: list[str], percent: int = 20,
                       seed: int = 0) -> DataFrame:
     """Remove exactly floor(m * percent / 100) rows from every shard of m rows, uniformly and
-    without replacement; identical rows are separate candidates."""
-    extra = [c for c in rows.columns if c not in identity]
-    copies = expand_copies(rows, identity, extra)
-    ranked = exact_drop_ranks(with_group_sizes(copies, shard_cols, "_m"), shard_cols, [*identity, "_copy"],
-                              seed, "sample")
-    kept = ranked.where(F.col("_drop_rank") > F.floor(F.col("_m") * percent / 100))
-    return kept.select(*rows.columns)
+    without replacement; rows equal in `identity` are copies, but separate candidates.
+
+    Rows without copies are judged where they are read. Only identities are counted and shuffled; of
+    rows with copies, one is kept and repeated as often as copies remain.
+    """
+    counted = materialize(rows.groupBy(*identity).agg(F.count("*").alias("_copies")), "sample-identities")
+    copies = counted.select("*", F.explode(F.sequence(F.lit(0), (F.col("_copies") - 1).cast("int"))).alias("_copy"))
+    keys = [*identity, "_copy"]
+    cuts = sample_cuts(copies, shard_cols, keys, percent, seed, "sample")
+    remains = F.coalesce(sample_place(keys, seed, "sample") > F.col("_cut"), F.lit(True))
+
+    repeated = measured_join(copies.where("_copies > 1"), cuts, shard_cols, "left").groupBy(*identity) \
+        .agg(F.count_if(remains).alias("_remaining"))
+    repeated = materialize(repeated, "sample-copies")
+    judged = measured_join(measured_join(rows, repeated, identity, "left").withColumn("_copy", F.lit(0)), cuts, shard_cols, "left")
+    unique = judged.where(F.col("_remaining").isNull() & remains).select(*rows.columns)
+    copied = judged.where("_remaining > 0").dropDuplicates(identity)
+    return unique.unionByName(copied.select(*rows.columns, F.explode(F.sequence(F.lit(1), "_remaining"))).select(*rows.columns))

@@ -133,7 +133,7 @@ def extend_panel_from_seed(spark: SparkSession, folder: str, num_years: int = 3,
                            percent: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """Derived years from the landed 2001 files as seed; each seed file is one shard."""
     names, zips = pools(spark, folder)
-    base = seed_lines(spark, folder).withColumnRenamed("file_name", "shard")
+    base = G.materialize(seed_lines(spark, folder).withColumnRenamed("file_name", "shard"), "panel-seed")
     years = list(range(base_year, base_year + num_years))
     derived = G.derive_years(base, ["shard"], "line_no", years, names, zips, percent, seed)
     return G.with_line(derived).select(F.col("_year").alias("year"), "shard", "id", "name", "tax", "zip",
