@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxflow.functions import parse_digits
+from taxflow.operators.lookups import measured_join
+from taxflow.operators.positions import _materialize
 
 
 def _names(dims: str | list[str] | tuple[str, ...]) -> list[str]:
@@ -85,14 +87,50 @@ def count_distinct_by(df: DataFrame, dims, col: str = "zip", name: str = "n_zips
     return df.groupBy(*_names(dims)).agg(F.count_distinct(col).alias(name))
 
 
+# Values whose highest bits agree are sorted together once no more than this many bits are left.
+_SORTED_BITS = 20
+_BITS_PER_STEP = 12
+
+
 def percentile_by(df: DataFrame, dims, col: str = "tax", p: float = 0.95,
                   name: str = "p95_tax") -> DataFrame:
-    """Exact percentile with linear interpolation between neighbouring values.
+    """Exact percentile of an integer column with linear interpolation between neighbouring values.
 
-    Spark's exact percentile keeps a count per distinct value, which is bounded here by the
-    value domain, and merges partial states across tasks.
+    Rows are first counted by value. The values wanted are then found by narrowing: each step counts
+    ranges of values, 4,096 at a time, and keeps the range that holds the wanted place. So no task
+    holds more than a million values of a group, however many distinct ones it has.
     """
-    return df.groupBy(*_names(dims)).agg(F.percentile(col, p).cast("double").alias(name))
+    dims = _names(dims)
+    bits = 32 if df.schema[col].dataType.simpleString() in ("int", "smallint", "tinyint") else 64
+    counts = _materialize(df.groupBy(*dims, F.col(col).cast("bigint").alias("_value")).agg(F.count("*").alias("_n")), "value-counts")
+    groups = counts.groupBy(*dims).agg(F.sum(F.when(F.col("_value").isNotNull(), F.col("_n"))).alias("_k"))
+    place = F.lit(p) * (F.col("_k") - 1)
+    wanted = groups.where("_k > 0").select(*dims, F.explode(F.array_distinct(F.array(F.floor(place), F.ceil(place)))).alias("_place"))
+    wanted = wanted.select("*", F.col("_place").alias("_left"), F.lit(None).cast("bigint").alias("_start"))
+    shift = bits
+    while shift > _SORTED_BITS:
+        finer = max(shift - _BITS_PER_STEP, 0)
+        near = _values_near(counts, wanted, dims, shift)
+        ranges = near.groupBy(*dims, "_place", "_left", F.shiftright("_value", finer).alias("_start")).agg(F.sum("_n").alias("_n"))
+        wanted = _materialize(_holding_place(ranges, dims, "_start"), "value-ranges")
+        shift = finer
+    found = _holding_place(_values_near(counts, wanted, dims, shift).drop("_start"), dims, "_value").groupBy(*dims).agg(
+        F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+    value = F.col("_low") + (place - F.floor(place)) * (F.col("_high") - F.col("_low"))
+    return measured_join(groups, found, dims, "left").select(*dims, value.cast("double").alias(name))
+
+
+def _values_near(counts: DataFrame, wanted: DataFrame, dims: list[str], shift: int) -> DataFrame:
+    """Counted values in the range of each wanted place (a null range holds all)."""
+    joined = measured_join(counts.where("_value IS NOT NULL"), wanted, dims)
+    return joined.where(F.col("_start").isNull() | (F.shiftright("_value", shift) == F.col("_start")))
+
+
+def _holding_place(ranges: DataFrame, dims: list[str], order: str) -> DataFrame:
+    """The range or value of each group that holds the wanted place, and how many places of it lie before."""
+    before = F.sum("_n").over(Window.partitionBy(*dims, "_place").orderBy(order)) - F.col("_n")
+    return ranges.withColumn("_before", before).where("_left >= _before AND _left < _before + _n").select(
+        *dims, "_place", (F.col("_left") - F.col("_before")).alias("_left"), order)
 
 
 def sums_with_max_total(df: DataFrame, dims, col: str = "households") -> DataFrame:
