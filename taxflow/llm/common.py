@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import zstandard
@@ -47,6 +48,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+_held: dict[tuple, Any] = {}
+
+
+def held_by_worker(make: Callable[..., Any], *args: Any) -> Any:
+    """`make(*args)`, kept for the next task in the same Python worker until another object is asked for.
+
+    Automata, vocabularies and remembered words are large, and workers outlive the operator that
+    needed them, so a worker holds one such object at a time.
+    """
+    key = (make, *args)
+    if key not in _held:
+        _held.clear()
+        _held[key] = make(*args)
+    return _held[key]
+
+
 def slices(texts: Iterable[str | None], most_chars: int = 4_000_000) -> Iterator[list[str]]:
     """Consecutive groups of texts of about `most_chars`, so that working memory stays bounded.
 

@@ -8,7 +8,6 @@ are word positions, which map back to character offsets of the original text.
 
 from __future__ import annotations
 
-import functools
 import pickle
 import re
 from collections.abc import Iterator
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxflow.llm.common import ASCII_LOWER, materialise, read_table, slices
+from taxflow.llm.common import held_by_worker, ASCII_LOWER, materialise, read_table, slices
 
 WINDOW_WORDS = 10
 #: UTF-8 bytes of benchmark text per automaton; about 250 MB of memory in each worker. A larger
@@ -93,7 +92,6 @@ def _offsets(text: str, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(words[first][0], words[last][1]) for first, last in runs]
 
 
-@functools.lru_cache(maxsize=1)
 def _finder(items: bytes, window: int) -> PassageFinder:
     return PassageFinder(pickle.loads(items), window)
 
@@ -101,7 +99,7 @@ def _finder(items: bytes, window: int) -> PassageFinder:
 def _scan(text: Column, found: Column, items: bytes, window: int) -> Column:
     @F.pandas_udf(FOUND)
     def scan(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        finder = _finder(items, window)
+        finder = held_by_worker(_finder, items, window)
         for texts, before in batches:
             rows, earlier = [], zip(before["runs"], before["items"])
             for group in slices(texts):

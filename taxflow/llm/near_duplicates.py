@@ -15,7 +15,6 @@
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 
@@ -25,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxflow.llm.common import ASCII_LOWER, WHITE_SPACE, materialise, read_table, slices
+from taxflow.llm.common import ASCII_LOWER, WHITE_SPACE, held_by_worker, materialise, read_table, slices
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: A pair at similarity 0.8 shares no band with probability (1 - 0.8**5)**32, about 3 in a million.
@@ -95,15 +94,10 @@ class Sketcher:
         return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63), len(shingles), lowest.astype("<u4").tobytes()
 
 
-@functools.lru_cache(maxsize=2)
-def _sketcher(shingle_words: int) -> Sketcher:
-    return Sketcher(shingle_words)
-
-
 def sketch(text: Column, shingle_words: int) -> Column:
     @F.pandas_udf(SKETCH)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        sketcher = _sketcher(shingle_words)
+        sketcher = held_by_worker(Sketcher, shingle_words)
         for texts in batches:
             yield pd.DataFrame([sketcher.sketch(t) for group in slices(texts) for t in group],
                                columns=["class", "n_shingles", "signature"])
@@ -159,7 +153,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarit
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        shingles, found = _sketcher(shingle_words).shingles, []
+        shingles, found = held_by_worker(Sketcher, shingle_words).shingles, []
         for a, b in zip(left, right):
             x, y = shingles(a), shingles(b)
             common = len(np.intersect1d(x, y, assume_unique=True))
@@ -226,7 +220,7 @@ def _rare_shingle_pairs(members: DataFrame, shingle_words: int, similarity: floa
     """
     @F.pandas_udf("array<long>")
     def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([_sketcher(shingle_words).shingles(t).astype(np.int64) for t in texts])
+        return pd.Series([held_by_worker(Sketcher, shingle_words).shingles(t).astype(np.int64) for t in texts])
 
     rows = materialise(members.select("class", "group", F.explode(shingles("text")).alias("shingle")), "shingles")
     shared = rows.groupBy("shingle").agg(F.count("*").alias("holders"))

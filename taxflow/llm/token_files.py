@@ -10,7 +10,6 @@ do and a lost executor leaves nothing half written.
 
 from __future__ import annotations
 
-import functools
 import json
 import re
 import zlib
@@ -26,7 +25,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from taxflow.llm.common import dictionary_hash, read_table, sample_rows, shared_dictionary, slices, tokenizer_file
+from taxflow.llm.common import dictionary_hash, held_by_worker, read_table, sample_rows, shared_dictionary, slices, tokenizer_file
 from taxflow.session import scratch_path
 
 END_ID = 0
@@ -34,8 +33,8 @@ DICTIONARY_BYTES = 112 * 1024
 #: Documents whose ids the dictionary is trained on. It changes file sizes, never contents.
 DICTIONARY_DOCUMENTS = 400
 BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 20, 4096
-#: Distinct words a worker remembers before it starts afresh; about 75 MB.
-WORDS_REMEMBERED = 400_000
+#: Distinct words after which a worker forgets those it last used before as many others; about 60 MB in all.
+WORDS_REMEMBERED = 150_000
 #: Texts or words given to the tokenizer at a time; what it returns takes far more memory than the ids.
 ENCODED_AT_ONCE = 4096
 
@@ -43,6 +42,8 @@ BLOCK_SCHEMA = ("part int, block int, tokens_before long, n_tokens long, doc_ids
                 "lengths array<long>, offsets array<long>, id_bytes int, dictionary_hash string, payload binary")
 #: A space after a visible character: no token of a byte-level vocabulary joins across it.
 _WORD_BREAK = re.compile(r"(?<=[\w!-~]) ")
+#: Words that give the same tokens among others as alone; special tokens begin with <.
+_PLAIN_WORD = re.compile(r"(?:\w|[!-;=-~])+")
 
 
 class Encoder:
@@ -56,12 +57,29 @@ class Encoder:
                          and splits.get("use_regex", True) and not splits.get("add_prefix_space")
                          and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in rules["added_tokens"]))
         self.id_type = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
+        self._starts_word = np.zeros(1 + max(self._library.get_vocab().values()), bool)
+        self._starts_word[[i for token, i in self._library.get_vocab().items() if token.startswith("Ġ")]] = True  # A space.
         self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.id_type).tobytes() for start in range(0, len(texts), ENCODED_AT_ONCE)
                 for e in self._library.encode_batch_fast(texts[start:start + ENCODED_AT_ONCE], add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of words that follow a space; plain ones are encoded many at a time, then cut apart."""
+        plain = [w for w in words if _PLAIN_WORD.fullmatch(w)]
+        for start in range(0, len(plain), ENCODED_AT_ONCE):
+            some = plain[start:start + ENCODED_AT_ONCE]
+            ids = np.frombuffer(self._ids([" " + " ".join(some)])[0], self.id_type)
+            cuts = [*(np.flatnonzero(self._starts_word[ids]) * ids.itemsize).tolist(), ids.nbytes]
+            if len(cuts) != len(some) + 1:
+                raise ValueError("the vocabulary doesn't keep words apart")
+            data = ids.tobytes()
+            self._words.update(zip(some, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        others = [w for w in words if w not in self._words]
+        self._words.update(zip(others, self._ids([" " + word for word in others])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self._by_word:
             return self._ids(texts)
@@ -69,20 +87,16 @@ class Encoder:
         for text in texts:
             plain = "  " not in text and "<|" not in text and not text.endswith(" ")
             split.append(text.split(" ") if plain else _WORD_BREAK.split(text))
-        unknown = list(set().union(*(words[1:] for words in split)).difference(self._words))
-        if len(self._words) + len(unknown) > WORDS_REMEMBERED:
-            self._words.clear()
-            unknown = list(set().union(*(words[1:] for words in split)))
-        self._words.update(zip(unknown, self._ids([" " + word for word in unknown])))
+        if len(self._words) > WORDS_REMEMBERED:
+            self._words, self._older = {}, self._words
+        missing = set().union(*(words[1:] for words in split)).difference(self._words)
+        used_before = {word: self._older[word] for word in missing if word in self._older}
+        self._words.update(used_before)
+        self._learn([word for word in missing if word not in used_before])
         first = self._ids([words[0] for words in split])
         return [head + b"".join(map(self._words.__getitem__, words[1:])) for head, words in zip(first, split)]
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> Encoder:
-    return Encoder(tokenizer_json)
-
-
 def _write_block(rows: list[tuple], part: int, block: int, before: int, id_bytes: int, digest: str) -> dict:
     ids, lengths, frames = zip(*rows)
     return {"part": part, "block": block, "tokens_before": before, "n_tokens": sum(lengths), "doc_ids": list(ids),
@@ -99,7 +113,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     spark = docs.sparkSession
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = _encoder(tokenizer_json)
+    encoder = Encoder(tokenizer_json)
     end = np.array([end_id], encoder.id_type).tobytes()
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     samples = [ids for row in sample_rows(docs, DICTIONARY_DOCUMENTS, "doc_id").toLocalIterator()
@@ -110,7 +124,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         f"{path}/dictionary")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer_json)
+        encoder = held_by_worker(Encoder, tokenizer_json)
         compress = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         width = encoder.id_type.itemsize
         part, block, before, rows, size = TaskContext.get().partitionId(), 0, 0, [], 0
@@ -140,10 +154,11 @@ def _dictionary(spark: SparkSession, path: str) -> tuple[str, bytes]:
     return row.dictionary_hash, bytes(row.dictionary)
 
 
-def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None = None, checksums: bool = False) -> DataFrame:
     """Documents of a folder: doc_id, start (ids of all documents before it), n_tokens, ids (bytes), id_bytes.
 
     With `doc_ids`, only blocks holding one of them are read and only their frames are decompressed.
+    With `checksums`, the CRC-32 of the ids as 32-bit integers, ids_crc32, stands in for ids and id_bytes.
     """
     digest, dictionary = _dictionary(spark, path)
     blocks = spark.read.parquet(f"{path}/blocks")
@@ -172,11 +187,13 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
                         if len(ids) != b.lengths[i] * b.id_bytes:
                             raise ValueError(f"document {doc_id} has {len(ids)} bytes of ids, its index says "
                                              f"{b.lengths[i] * b.id_bytes}")
-                        rows.append((doc_id, starts[i], b.lengths[i], ids, b.id_bytes))
-                out = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids", "id_bytes"])
-                yield out.astype({"doc_id": "Int64"})
+                        held = (zlib.crc32(np.frombuffer(ids, f"<u{b.id_bytes}").astype("<u4")),) if checksums else (ids, b.id_bytes)
+                        rows.append((doc_id, starts[i], b.lengths[i], *held))
+                yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    return blocks.mapInPandas(read, "doc_id long, start long, n_tokens long, ids binary, id_bytes int")
+    held = "ids_crc32 long" if checksums else "ids binary, id_bytes int"
+    names = ["doc_id", "start", "n_tokens", *(["ids_crc32"] if checksums else ["ids", "id_bytes"])]
+    return blocks.mapInPandas(read, f"doc_id long, start long, n_tokens long, {held}")
 
 
 def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -189,10 +206,4 @@ def token_file_summary(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     spark = docs.sparkSession
     path = scratch_path(spark, "token-files")
     write_token_files(docs, path, tokenizer_path)
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series, id_bytes: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.frombuffer(i, f"<u{w}").astype("<u4").tobytes()) for i, w in zip(ids, id_bytes)],
-                         dtype="int64")
-
-    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", checksum("ids", "id_bytes").alias("ids_crc32"))
+    return read_token_files(spark, path, checksums=True)
