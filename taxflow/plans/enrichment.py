@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxflow.functions import parse_int
+from taxflow.functions import join_fields, parse_int
 from taxflow.operators import clean as C
 from taxflow.operators import enrich as E
+from taxflow.operators.directory import sorted_out_entries
 from taxflow.operators.lookups import lookup_join
 from taxflow.operators.measures import rank_column
 from taxflow.operators.recover import recover_records
 from taxflow.session import require_disjoint
 from taxflow.sources import read_table, write_enriched, zip_dim
+from taxflow.sources.files import numbered_lines
 
 ORIGIN = ("file_name", "line_no", "loaded_at")
 
@@ -96,6 +98,36 @@ def clean_and_enrich_job(spark: SparkSession, lines_path: str, zip_path: str, ou
     write_enriched(E.clean_and_enrich(lines, checked), out_path, replace)
 
 
+def prepare_zip_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable entries of the raw ZIP table: enrichment accepts them as lines zip,city,state."""
+    return sorted_out_entries(read_table(spark, folder, "zip_lines")).where("reason IS NULL").drop("reason")
+
+
+PREPARE_ZIP_DIRECTORY_SQL = r"""
+WITH f AS (
+  SELECT line_no, list_transform(regexp_extract_all(',' || value, ',("(?:[^"]|"")*"|[^,]*)', 1),
+    lambda x: regexp_replace(replace(CASE WHEN length(x) >= 2 AND left(x, 1) = '"' AND right(x, 1) = '"'
+                     THEN replace(x[2:-2], '""', '"') ELSE x END, ',', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f FROM zip_lines),
+e AS (SELECT line_no, CASE WHEN regexp_full_match(f[1], '[0-9]{1,4}') THEN lpad(f[1], 5, '0') ELSE f[1] END AS zip,
+             coalesce(f[2], '') AS city, coalesce(f[3], '') AS state FROM f),
+k AS (SELECT * FROM e WHERE regexp_full_match(zip, '[0-9]{5}') AND state <> ''
+      QUALIFY row_number() OVER (PARTITION BY zip ORDER BY line_no) = 1),
+s AS (SELECT lower(state) AS l, state AS usual FROM k GROUP BY state
+      QUALIFY row_number() OVER (PARTITION BY lower(state) ORDER BY count(*) DESC, state) = 1)
+SELECT line_no, zip, city, usual AS state FROM k JOIN s ON lower(k.state) = s.l"""
+
+
+def prepare_zip_directory_job(spark: SparkSession, zip_path: str, out_path: str, aside_path: str, replace: bool = False) -> None:
+    """Write the usable entries of a raw ZIP file as unquoted lines, and the others with their reason as CSV."""
+    require_disjoint(out_path, zip_path, aside_path)
+    require_disjoint(aside_path, zip_path)
+    entries = sorted_out_entries(numbered_lines(spark, zip_path))
+    mode = "overwrite" if replace else "errorifexists"
+    usable = entries.where("reason IS NULL").orderBy("line_no").select(join_fields(["zip", "city", "state"]).alias("value"))
+    usable.write.mode(mode).text(out_path)
+    entries.where("reason IS NOT NULL").orderBy("line_no").write.mode(mode).csv(aside_path, header=True)
+
+
 def recover_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Records won back from landed lines that enrichment drops, with their origin and part of the line."""
     return recover_records(landed_lines(spark, folder), directory(spark, folder), keep=ORIGIN)

@@ -58,6 +58,10 @@ CASES = [
     (PA.state_tax_change_sources, PA.STATE_TAX_CHANGE_SOURCES_SQL),
     (RP.zip_payment_report, RP.ZIP_PAYMENT_REPORT_SQL),
     (WO.refresh_worksheets, WO.REFRESH_WORKSHEETS_SQL),
+    (PA.top_payer_tax_shares, PA.TOP_PAYER_TAX_SHARES_SQL),
+    (PA.complete_payer_panel, PA.COMPLETE_PAYER_PANEL_SQL),
+    (PA.release_zip_statistics, PA.RELEASE_ZIP_STATISTICS_SQL),
+    (EN.prepare_zip_directory, EN.PREPARE_ZIP_DIRECTORY_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from taxflow.functions import format_zip, repair_zip
 from taxflow.operators import reports as R
 from taxflow.operators.enrich import DirectoryError, checked_directory, clean_and_enrich
+from taxflow.operators.payers import releasable_totals
 from taxflow.operators.recover import recover_records
 from taxflow.plans import enrichment, payers, worksheets
 
@@ -114,3 +115,27 @@ def test_directory_with_repeated_or_short_lines_stops_enrichment(spark, tmp_dir)
     assert found == {("1", "repeated", 2), ("2", "short", 1), ("3", "short", 1), ("3", "repeated", 2)}
     with pytest.raises(DirectoryError):
         checked_directory(spark.read.parquet(f"{tmp_dir}/zip_lines.parquet").select(F.col("value")))
+
+
+def test_prepared_directory_is_accepted(spark, tmp_dir):
+    # A made-up raw ZIP table with a header, quoted names, repeats and odd spellings.
+    lines = ["zip,city,state", '501,"Lin Heights, East",Ohio', "00501,Again,Ohio", " 77036 ,Houston,TEXAS", "77037,Houston,Texas ",
+             "77038,,Texas", "77039,Nowhere", "1234567,Long,Ohio", ""]
+    os.makedirs(f"{tmp_dir}/raw")
+    with open(f"{tmp_dir}/raw/zips.csv", "w") as out:
+        out.write("\n".join(lines) + "\n")
+    enrichment.prepare_zip_directory_job(spark, f"{tmp_dir}/raw", f"{tmp_dir}/out", f"{tmp_dir}/aside")
+    written = spark.read.text(f"{tmp_dir}/out")
+    assert sorted(r.value for r in written.collect()) == [
+        "00501,Lin Heights East,Ohio", "77036,Houston,Texas", "77037,Houston,Texas", "77038,,Texas"]
+    assert checked_directory(written).n_rows == 4
+    aside = {r.line_no: r.reason for r in spark.read.csv(f"{tmp_dir}/aside", header=True).collect()}
+    assert aside == {"0": "zip", "2": "repeated", "6": "state", "7": "zip", "8": "zip"}
+
+
+def test_no_released_row_stands_for_few_payers(spark):
+    # Payers per ZIP: a has 6, b has 5, c has 2, one of whom also pays in b; the second area has too few of all.
+    rows = [("x", "a", f"p{i}", 1) for i in range(6)] + [("x", "b", f"q{i}", 10) for i in range(5)] + [
+        ("x", "c", "q0", 100), ("x", "c", "r", 100), ("x", "c", "r", 100), ("y", "a", "p0", 7)]
+    found = releasable_totals(spark.createDataFrame(rows, "area string, zip string, id string, tax int"), ["area"], "zip")
+    assert sorted(map(tuple, found.collect()), key=str) == [("x", "a", 1, 6, 6), ("x", None, 2, 6, 350)]
