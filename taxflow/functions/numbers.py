@@ -32,11 +32,6 @@ def parse_int(c: str | Column, on_error: str = "null") -> Column:
     return parsed
 
 
-def is_int32_text(c: str | Column) -> Column:
-    """True when the text parses with `parse_int`."""
-    return F.coalesce(parse_int(c).isNotNull(), F.lit(False))
-
-
 def parse_digits(c: str | Column, to: str = "bigint") -> Column:
     """Read text made of ASCII digits only as a number; anything else is null."""
     c = _col(c)

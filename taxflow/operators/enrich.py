@@ -107,10 +107,3 @@ def clean_and_enrich(lines: DataFrame, directory: Directory,
     """
     raw = clean_lines(lines, keep=keep)
     return project_enriched(join_zip_dim(raw, directory), keep=keep)
-
-
-def enrich_or_miss(lines: DataFrame, directory: Directory,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Clean lines left-joined to the directory; `state` is null for a ZIP miss."""
-    raw = clean_lines(lines, keep=keep)
-    return join_zip_dim(raw, directory, how="left")

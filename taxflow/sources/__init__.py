@@ -14,7 +14,6 @@ from taxflow.sources.lines import (
     ZIP_DIM_FIELDS,
     read_table,
     scan_lines,
-    scan_small_files,
     scan_value_pool,
     scan_zip_dim,
     value_pool,
@@ -25,6 +24,6 @@ from taxflow.sources.sinks import write_enriched, write_global_order, write_sort
 __all__ = [
     "households_text", "parse_enriched", "scan_enriched", "typed_enriched_columns", "with_csv_fields",
     "ENRICHED_FIELDS", "RAW_FIELDS", "SORTED_FIELDS", "ZIP_DIM_FIELDS", "read_table", "scan_lines",
-    "scan_small_files", "scan_value_pool", "scan_zip_dim", "value_pool", "zip_dim",
+    "scan_value_pool", "scan_zip_dim", "value_pool", "zip_dim",
     "write_enriched", "write_global_order", "write_sorted", "write_year_shards",
 ]

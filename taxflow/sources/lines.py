@@ -30,16 +30,6 @@ def scan_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     return spark.read.text(path, lineSep=line_sep).select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
-def scan_small_files(spark: SparkSession, path: str, max_split_bytes: int = 128_000_000) -> DataFrame:
-    """Read many small text files packed into splits of at most `max_split_bytes` each.
-
-    The split size is a session setting read when the scan runs, so it stays set on the session;
-    `packed_splits` scopes it to one job.
-    """
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(max_split_bytes))
-    return scan_lines(spark, path)
-
-
 @contextmanager
 def packed_splits(spark: SparkSession, max_split_bytes: int = 128_000_000):
     """Set the file split size for the jobs run inside the block, then restore the setting."""
