@@ -33,8 +33,9 @@ DICTIONARY_BYTES = 112 * 1024
 #: Documents whose ids the dictionary is trained on. It changes file sizes, never contents.
 DICTIONARY_DOCUMENTS = 400
 BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 20, 4096
-#: Distinct words after which a worker forgets those it last used before as many others; about 60 MB in all.
-WORDS_REMEMBERED = 150_000
+#: Distinct words after which a worker forgets those it last used before as many others. Most of the work
+#: is encoding words a worker doesn't know; remembering twice this many takes about 280 MB.
+WORDS_REMEMBERED = 700_000
 #: Texts or words given to the tokenizer at a time; what it returns takes far more memory than the ids.
 ENCODED_AT_ONCE = 4096
 
@@ -49,7 +50,8 @@ _PLAIN_WORD = re.compile(r"(?:\w|[!-;=-~])+")
 class Encoder:
     """Token ids of texts as little-endian bytes, each distinct word encoded once per worker."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, words_remembered: int = WORDS_REMEMBERED):
+        self._most_words = words_remembered
         self._library = Tokenizer.from_str(tokenizer_json)
         rules = json.loads(tokenizer_json)
         splits = rules.get("pre_tokenizer") or {}
@@ -87,7 +89,7 @@ class Encoder:
         for text in texts:
             plain = "  " not in text and "<|" not in text and not text.endswith(" ")
             split.append(text.split(" ") if plain else _WORD_BREAK.split(text))
-        if len(self._words) > WORDS_REMEMBERED:
+        if len(self._words) > self._most_words:
             self._words, self._older = {}, self._words
         missing = set().union(*(words[1:] for words in split)).difference(self._words)
         used_before = {word: self._older[word] for word in missing if word in self._older}
@@ -104,12 +106,14 @@ def _write_block(rows: list[tuple], part: int, block: int, before: int, id_bytes
             "dictionary_hash": digest, "payload": b"".join(frames)}
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID,
+                      words_remembered: int = WORDS_REMEMBERED) -> None:
     """Encode every text, end it with `end_id` and write the ids in ascending order of doc_id.
 
     Null ids come first; rows that share an id are ordered by a hash of their text, so equal rows
     may swap places but never change the files' contents. A null text is empty and leaves only the
-    end id. An existing folder is never overwritten. Only doc_id and text are read.
+    end id. An existing folder is never overwritten. Only doc_id and text are read. Fewer
+    `words_remembered` save memory and cost time; the files are the same.
     """
     spark = docs.sparkSession
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -124,7 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         f"{path}/dictionary")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = held_by_worker(Encoder, tokenizer_json)
+        encoder = held_by_worker(Encoder, tokenizer_json, words_remembered)
         compress = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         width = encoder.id_type.itemsize
         part, block, before, rows, size = TaskContext.get().partitionId(), 0, 0, [], 0
@@ -201,9 +205,9 @@ def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str |
     return token_file_summary(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
 
 
-def token_file_summary(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def token_file_summary(docs: DataFrame, tokenizer_path: str, words_remembered: int = WORDS_REMEMBERED) -> DataFrame:
     """Write token files and read them back: doc_id, start, n_tokens and the CRC-32 of the ids as 32-bit integers."""
     spark = docs.sparkSession
     path = scratch_path(spark, "token-files")
-    write_token_files(docs, path, tokenizer_path)
+    write_token_files(docs, path, tokenizer_path, words_remembered=words_remembered)
     return read_token_files(spark, path, checksums=True)
