@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxflow.operators.lookups import measured_join
 from taxflow.session import scratch_path
 
 _INDEX_BITS = 33
@@ -94,3 +95,22 @@ def with_group_position(df: DataFrame, groups: list[str], order: list[str | Colu
     return (ranked.join(keyed, cond)
             .withColumn(pos, (F.col("_g") - F.col("_start") + 1).cast("bigint"))
             .drop("_g", "_start", "_part", "_k__part", *[f"_k_{g}" for g in groups]))
+
+
+def numbered_in_groups(df: DataFrame, groups: list[str], pos: str = "pos", size: str = "size",
+                       label: str = "group-numbers") -> DataFrame:
+    """Number the rows of each group from 1 in no particular order, and add the group's row count.
+
+    No row leaves its partition: each partition sorts its own rows by group, and the rows that earlier
+    partitions hold of a group are added. Null group values form their own group.
+    """
+    sorted_rows = df.sortWithinPartitions(*groups).withColumn("_rid", F.monotonically_increasing_id())
+    tagged = _materialize(sorted_rows, label).withColumn("_part", F.shiftright("_rid", _INDEX_BITS))
+    runs = tagged.groupBy("_part", *groups).agg(F.min("_rid").alias("_first"), F.count("*").alias("_n"))
+    group = Window.partitionBy(*groups)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("_part", *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                       F.sum("_n").over(group).alias(size))
+    return (measured_join(tagged, _materialize(runs, f"{label}-runs"), ["_part", *groups])
+            .withColumn(pos, F.col("_before") + F.col("_rid") - F.col("_first") + 1)
+            .drop("_rid", "_part", "_first", "_before"))

@@ -10,8 +10,8 @@ from taxflow.functions import path_year
 from taxflow.operators import clean as C
 from taxflow.operators import enrich as E
 from taxflow.operators import landing as L
-from taxflow.operators.lookups import measured_join, with_group_sizes
-from taxflow.operators.positions import with_group_position
+from taxflow.operators.lookups import measured_join
+from taxflow.operators.positions import numbered_in_groups
 from taxflow.plans.enrichment import CLEAN_LINES_BASE_SQL, ORIGIN, ZIP_DIM_SQL, directory, landed_lines
 from taxflow.session import require_disjoint
 from taxflow.sources import read_table, value_pool, zip_dim
@@ -152,12 +152,10 @@ FROM clean JOIN dim ON clean.zip = dim.zip"""
 def year_shards(lines: DataFrame) -> DataFrame:
     """Landed lines with their path year and a shard: 10 per year, or 100 when the year has at
     least 10,000 lines; shard sizes within a year differ by at most one."""
-    rows = lines.select(path_year("file_name").alias("year"), "file_name", "loaded_at", "line_no", "value")
-    ranked = with_group_position(rows, ["year"], ["file_name", "loaded_at", "line_no", "value"],
-                                 pos="_pos", label="year-shards")
+    rows = lines.select(path_year("file_name").alias("year"), "value")
+    numbered = numbered_in_groups(rows, ["year"], "_pos", "_n", label="year-shards")
     shards = F.when(F.col("_n") >= 10_000, F.lit(100)).otherwise(F.lit(10))
-    return (with_group_sizes(ranked, ["year"], "_n")
-            .select("year", ((F.col("_pos") - 1) % shards).cast("int").alias("shard"), "value"))
+    return numbered.select("year", (F.col("_pos") % shards).cast("int").alias("shard"), "value")
 
 
 def write_year_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ import threading
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from taxflow.functions import parse_int
@@ -64,10 +64,13 @@ def state_partitions(spark: SparkSession) -> int:
 
 
 def keyed_totals(rows: DataFrame, keys: list[str | Column], aggs: list[Column], changes_path: str,
-                 checkpoint: str, available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
-    """Maintain running aggregates per key; each micro-batch writes its changed keys."""
+                 checkpoint: str, available_now: bool = True, partitions: int | None = None,
+                 changed: Column | None = None) -> StreamingQuery:
+    """Maintain running aggregates per key; each micro-batch writes its changed keys, or those of
+    them that satisfy `changed`."""
     spark = rows.sparkSession
     totals = rows.groupBy(*keys).agg(*aggs)
+    totals = totals if changed is None else totals.where(changed)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes_path}/_batch={batch_id}")
@@ -97,14 +100,20 @@ def _start_with_partitions(spark: SparkSession, writer, partitions: int) -> Stre
             spark.conf.set(key, before)
 
 
-def latest_totals(spark: SparkSession, changes_path: str, keys: list[str], schema: StructType) -> DataFrame:
-    """Current totals: for every key, its change from the latest micro-batch."""
+def read_changes(spark: SparkSession, changes_path: str, schema: StructType) -> DataFrame:
+    """What the micro-batches of a `keyed_totals` query wrote, with the number of each as `_batch`."""
+    schema = StructType([*schema.fields, StructField("_batch", LongType())])
     try:
-        changes = spark.read.parquet(changes_path)
+        return spark.read.schema(schema).parquet(changes_path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
+
+
+def latest_totals(spark: SparkSession, changes_path: str, keys: list[str], schema: StructType) -> DataFrame:
+    """Current totals: for every key, its change from the latest micro-batch."""
+    changes = read_changes(spark, changes_path, schema)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -139,6 +148,11 @@ def payer_aggs() -> list[Column]:
     return [F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("n_lines")]
 
 
+def first_arrival_aggs() -> list[Column]:
+    """Time of the micro-batch (`batch`) that first held a payer, and the earliest arrival within it."""
+    return [F.min(F.struct("batch", F.col("loaded_at").alias("seen_at"))).alias("first")]
+
+
 def clean_payer_lines(lines: DataFrame) -> DataFrame:
     """Clean landed lines of a stream as (id, loaded_at)."""
     return C.clean_lines(lines, keep=("loaded_at",)).select("id", "loaded_at")

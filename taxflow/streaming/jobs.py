@@ -11,21 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from taxflow.operators import enrich as E
 from taxflow.operators import landing as L
+from taxflow.session import scratch_path
 from taxflow.streaming import deliveries as D
 
 
+def _directory_at_start(zip_lines: DataFrame) -> E.Directory:
+    """The checked ZIP directory as it is now: the query joins this copy for as long as it runs,
+    whatever happens to the table it came from."""
+    path = scratch_path(zip_lines.sparkSession, "stream-directory")
+    zip_lines.write.parquet(path)
+    return E.checked_directory(zip_lines.sparkSession.read.schema(zip_lines.schema).parquet(path))
+
+
 def enrichment_stream(spark: SparkSession, landing_path: str, schema: StructType, zip_lines: DataFrame,
                       out_path: str, checkpoint: str, files_per_batch: int = 1,
                       available_now: bool = True) -> StreamingQuery:
     """Clean and enrich arriving lines into a Parquet table, exactly once.
 
-    The ZIP directory is checked (repeated ZIPs, short lines) before the query starts.
+    The ZIP directory is checked (repeated ZIPs, short lines) and copied before the query starts.
     """
-    checked = E.checked_directory(zip_lines)
+    checked = _directory_at_start(zip_lines)
     stream = D.read_deliveries(spark, landing_path, schema, files_per_batch)
     return D.append_to_table(D.enrich_stream(stream, checked), out_path, checkpoint, available_now)
 
@@ -49,7 +58,7 @@ def state_totals_stream(spark: SparkSession, landing_path: str, schema: StructTy
                         changes_path: str, checkpoint: str, files_per_batch: int = 1,
                         available_now: bool = True) -> StreamingQuery:
     """Running counted tax and enriched rows per state, updated per arriving micro-batch."""
-    checked = E.checked_directory(zip_lines)
+    checked = _directory_at_start(zip_lines)
     rows = D.enrich_stream(D.read_deliveries(spark, landing_path, schema, files_per_batch), checked)
     return D.keyed_totals(rows, ["state"], D.state_tax_aggs(), changes_path, checkpoint, available_now)
 
@@ -88,16 +97,31 @@ PAYER_SCHEMA = StructType([
 def first_seen_streams(spark: SparkSession, landing_path: str, schema: StructType, first_seen_path: str,
                        changes_path: str, checkpoint_dir: str, files_per_batch: int = 1,
                        available_now: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries over clean arriving lines: one appends each payer id once, at its first
-    arrival, to a first-seen table (its state remembers every id); the other keeps per-id
-    first arrival time and line count."""
+    """Two queries over clean arriving lines: one writes each payer id once, when it first arrives,
+    with the earliest arrival time among its lines of that micro-batch; the other keeps per-id
+    first arrival time and line count.
+
+    The state of the first query remembers every id with the time of its first micro-batch. That
+    time is stored with the batch, so a replay gives the same rows. It is the clock of Spark's
+    driver, which must not be set back between two batches.
+    """
     payers = D.clean_payer_lines(D.read_deliveries(spark, landing_path, schema, files_per_batch))
-    first = payers.dropDuplicates(["id"]).select("id", F.col("loaded_at").alias("first_seen_at"))
-    emit = D.append_to_table(first, first_seen_path, f"{checkpoint_dir}/first", available_now)
+    emit = D.keyed_totals(payers.withColumn("batch", F.current_timestamp()), ["id"], D.first_arrival_aggs(), first_seen_path,
+                          f"{checkpoint_dir}/first", available_now, changed=F.col("first.batch") == F.current_timestamp())
     totals = D.keyed_totals(payers, ["id"], D.payer_aggs(), changes_path, f"{checkpoint_dir}/totals", available_now)
     return emit, totals
 
 
+FIRST_SEEN_SCHEMA = StructType([
+    StructField("id", StringType()),
+    StructField("first", StructType([StructField("batch", TimestampType()), StructField("seen_at", TimestampNTZType())]))])
+
+
+def first_seen_payers(spark: SparkSession, first_seen_path: str) -> DataFrame:
+    """Every payer id written so far by `first_seen_streams`: (id, first_seen_at)."""
+    return D.read_changes(spark, first_seen_path, FIRST_SEEN_SCHEMA).select("id", F.col("first.seen_at").alias("first_seen_at"))
+
+
 def payer_totals(spark: SparkSession, changes_path: str) -> DataFrame:
     """One row per payer id: first arrival time and all its clean lines."""
     return D.latest_totals(spark, changes_path, ["id"], PAYER_SCHEMA)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from taxflow.operators.positions import with_global_position, with_group_position
+from taxflow.operators.positions import numbered_in_groups, with_global_position, with_group_position
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +87,15 @@ def test_positions_of_empty_input(spark, rows):
     assert with_global_position(empty, ["id"]).count() == 0
     assert with_group_position(empty, ["state"], ["id"]).count() == 0
     assert with_position_in_small_groups(empty.withColumn("b", F.lit(1)), "b", ["id"]).count() == 0
+
+
+def test_numbers_in_groups_leave_no_gap_and_move_no_row(spark, rows):
+    spread = rows.repartition(6)
+    numbered = numbered_in_groups(spread, ["state"])
+    found = {}
+    for r in numbered.collect():
+        found.setdefault(r.state, []).append((r.pos, r["size"]))
+    for state, n in rows.groupBy("state").count().collect():
+        assert sorted(found[state], key=str) == sorted(((i + 1, n) for i in range(n)), key=str)
+    assert sorted(r.id for r in numbered.collect()) == list(range(3000))
+    assert numbered_in_groups(rows.limit(0), ["state"]).count() == 0

@@ -71,10 +71,55 @@ def test_first_seen_streams(spark, landed):
         F.min("loaded_at").alias("t"), F.count("*").alias("n")).collect()}
     got = {r.id: (r.first_loaded_at, r.n_lines) for r in J.payer_totals(spark, f"{work}/payers").collect()}
     assert got == expected
-    first = spark.read.parquet(f"{work}/first")
+    first = J.first_seen_payers(spark, f"{work}/first")
     assert first.count() == first.select("id").distinct().count() == len(expected)
 
 
+def test_first_arrival_within_a_batch_is_the_earliest_and_stays(spark):
+    work = scratch_path(spark, "first-arrival-test")
+    # Made-up payer lines: both payers occur many times, in the second delivery with earlier arrivals too.
+    def deliver(name, payers, day):
+        rows = spark.range(400).select(
+            F.lit("year=2001/0.csv").alias("file_name"), F.col("id").alias("line_no"),
+            F.expr(f"timestamp_ntz'2020-01-{day:02d} 12:00:00' - make_dt_interval(0, 0, cast(id as int))").alias("loaded_at"),
+            F.concat(F.element_at(F.array(*map(F.lit, payers)), (F.col("id") % len(payers) + 1).cast("int")),
+                     F.lit(",Ann,75001,10,2001,3")).alias("value"))
+        rows.repartition(5).write.parquet(f"{work}/landing/{name}")
+        return rows
+
+    def run_once():
+        for query in J.first_seen_streams(spark, f"{work}/landing/*/*.parquet", schema, f"{work}/first", f"{work}/totals",
+                                          f"{work}/ck", 100):
+            D.run(query)
+        return {r.id: str(r.first_seen_at) for r in J.first_seen_payers(spark, f"{work}/first").collect()}
+
+    schema = deliver("a", ["p0", "p1"], 20).schema
+    seen = {"p0": "2020-01-20 05:22:00", "p1": "2020-01-20 05:21:00"}
+    assert run_once() == seen
+    deliver("b", ["p1", "p2"], 10)
+    assert run_once() == seen | {"p2": "2020-01-10 05:21:00"}
+    assert J.first_seen_payers(spark, f"{work}/first").count() == 3
+
+
+def test_running_stream_keeps_the_directory_it_started_with(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    lines = read_table(spark, folder, "tax_lines")
+    work = scratch_path(spark, "fixed-directory")
+    zips = read_table(spark, folder, "zip_lines")
+    zips.write.parquet(f"{work}/zips")
+    lines.limit(0).write.parquet(f"{work}/landing/a")
+    query = J.enrichment_stream(spark, f"{work}/landing/*/*.parquet", lines.schema, spark.read.parquet(f"{work}/zips"),
+                                f"{work}/out", f"{work}/ck", available_now=False)
+    try:
+        query.processAllAvailable()
+        zips.limit(0).write.mode("overwrite").parquet(f"{work}/zips")
+        land(lines, f"{work}/landing/b", 2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert J.enriched_table(spark, f"{work}/out").count() == EN.clean_and_enrich(spark, folder).count() > 0
+
+
 def test_late_files_stream_equals_batch(spark, landed):
     folder, lines, work = landed
     D.run(J.delivery_counts_stream(spark, f"{work}/landing", lines.schema, f"{work}/deliveries", f"{work}/ck5", 2))
