@@ -9,8 +9,10 @@
    posterior probability that it is similar enough falls below `MISS`.
 4. What survives is confirmed on the full shingle sets, the most promising pair of each class first,
    and links are followed to connected groups.
-5. Members of a bucket that stay apart were not all compared with each other. Two sets as similar as
-   asked share one of their rarest shingles, so joining on those finds every pair still missing.
+5. Members of a bucket that stay apart were not all compared with each other. Each is described by
+   how it differs from one central text of its surroundings. Two texts that are similar, though one of
+   them isn't similar to the central text, share some of their rarest differences, so joining on
+   those finds every pair still missing. Copies with changes of their own share hardly any.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxflow.llm.common import ASCII_LOWER, WHITE_SPACE, held_by_worker, materialise, read_table, slices
+from taxflow.operators.lookups import measured_join
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: A pair at similarity 0.8 shares no band with probability (1 - 0.8**5)**32, about 3 in a million.
@@ -32,6 +35,9 @@ BANDS, BAND_ROWS = 32, 5
 #: Signature values compared at a time, and the posterior probability below which a pair is dropped.
 BATCH, MISS = 20, 1e-7
 
+#: Members of a region compared with one copy of its central text.
+MEMBERS_PER_COPY = 1000
+
 SKETCH = "class long, n_shingles long, signature binary"
 _DRAW = np.random.Generator(np.random.PCG64(20240229))
 _FACTORS = _DRAW.integers(0, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -210,36 +216,77 @@ def _linked(pairs: DataFrame, links: DataFrame, texts: DataFrame, shingle_words:
     return links, connected_groups(links)
 
 
-def _rare_shingle_pairs(members: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
-    """Pairs (a, b), a > b, of `members` (class, text, group) in different groups that may be similar enough.
+def _regions(members: DataFrame, links: DataFrame, lengths: DataFrame) -> DataFrame:
+    """(region, size, centre) for `members` (class, group, region).
 
-    With the shingles of every set in one order, rarest first, two sets of similarity t share
-    t / (1 + t) of their summed sizes, and their first common shingle has as many places after it
-    in both. It therefore lies among the first (1 - t) * size + 1 of the larger set and the first
-    (1 - t) / (1 + t) * size + 1 of the smaller. Shingles that nobody else holds use up these places.
+    The centre is the class with most links in the region's largest group. Where no group holds a third
+    of the members it is the shortest text, so that comparing all members with it stays cheap.
+    """
+    degrees = links.union(links.select("b", "a")).groupBy(F.col("a").alias("class")).agg(F.count("*").alias("links"))
+    rows = members.join(lengths, "class").join(degrees, "class", "left")
+    short = F.struct((-F.col("length")).alias("length"), "class")
+    groups = rows.groupBy("region", "group").agg(F.count("*").alias("n"), F.max(short).alias("short"), F.max(
+        F.struct(F.coalesce("links", F.lit(0)).alias("links"), short.alias("text"))).alias("central"))
+    regions = groups.groupBy("region").agg(F.sum("n").alias("size"), F.max("short").alias("short"),
+                                           F.max(F.struct("n", "central")).alias("largest"))
+    centre = F.when(3 * F.col("largest.n") >= F.col("size"), F.col("largest.central.text.class")).otherwise(F.col("short.class"))
+    return regions.select("region", "size", centre.alias("centre"))
+
+
+def _missing_pairs(members: DataFrame, links: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Pairs (a, b), a > b, of `members` (class, group, region) whose links connect all groups that belong together.
+
+    Let D(x) be the shingles by which x differs from its region's centre c, and k = (1 - t) / (1 + t).
+    Sets x and y have similarity t or more if and only if they differ in at most k (|x| + |y|)
+    shingles, and they differ in |D(x)| + |D(y)| - 2 |D(x) and D(y)|. If both are similar to c, c connects
+    them. Else one, say x, is far from c, and D(x) and D(y) must share at least
+    (|D(x)| + |D(y)| - k (|x| + |y|)) / 2 differences. With all differences in one order, rarest first,
+    as many must follow the first shared one in both. As x is far, |D(x)| > k (|x| + |c|), which bounds
+    the place of that difference in D(y) without knowing x.
     """
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([held_by_worker(Sketcher, shingle_words).shingles(t).astype(np.int64) for t in texts])
-
-    rows = materialise(members.select("class", "group", F.explode(shingles("text")).alias("shingle")), "shingles")
-    shared = rows.groupBy("shingle").agg(F.count("*").alias("holders"))
-    ranked = rows.join(shared, "shingle").groupBy("class", "group").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rarest"))
-    size = F.size("rarest")
-    first = F.slice("rarest", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    heads = ranked.select("class", "group", size.alias("size"), F.posexplode(first).alias("place", "head")).where("head.holders > 1")
-    heads = materialise(heads.select("class", "group", "size", "place", "head.shingle"), "rare-shingles")
-    share = similarity / (1 + similarity)
-    smaller = heads.where(F.col("size") - F.col("place") >= 2 * share * F.col("size") - 1e-9)
-    left, right = (side.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "group", "size", "place")])
-                   for side, s in ((smaller, "a"), (heads, "b")))
-    left_over = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-    return left.join(right, "shingle").where(
-        (F.col("group_a") != F.col("group_b"))
-        & ((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("class_a") < F.col("class_b"))))
-        & (left_over >= share * (F.col("size_a") + F.col("size_b")) - 1e-9)).select(
-        F.greatest("class_a", "class_b").alias("a"), F.least("class_a", "class_b").alias("b")).distinct()
+    @F.pandas_udf("size long, centre_size long, differences array<long>")
+    def compare(texts: pd.Series, centres: pd.Series) -> pd.DataFrame:
+        shingles, rows, last, centre = held_by_worker(Sketcher, shingle_words).shingles, [], None, None
+        for text, central in zip(texts, centres):
+            if central != last:
+                last, centre = central, shingles(central)
+            own = shingles(text)
+            rows.append((len(own), len(centre), np.setxor1d(own, centre, assume_unique=True).astype(np.int64)))
+        return pd.DataFrame(rows, columns=["size", "centre_size", "differences"])
+
+    regions = materialise(_regions(members, links, texts.select("class", F.length("text").alias("length"))), "regions")
+    copies = F.ceil(F.col("size") / MEMBERS_PER_COPY)
+    centres = regions.select("region", "centre", F.explode(F.sequence(F.lit(0), (copies - 1).cast("int"))).alias("copy")).join(
+        texts.select(F.col("class").alias("centre"), F.col("text").alias("central")), "centre")
+    placed = measured_join(members, regions.select("region", copies.alias("copies")), "region").select(
+        "class", "group", "region", F.pmod("class", "copies").cast("int").alias("copy"))
+    compared = placed.join(texts, "class").join(centres, ["region", "copy"]).select(
+        "class", "group", "region", "centre", compare("text", "central").alias("c"))
+    compared = materialise(compared.select("class", "group", "region", "centre", "c.*"), "differences")
+
+    k = (1 - similarity) / (1 + similarity)
+    count, allowed = F.size("differences"), k * (F.col("size") + F.col("centre_size")) + 1e-9
+    central = compared.where((count <= allowed) & (F.col("class") != F.col("centre"))).select(
+        F.greatest("class", "centre").alias("a"), F.least("class", "centre").alias("b"))
+
+    items = compared.select("class", "region", F.explode("differences").alias("item"))
+    shared = items.groupBy("region", "item").agg(F.count("*").alias("holders"))
+    ranked = items.join(shared, ["region", "item"]).groupBy("class").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "item"))).alias("rarest"))
+    ranked = compared.select("class", "group", "region", "size", "centre_size", count.alias("count"), (count > allowed).alias("far")).join(ranked, "class")
+    # No partner is larger than size / t, so this many differences at most come before the first shared one.
+    head = F.slice("rarest", F.lit(1), (F.col("size") * (1 / similarity - 1) + 1e-9).cast("int") + 1)
+    heads = ranked.select("class", "group", "region", "size", "centre_size", "count", "far", F.posexplode(head).alias("place", "head"))
+    heads = materialise(heads.where("head.holders > 1").select("*", "head.item").drop("head"), "rare-differences")
+    near = heads.where(2 * F.col("place") <= F.col("count") + k * (F.col("size") - F.col("centre_size")) + 1e-9)
+    left, right = (side.select("region", "item", *[F.col(c).alias(f"{c}_{s}") for c in ("class", "group", "size", "count", "place")])
+                   for side, s in ((heads.where("far"), "a"), (near, "b")))
+    following = F.least(F.col("count_a") - F.col("place_a"), F.col("count_b") - F.col("place_b"))
+    needed = F.col("count_a") + F.col("count_b") - k * (F.col("size_a") + F.col("size_b"))
+    pairs = left.join(right, ["region", "item"]).where(
+        (F.col("group_a") != F.col("group_b")) & (2 * following >= needed - 1e-9)).select(
+        F.greatest("class_a", "class_b").alias("a"), F.least("class_a", "class_b").alias("b"))
+    return pairs.union(central).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY
@@ -273,8 +320,12 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     grouped = filled.where("members > 2").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     apart = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    members = grouped.join(apart, "band", "left_semi").select("class", "group").distinct().join(texts, "class")
-    missing = _rare_shingle_pairs(members, shingle_words, similarity).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
+    members = materialise(grouped.join(apart, "band").select("class", "group", "low").distinct(), "apart")
+    regions = connected_groups(members.select(F.col("group").alias("a"), F.col("low").alias("b")).distinct())
+    regions = regions.select(F.col("group").alias("region"), F.col("class").alias("group"))
+    members = members.select("class", "group").distinct().join(regions, "group", "left").withColumn("region", F.coalesce("region", "group"))
+    members = materialise(members, "regional")
+    missing = _missing_pairs(members, links, texts, shingle_words, similarity).join(pairs.select("a", "b"), ["a", "b"], "left_anti")
     missing = materialise(_plausible(missing, classes, similarity), "missing")
     if not missing.isEmpty():
         _, groups = _linked(missing, links, texts, shingle_words, similarity)
