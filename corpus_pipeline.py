@@ -12,19 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from taxflow.llm import decontamination, mixing, near_duplicates, text_quality, token_files
 from taxflow.llm.common import materialise, read_table, tokenizer_file
 
+#: Bytes of rows that Spark hands to a Python worker at a time. Its usual batches of 10,000 whole documents take
+#: hundreds of megabytes, in the executor and again in each worker, and both keep much of that for later stages.
+BATCH_BYTES = "4m"
+
+
+def _hand_over_little(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the compression classifier, learnt from the labelled ones among them, accepts."""
+    _hand_over_little(spark)
     return text_quality.good_documents(docs, read_table(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose five-word shingles are at least 80 % alike."""
+    _hand_over_little(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of ten words from the benchmark."""
+    _hand_over_little(spark)
     return decontamination.without_benchmark(docs, read_table(spark, folder, "benchmark"))
 
 
@@ -38,6 +49,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     Executors still hold memory from the stages before, so fewer words are remembered than usual.
     """
+    _hand_over_little(spark)
     return token_files.token_file_summary(docs, tokenizer_file("byte_bpe_50k.json"), words_remembered=150_000)
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,7 @@ def held_by_worker(make: Callable[..., Any], *args: Any) -> Any:
     key = (make, *args)
     if key not in _held:
         _held.clear()
+        pa.default_memory_pool().release_unused()
         _held[key] = make(*args)
     return _held[key]
 
