@@ -47,10 +47,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token files of the mix; returns place, number and checksum of each document's ids.
 
-    Executors still hold memory from the stages before, so fewer words are remembered than usual.
+    Executors still hold memory from the stages before, so fewer pieces of text are remembered than usual.
     """
     _hand_over_little(spark)
-    return token_files.token_file_summary(docs, tokenizer_file("byte_bpe_50k.json"), words_remembered=150_000)
+    return token_files.token_file_summary(docs, tokenizer_file("byte_bpe_50k.json"), pieces_remembered=150_000)
 
 
 STAGES = [

@@ -11,6 +11,7 @@ do and a lost executor leaves nothing half written.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,70 +36,98 @@ DICTIONARY_BYTES = 112 * 1024
 #: Documents whose ids the dictionary is trained on. It changes file sizes, never contents.
 DICTIONARY_DOCUMENTS = 400
 BLOCK_BYTES, BLOCK_DOCUMENTS = 1 << 20, 4096
-#: Distinct words after which a worker forgets those it last used before as many others. Most of the work
-#: is encoding words a worker doesn't know; remembering twice this many takes about 280 MB.
-WORDS_REMEMBERED = 700_000
-#: Texts or words given to the tokenizer at a time; what it returns takes far more memory than the ids.
-ENCODED_AT_ONCE = 4096
+#: Distinct pieces of text after which a worker forgets those it last used before as many others. Most of
+#: the work is encoding pieces a worker doesn't know; remembering twice this many takes about 160 MB.
+PIECES_REMEMBERED = 400_000
+#: Pieces given to the tokenizer at a time; what it returns takes far more memory than the ids.
+ENCODED_AT_ONCE = 128
+#: Characters of text cut and looked up together: the more, the fewer pieces are new.
+GROUP_CHARS = 2_000_000
 
 BLOCK_SCHEMA = ("part int, block int, tokens_before long, n_tokens long, doc_ids array<long>, "
                 "lengths array<long>, offsets array<long>, id_bytes int, dictionary_hash string, payload binary")
-#: A space after a visible character: no token of a byte-level vocabulary joins across it.
-_WORD_BREAK = re.compile(r"(?<=[\w!-~]) ")
-#: Words that give the same tokens among others as alone; special tokens begin with <.
-_PLAIN_WORD = re.compile(r"(?:\w|[!-;=-~])+")
+#: No token of a byte-level vocabulary joins a visible character and white space after it.
+_BREAK = re.compile(r"(?<=[\w!-~])(?=[ \n])")
+#: White space that the vocabulary may join, so that a break before each space or line feed would part it.
+_SPACES = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
+_JOINED_SPACES = f"{_SPACES}{{3}}|{_SPACES}{{2}}$"
+#: Pieces that give the same tokens among others as alone; special tokens begin with <.
+_PLAIN_PIECE = re.compile(r"[ \n][^\s<]+")
+#: Marks a break; no UTF-8 text holds this byte.
+_MARK = b"\xff"
 
 
 class Encoder:
-    """Token ids of texts as little-endian bytes, each distinct word encoded once per worker."""
+    """Token ids of texts as little-endian bytes.
 
-    def __init__(self, tokenizer_json: str, words_remembered: int = WORDS_REMEMBERED):
-        self._most_words = words_remembered
+    Texts are cut before white space into pieces whose tokens don't depend on their neighbours. Arrow
+    finds the distinct ones, and the tokenizer encodes those that the worker doesn't remember.
+    """
+
+    def __init__(self, tokenizer_json: str, pieces_remembered: int = PIECES_REMEMBERED):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already.
+        self._most_pieces = pieces_remembered
         self._library = Tokenizer.from_str(tokenizer_json)
         rules = json.loads(tokenizer_json)
-        splits = rules.get("pre_tokenizer") or {}
-        self._by_word = (rules.get("normalizer") is None and splits.get("type") == "ByteLevel"
-                         and splits.get("use_regex", True) and not splits.get("add_prefix_space")
-                         and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in rules["added_tokens"]))
+        splits, added = rules.get("pre_tokenizer") or {}, rules["added_tokens"]
+        self._by_piece = (rules.get("normalizer") is None and splits.get("type") == "ByteLevel"
+                          and splits.get("use_regex", True) and not splits.get("add_prefix_space")
+                          and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] for t in added))
+        self._uneven = "|".join([_JOINED_SPACES, *(re.escape(t["content"]) for t in added)])
         self.id_type = np.dtype("<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4")
-        self._starts_word = np.zeros(1 + max(self._library.get_vocab().values()), bool)
-        self._starts_word[[i for token, i in self._library.get_vocab().items() if token.startswith("Ġ")]] = True  # A space.
-        self._words: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        vocabulary = self._library.get_vocab()
+        self._starts_piece = np.zeros(1 + max(vocabulary.values()), bool)
+        self._starts_piece[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True  # A space, a line feed.
+        self._pieces: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.id_type).tobytes() for start in range(0, len(texts), ENCODED_AT_ONCE)
                 for e in self._library.encode_batch_fast(texts[start:start + ENCODED_AT_ONCE], add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words that follow a space; plain ones are encoded many at a time, then cut apart."""
-        plain = [w for w in words if _PLAIN_WORD.fullmatch(w)]
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Remember the ids of pieces; plain ones are encoded many at a time, then cut apart."""
+        plain, others = [], []
+        for piece in pieces:
+            (plain if _PLAIN_PIECE.fullmatch(piece.decode()) else others).append(piece)
         for start in range(0, len(plain), ENCODED_AT_ONCE):
             some = plain[start:start + ENCODED_AT_ONCE]
-            ids = np.frombuffer(self._ids([" " + " ".join(some)])[0], self.id_type)
-            cuts = [*(np.flatnonzero(self._starts_word[ids]) * ids.itemsize).tolist(), ids.nbytes]
+            ids = np.frombuffer(self._ids([b"".join(some).decode()])[0], self.id_type)
+            cuts = [*(np.flatnonzero(self._starts_piece[ids]) * ids.itemsize).tolist(), ids.nbytes]
             if len(cuts) != len(some) + 1:
                 raise ValueError("the vocabulary doesn't keep words apart")
             data = ids.tobytes()
-            self._words.update(zip(some, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
-        others = [w for w in words if w not in self._words]
-        self._words.update(zip(others, self._ids([" " + word for word in others])))
+            self._pieces.update(zip(some, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        self._pieces.update(zip(others, self._ids([piece.decode() for piece in others])))
+
+    def _cut(self, texts: list[str]) -> pa.ListArray:
+        """The pieces of each text."""
+        whole = pa.array(texts, pa.large_string())
+        marked = whole.cast(pa.large_binary())
+        for space in (b" ", b"\n"):
+            marked = pc.replace_substring(marked, space, _MARK + space)
+        uneven = pc.match_substring_regex(whole, self._uneven)
+        if pc.any(uneven).as_py():
+            careful = [_MARK.join(piece.encode() for piece in _BREAK.split(text)) for text in whole.filter(uneven).to_pylist()]
+            marked = pc.replace_with_mask(marked, uneven, pa.array(careful, pa.large_binary()))
+        return pc.split_pattern(marked, _MARK)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if not self._by_word:
+        if not self._by_piece or not texts:
             return self._ids(texts)
-        split = []
-        for text in texts:
-            plain = "  " not in text and "<|" not in text and not text.endswith(" ")
-            split.append(text.split(" ") if plain else _WORD_BREAK.split(text))
-        if len(self._words) > self._most_words:
-            self._words, self._older = {}, self._words
-        missing = set().union(*(words[1:] for words in split)).difference(self._words)
-        used_before = {word: self._older[word] for word in missing if word in self._older}
-        self._words.update(used_before)
-        self._learn([word for word in missing if word not in used_before])
-        first = self._ids([words[0] for words in split])
-        return [head + b"".join(map(self._words.__getitem__, words[1:])) for head, words in zip(first, split)]
+        cut = self._cut(texts)
+        places = cut.flatten().dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self._pieces) > self._most_pieces:
+            self._pieces, self._older = {}, self._pieces
+        missing = [piece for piece in distinct if piece not in self._pieces]
+        self._pieces.update((piece, self._older[piece]) for piece in missing if piece in self._older)
+        self._learn([piece for piece in missing if piece not in self._older])
+        ids = pa.array([self._pieces[piece] for piece in distinct], pa.large_binary()).take(places.indices)
+        _, ends, data = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[cut.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
 
 
 def _write_block(rows: list[tuple], part: int, block: int, before: int, id_bytes: int, digest: str) -> dict:
@@ -107,13 +138,13 @@ def _write_block(rows: list[tuple], part: int, block: int, before: int, id_bytes
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID,
-                      words_remembered: int = WORDS_REMEMBERED) -> None:
+                      pieces_remembered: int = PIECES_REMEMBERED) -> None:
     """Encode every text, end it with `end_id` and write the ids in ascending order of doc_id.
 
     Null ids come first; rows that share an id are ordered by a hash of their text, so equal rows
     may swap places but never change the files' contents. A null text is empty and leaves only the
     end id. An existing folder is never overwritten. Only doc_id and text are read. Fewer
-    `words_remembered` save memory and cost time; the files are the same.
+    `pieces_remembered` save memory and cost time; the files are the same.
     """
     spark = docs.sparkSession
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -128,13 +159,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         f"{path}/dictionary")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = held_by_worker(Encoder, tokenizer_json, words_remembered)
+        encoder = held_by_worker(Encoder, tokenizer_json, pieces_remembered)
         compress = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         width = encoder.id_type.itemsize
         part, block, before, rows, size = TaskContext.get().partitionId(), 0, 0, [], 0
         for batch in batches:
             doc_ids = iter(None if pd.isna(i) else int(i) for i in batch["doc_id"])
-            for texts in slices(batch["text"], 1_000_000):
+            for texts in slices(batch["text"], GROUP_CHARS):
                 for ids in encoder.encode(texts):
                     frame = compress(ids + end)
                     rows.append((next(doc_ids), len(ids) // width + 1, frame))
@@ -205,9 +236,9 @@ def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str |
     return token_file_summary(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
 
 
-def token_file_summary(docs: DataFrame, tokenizer_path: str, words_remembered: int = WORDS_REMEMBERED) -> DataFrame:
+def token_file_summary(docs: DataFrame, tokenizer_path: str, pieces_remembered: int = PIECES_REMEMBERED) -> DataFrame:
     """Write token files and read them back: doc_id, start, n_tokens and the CRC-32 of the ids as 32-bit integers."""
     spark = docs.sparkSession
     path = scratch_path(spark, "token-files")
-    write_token_files(docs, path, tokenizer_path, words_remembered=words_remembered)
+    write_token_files(docs, path, tokenizer_path, pieces_remembered=pieces_remembered)
     return read_token_files(spark, path, checksums=True)
