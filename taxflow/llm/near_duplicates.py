@@ -142,7 +142,8 @@ def estimated_similarity(left: Column, right: Column, similarity: float) -> Colu
         shares[alive] = matches[alive] / (BANDS * BAND_ROWS)
         return pd.Series(shares).astype("Float64")
 
-    return compare(left, right)
+    # Spark would run a deterministic function twice where its result is both filtered and kept, in two workers per task.
+    return compare.asNondeterministic()(left, right)
 
 
 def _plausible(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:

@@ -155,7 +155,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                for ids in encoder.encode([row.text or ""])]
     dictionary = shared_dictionary(samples, DICTIONARY_BYTES)
     digest = dictionary_hash(dictionary)
-    spark.createDataFrame([(digest, dictionary)], "dictionary_hash string, dictionary binary").coalesce(1).write.parquet(
+    # An Arrow table reaches Spark without Python workers of another kind, which executors would keep beside the encoding ones.
+    spark.createDataFrame(pa.table({"dictionary_hash": [digest], "dictionary": [dictionary]})).coalesce(1).write.parquet(
         f"{path}/dictionary")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
